@@ -117,8 +117,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a stored table by name, selecting its declared columns in order."""
-    df = spark.read.parquet(table_path(tables_dir, name))
     schema = SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(table_path(tables_dir, name))
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
