@@ -29,6 +29,42 @@ def parse_measure(text: Column) -> Column:
     )
 
 
+def mean_parts(column: str, prefix: str | None = None) -> list[Column]:
+    """Partial aggregates from which :func:`mean_from_parts` finishes the rounded mean.
+
+    ``<prefix>_n``: non-NULL values; ``<prefix>_k``: values that fit the exact
+    path; ``<prefix>_u``: their sum in millionths (NULL on overflow);
+    ``<prefix>_s``: the plain floating sum.  All four are plain sums or
+    counts, so they merge across tasks, batches and restarts.
+    """
+    prefix = prefix or column
+    c = F.col(column)
+    dec = c.try_cast("decimal(18,6)")
+    micros = (dec * F.lit(1_000_000)).cast("bigint")
+    return [
+        F.count(c).alias(f"{prefix}_n"),
+        F.count(dec).alias(f"{prefix}_k"),
+        F.try_sum(micros).alias(f"{prefix}_u"),
+        F.sum(c).alias(f"{prefix}_s"),
+    ]
+
+
+def mean_from_parts(prefix: str) -> Column:
+    """Mean rounded half away from zero to 2 decimals, from :func:`mean_parts` columns.
+
+    Gives exactly what :func:`rounded_mean` gives over the same values.
+    """
+    n, k, u, s = (f"`{prefix}_{x}`" for x in "nkus")
+    return F.expr(
+        f"""CASE
+          WHEN {n} = 0 THEN CAST(NULL AS DOUBLE)
+          WHEN {k} = {n} AND {u} IS NOT NULL THEN
+            sign({u}) * CAST((2 * abs(CAST({u} AS DECIMAL(38,0))) + {n} * 10000) div ({n} * 20000) AS DOUBLE) / 100
+          ELSE {s} / {n}
+        END"""
+    )
+
+
 def rounded_mean(column: str) -> Column:
     """Aggregate: mean of a double column rounded half away from zero to 2 decimals.
 
