@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
@@ -54,9 +53,14 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# On reading, blank (unquoted empty) cells already come back as NULL; a marker that never
+# occurs as the NULL spelling keeps a quoted empty cell ("") as empty text.
+_CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV files with a declared schema; a folder without files is an error."""
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(path)
     if not df.inputFiles():
         raise FileNotFoundError(f"no CSV files under {path}")
     return df
