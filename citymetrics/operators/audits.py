@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from citymetrics.functions import categorize_pm25, parse_measure, utc_date
+from citymetrics.functions import categorize_pm25, parse_measure, parse_reading_day, utc_date
 from citymetrics.operators.cleaning import clean_air, clean_weather
 from citymetrics.tables import MEASURE_COLUMNS
 
@@ -67,7 +67,7 @@ def fallback_share_per_day(air_raw: DataFrame, weather_raw: DataFrame) -> DataFr
     return both.withColumn("fallback_share", F.col("fallback_rows") / F.col("rows"))
 
 
-def duplicate_readings(raw: DataFrame, feed: str, measures: list[str]) -> DataFrame:
+def duplicate_readings(raw: DataFrame, feed: str) -> DataFrame:
     """Re-landed records of one feed.
 
     Rows that share a ``reading_id`` are whole copies of one record, so one
@@ -102,8 +102,6 @@ def duplicate_readings(raw: DataFrame, feed: str, measures: list[str]) -> DataFr
 
 def clean_readings_keys(raw: DataFrame) -> DataFrame:
     """(city, clean day) of raw rows, dropping rows that cleaning rejects."""
-    from citymetrics.functions import parse_reading_day
-
     return raw.where(F.col("city").isNotNull()).select(
         "city", parse_reading_day(F.col("date"), F.col("run_date")).alias("date")
     ).where(F.col("date").isNotNull())
@@ -111,9 +109,7 @@ def clean_readings_keys(raw: DataFrame) -> DataFrame:
 
 def duplicate_readings_report(air_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
     """Re-landed records of both feeds, which the daily means count again."""
-    return duplicate_readings(air_raw, "air", ["pm25", "pm10", "no2"]).unionByName(
-        duplicate_readings(weather_raw, "weather", ["temperature", "humidity"])
-    )
+    return duplicate_readings(air_raw, "air").unionByName(duplicate_readings(weather_raw, "weather"))
 
 
 def late_arrivals(air_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:

@@ -37,14 +37,15 @@ def latest_metrics(metrics: DataFrame, limit: int = 100) -> DataFrame:
 
 
 def city_trend(metrics: DataFrame, city: str, days: int = 30) -> DataFrame:
-    """A city's newest ``days`` rows (1..365), oldest first; exact city match.
-
-    ``city="*"`` takes the frame as already restricted to one city.
-    """
+    """A city's newest ``days`` rows (1..365), oldest first; exact, case-sensitive city match."""
     if city is None or not str(city).strip():
         raise ValueError("city must be a non-blank name")
+    return newest_rows(metrics.where(F.col("city") == F.lit(city)), days)
+
+
+def newest_rows(one_city: DataFrame, days: int = 30) -> DataFrame:
+    """The newest ``days`` rows (1..365) of a frame holding one city, oldest first."""
     _check_range("days", days, 1, 365)
-    one_city = metrics if city == "*" else metrics.where(F.col("city") == F.lit(city))
     newest = one_city.orderBy(F.desc("date")).limit(days)
     return newest.select(*CURATED_COLUMNS).orderBy("date")
 

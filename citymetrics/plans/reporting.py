@@ -34,7 +34,7 @@ def city_trend(spark: SparkSession, tables_dir: str, city: str | None = None, da
     metrics = _metrics(spark, tables_dir)
     if city is None:
         newest = metrics.orderBy(F.desc("date"), F.desc("city")).select("city").limit(1).scalar()
-        return reports.city_trend(metrics.where(F.col("city") == newest), "*", days)
+        return reports.newest_rows(metrics.where(F.col("city") == newest), days)
     return reports.city_trend(metrics, city, days)
 
 

@@ -30,11 +30,22 @@ CSV_OPTIONS = {
 }
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
-    """Write ``df`` under ``path`` partitioned by one column, replacing only the partitions it holds."""
+def write_partitioned(
+    df: DataFrame, path: str, partition_col: str, fmt: str = "parquet", cluster: bool = True
+) -> None:
+    """Write ``df`` under ``path`` partitioned by one column, replacing only the partitions it holds.
+
+    With ``cluster`` (for keyed tables such as the metrics table, whose
+    partitions hold one row per city) rows are first hashed by the partition
+    column into one task per core, so each partition is one file and the
+    partitions are written in parallel.  Raw layers pass ``cluster=False``:
+    one run date of raw readings can be far too large for a single task, so
+    every task writes its own rows into the partitions they belong to.
+    """
+    if cluster:
+        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, partition_col)
     (
-        df.repartition(partition_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)

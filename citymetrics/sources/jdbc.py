@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citymetrics.operators.merge import KEY, merge_rows
+from citymetrics.operators.merge import merge_rows
 from citymetrics.tables import METRICS_COLUMNS, METRICS_SCHEMA
 
 # Column type of the text key when the export creates the table: key columns need a
@@ -61,5 +61,3 @@ def upsert_table(spark: SparkSession, merged: DataFrame, url: str, table: str, s
         .save()
     )
 
-
-__all__ = ["KEY", "read_table", "upsert_table"]

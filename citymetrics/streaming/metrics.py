@@ -21,6 +21,7 @@ from citymetrics.functions import categorize_pm25
 from citymetrics.functions.numbers import mean_from_parts, mean_parts
 from citymetrics.operators import merge
 from citymetrics.operators.cleaning import clean_air, clean_weather
+from citymetrics.sources.files import read_partitioned
 from citymetrics.tables import (
     AIR_READINGS_SCHEMA,
     CURATED_COLUMNS,
@@ -85,7 +86,11 @@ def start_daily_metrics(
         merge.create_empty(spark, output_path, CURATED_SCHEMA, "date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge.replace_rows(spark, output_path, finish_days(batch), ["city", "date"], "date", CURATED_SCHEMA)
+        days = finish_days(batch).persist()
+        try:
+            merge.replace_rows(spark, output_path, days, ["city", "date"], "date", CURATED_SCHEMA)
+        finally:
+            days.unpersist()
 
     writer = (
         _streams(spark, landing_dir, max_files_per_trigger)
@@ -116,7 +121,7 @@ def stream_daily_metrics(
     output_path = output_path or f"{root}/curated"
     checkpoint_path = checkpoint_path or f"{root}/checkpoint"
     start_daily_metrics(spark, tables_dir, output_path, checkpoint_path).awaitTermination()
-    return merge.read_partitioned(spark, output_path, CURATED_SCHEMA)
+    return read_partitioned(spark, output_path, CURATED_SCHEMA)
 
 
 def start_upsert_metrics(

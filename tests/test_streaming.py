@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 
 from citymetrics.operators import curate
 from citymetrics.streaming import landing, metrics
-from citymetrics.tables import AIR_READINGS_SCHEMA, CURATED_SCHEMA, read_table
+from citymetrics.tables import CURATED_SCHEMA, read_table
 from citymetrics.sources.files import read_partitioned
 
 
@@ -65,4 +65,3 @@ def test_range_alerts_once_per_reading(spark, tiny_dir, tmp_path):
     got = spark.read.schema(landing.ALERTS_SCHEMA).parquet(out)
     want = landing.range_alerts(read_table(spark, tiny_dir, "air_readings")).dropDuplicates(["reading_id"])
     assert got.count() == want.count() == got.select("reading_id").distinct().count()
-    assert AIR_READINGS_SCHEMA is not None
