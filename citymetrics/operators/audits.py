@@ -68,10 +68,12 @@ def fallback_share_per_day(air_raw: DataFrame, weather_raw: DataFrame) -> DataFr
 
 
 def duplicate_readings(raw: DataFrame, feed: str) -> DataFrame:
-    """Re-landed records of one feed.
+    """Re-landed records of one feed, in one pass.
 
     Rows that share a ``reading_id`` are whole copies of one record, so one
-    aggregation by id finds the distinct rows and the repeated ones.
+    aggregation by id (partial, then final) finds the distinct rows and the
+    repeated ones; a second, global aggregation counts them and the distinct
+    clean city days the repeated records fall on.
     """
     by_id = raw.groupBy("reading_id").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -79,16 +81,15 @@ def duplicate_readings(raw: DataFrame, feed: str) -> DataFrame:
         F.any_value("date").alias("date"),
         F.any_value("run_date").alias("run_date"),
     )
-    repeated_days = (
-        clean_readings_keys(by_id.where(F.col("copies") > 1))
-        .select("city", "date")
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("affected_city_days"))
+    day = parse_reading_day(F.col("date"), F.col("run_date"))
+    repeated_day = F.when(
+        (F.col("copies") > 1) & F.col("city").isNotNull() & day.isNotNull(), F.struct(F.col("city"), day)
     )
     totals = by_id.agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("copies") > 1).alias("repeated_ids"),
+        F.count_distinct(repeated_day).alias("affected_city_days"),
     )
     return totals.select(
         F.lit(feed).alias("feed"),
@@ -96,17 +97,10 @@ def duplicate_readings(raw: DataFrame, feed: str) -> DataFrame:
         "distinct_rows",
         (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
         "repeated_ids",
-        F.lit(repeated_days.select("affected_city_days").scalar()).alias("affected_city_days"),
+        "affected_city_days",
     )
 
 
-def clean_readings_keys(raw: DataFrame) -> DataFrame:
-    """(city, clean day) of raw rows, dropping rows that cleaning rejects."""
-    return raw.where(F.col("city").isNotNull()).select(
-        "city", parse_reading_day(F.col("date"), F.col("run_date")).alias("date")
-    ).where(F.col("date").isNotNull())
-
-
 def duplicate_readings_report(air_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
     """Re-landed records of both feeds, which the daily means count again."""
     return duplicate_readings(air_raw, "air").unionByName(duplicate_readings(weather_raw, "weather"))

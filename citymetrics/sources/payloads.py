@@ -31,6 +31,9 @@ _SENSOR = T.StructType(
     ]
 )
 _RESULT = T.StructType([T.StructField("sensors", T.ArrayType(_SENSOR))])
+_AIR_TYPED = T.StructType(
+    [T.StructField("results", T.ArrayType(_RESULT)), T.StructField(_CORRUPT, T.StringType())]
+)
 _WEATHER_TOP = T.StructType(
     [T.StructField("current", T.StringType()), T.StructField(_CORRUPT, T.StringType())]
 )
@@ -40,6 +43,9 @@ _CURRENT = T.StructType(
         T.StructField("relative_humidity_2m", T.StringType()),
     ]
 )
+_WEATHER_TYPED = T.StructType(
+    [T.StructField("current", _CURRENT), T.StructField(_CORRUPT, T.StringType())]
+)
 
 
 def _day_text(col: str = "run_date") -> Column:
@@ -47,14 +53,24 @@ def _day_text(col: str = "run_date") -> Column:
 
 
 def _air_stage(payloads: DataFrame) -> DataFrame:
-    """Payload columns plus the top-level parse and the reject reason (NULL when usable)."""
-    top = F.from_json(F.col("body"), _AIR_TOP, _JSON_OPTIONS)
-    staged = payloads.withColumn("_top", top)
-    has_results = F.coalesce(F.json_array_length(F.col("_top.results")) > 0, F.lit(False))
+    """Payload columns plus the parsed body and the reject reason (NULL when usable).
+
+    The body is parsed once with the full typed schema.  Only bodies that do
+    not fit it (rare) are parsed again loosely, to tell broken JSON from valid
+    JSON whose ``results`` is missing, not an array or empty.
+    """
+    staged = payloads.withColumn("_j", F.from_json(F.col("body"), _AIR_TYPED, _JSON_OPTIONS))
+    loose = F.from_json(F.col("body"), _AIR_TOP, _JSON_OPTIONS)
+    loose_has_results = F.coalesce(F.json_array_length(loose["results"]) > 0, F.lit(False))
+    typed_has_results = F.coalesce(F.size(F.col("_j.results")) > 0, F.lit(False))
     reason = (
         F.when(F.col("status_code") != 200, F.lit("http_status"))
-        .when(F.col("body").isNull() | F.col(f"_top.{_CORRUPT}").isNotNull(), F.lit("bad_json"))
-        .when(~has_results, F.lit("no_results"))
+        .when(F.col("body").isNull(), F.lit("bad_json"))
+        .when(
+            F.col(f"_j.{_CORRUPT}").isNotNull(),
+            F.when(loose[_CORRUPT].isNotNull(), F.lit("bad_json")).when(~loose_has_results, F.lit("no_results")),
+        )
+        .when(~typed_has_results, F.lit("no_results"))
     )
     return staged.withColumn("_reason", reason)
 
@@ -72,10 +88,10 @@ def parse_air_payloads(payloads: DataFrame) -> DataFrame:
     """One reading row per usable air payload, from the first result's sensors.
 
     Columns: payload_id, city, date, pm25, pm10, no2, source ('openaq'), run_date.
+    A first result without sensors gives a row of NULL measures.
     """
     usable = _air_stage(payloads).where(F.col("_reason").isNull())
-    first = F.from_json(F.get_json_object(F.col("_top.results"), "$[0]"), _RESULT)
-    sensors = first["sensors"]
+    sensors = F.get(F.col("_j.results"), 0)["sensors"]
     return usable.select(
         "payload_id",
         "city",
@@ -87,19 +103,26 @@ def parse_air_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def _weather_stage(payloads: DataFrame) -> DataFrame:
-    top = F.from_json(F.col("body"), _WEATHER_TOP, _JSON_OPTIONS)
-    staged = payloads.withColumn("_top", top).withColumn(
-        "_cur", F.from_json(F.col("_top.current"), _CURRENT)
-    )
-    is_object = F.json_object_keys(F.col("_top.current")).isNotNull()
-    has_value = F.col("_cur.temperature_2m").isNotNull() | F.col("_cur.relative_humidity_2m").isNotNull()
+    """Payload columns plus the parsed body and the reject reason (NULL when usable).
+
+    One typed parse; bodies that do not fit the schema are parsed again
+    loosely to tell broken JSON from a ``current`` that is not an object.
+    """
+    staged = payloads.withColumn("_j", F.from_json(F.col("body"), _WEATHER_TYPED, _JSON_OPTIONS))
+    loose = F.from_json(F.col("body"), _WEATHER_TOP, _JSON_OPTIONS)
+    cur = F.col("_j.current")
+    has_value = cur["temperature_2m"].isNotNull() | cur["relative_humidity_2m"].isNotNull()
     reason = (
         F.when(F.col("status_code") != 200, F.lit("http_status"))
-        .when(F.col("body").isNull() | F.col(f"_top.{_CORRUPT}").isNotNull(), F.lit("bad_json"))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit("no_current"))
-        .when(~F.coalesce(has_value, F.lit(False)), F.lit("no_values"))
+        .when(F.col("body").isNull(), F.lit("bad_json"))
+        .when(
+            F.col(f"_j.{_CORRUPT}").isNotNull(),
+            F.when(loose[_CORRUPT].isNotNull(), F.lit("bad_json")).otherwise(F.lit("no_current")),
+        )
+        .when(cur.isNull(), F.lit("no_current"))
+        .when(~has_value, F.lit("no_values"))
     )
-    return staged.withColumn("_reason", reason)
+    return staged.withColumn("_reason", reason).withColumn("_cur", cur)
 
 
 def parse_weather_payloads(payloads: DataFrame) -> DataFrame:
@@ -143,10 +166,10 @@ def payload_rejects(air_payloads: DataFrame, weather_payloads: DataFrame) -> Dat
 def sensor_parameter_inventory(payloads: DataFrame) -> DataFrame:
     """Every sensor of every result of valid 200 payloads, counted per parameter name."""
     staged = payloads.where(F.col("status_code") == 200).withColumn(
-        "_top", F.from_json(F.col("body"), _AIR_TOP, _JSON_OPTIONS)
+        "_j", F.from_json(F.col("body"), _AIR_TYPED, _JSON_OPTIONS)
     )
-    valid = staged.where(F.col("body").isNotNull() & F.col(f"_top.{_CORRUPT}").isNull())
-    results = F.from_json(F.col("_top.results"), T.ArrayType(_RESULT))
+    valid = staged.where(F.col("body").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull())
+    results = F.col("_j.results")
     no_sensors = F.array().cast(T.ArrayType(_SENSOR))
     all_sensors = F.flatten(F.transform(results, lambda r: F.coalesce(r["sensors"], no_sensors)))
     sensors = valid.select("payload_id", F.explode(all_sensors).alias("s"))
