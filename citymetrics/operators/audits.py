@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citymetrics.functions import categorize_pm25, parse_measure, parse_reading_day, utc_date
-from citymetrics.operators.cleaning import clean_air, clean_weather
+from citymetrics.operators.cleaning import clean_air, clean_weather, reading_rejects
+from citymetrics.sources.payloads import payload_rejects
 from citymetrics.tables import MEASURE_COLUMNS
 
 
@@ -186,3 +187,36 @@ def metrics_reconciliation(stored: DataFrame, recomputed: DataFrame) -> DataFram
         )
         .where(F.col("status").isNotNull())
     )
+
+
+def quarantine_summary(
+    air_raw: DataFrame, weather_raw: DataFrame, air_payloads: DataFrame, weather_payloads: DataFrame
+) -> DataFrame:
+    """Per landed table, run date and reason: quarantined rows and their share of what landed.
+
+    Brings the reading and payload quarantines together so a bad landing (a
+    source outage, a date format change) shows up as one spike per run date.
+    """
+    rejected = (
+        reading_rejects(air_raw, weather_raw)
+        .select(F.concat("feed", F.lit("_readings")).alias("source_table"), "run_date", "reason")
+        .unionByName(
+            payload_rejects(air_payloads, weather_payloads).select(
+                F.concat("feed", F.lit("_payloads")).alias("source_table"), "run_date", "reason"
+            )
+        )
+        .groupBy("source_table", "run_date", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    landed = None
+    for name, df in [
+        ("air_readings", air_raw),
+        ("weather_readings", weather_raw),
+        ("air_payloads", air_payloads),
+        ("weather_payloads", weather_payloads),
+    ]:
+        counts = df.groupBy("run_date").agg(F.count(F.lit(1)).alias("landed")).withColumn("source_table", F.lit(name))
+        landed = counts if landed is None else landed.unionByName(counts)
+    return rejected.join(landed, ["source_table", "run_date"], "left").select(
+        "source_table", "run_date", "reason", "rows", "landed", (F.col("rows") / F.col("landed")).alias("share")
+    )

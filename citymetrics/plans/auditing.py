@@ -206,3 +206,33 @@ def fill_weather_gaps(spark: SparkSession, tables_dir: str, fill: bool = True) -
     landed = _t(spark, tables_dir, "weather_readings")
     placeholders = gaps.impute_weather(gaps.missing_city_days(cities, landed))
     return gaps.fill_gaps(landed, placeholders, ["temperature", "humidity"], fill)
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows per landed table, run date and reason, with their share of the landing."""
+    return audits.quarantine_summary(
+        _t(spark, tables_dir, "air_readings"),
+        _t(spark, tables_dir, "weather_readings"),
+        _t(spark, tables_dir, "air_payloads"),
+        _t(spark, tables_dir, "weather_payloads"),
+    )
+
+
+def _quarantine_sql() -> str:
+    from citymetrics.plans.curation import READING_REJECTS_SQL
+    from citymetrics.plans.ingestion import PAYLOAD_REJECTS_SQL
+
+    landed = " UNION ALL ".join(
+        f"SELECT '{t}' AS source_table, run_date, count(*) AS landed FROM {t} GROUP BY run_date"
+        for t in ["air_readings", "weather_readings", "air_payloads", "weather_payloads"]
+    )
+    return f"""
+WITH r AS (SELECT feed || '_readings' AS source_table, run_date, reason FROM ({READING_REJECTS_SQL})
+           UNION ALL SELECT feed || '_payloads', run_date, reason FROM ({PAYLOAD_REJECTS_SQL})),
+g AS (SELECT source_table, run_date, reason, count(*) AS rows FROM r GROUP BY ALL),
+l AS ({landed})
+SELECT g.source_table, g.run_date, reason, rows, landed, rows / landed AS share
+FROM g LEFT JOIN l ON g.source_table = l.source_table AND g.run_date = l.run_date"""
+
+
+QUARANTINE_SUMMARY_SQL = _quarantine_sql()

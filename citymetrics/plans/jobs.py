@@ -275,8 +275,11 @@ def publish_raw_layer(
 # --------------------------------------------------------------------------- loading
 
 
-def _seed_metrics(spark: SparkSession, tables_dir: str) -> str:
-    path = new_location(spark, "metrics")
+def _seed_metrics(spark: SparkSession, tables_dir: str, path: str | None = None) -> str:
+    """The metrics table to update: ``path`` if it exists, else created there from the stored table."""
+    if path and files.exists(spark, path):
+        return path
+    path = path or new_location(spark, "metrics")
     merge.create_table(read_table(spark, tables_dir, "daily_metrics"), path)
     return path
 
@@ -295,7 +298,7 @@ def upsert_daily_metrics(
     )
     if since is not None:
         batch = batch.where(F.col("date") >= F.lit(since))
-    table_path = table_path or _seed_metrics(spark, tables_dir)
+    table_path = _seed_metrics(spark, tables_dir, table_path)
     merge.upsert(
         spark, table_path, batch, run_id or _run_id("upsert"), loaded_at or _now())
     return merge.read_metrics_table(spark, table_path)
@@ -322,7 +325,7 @@ def backfill_date_range(
     batch = curate.curate_daily_metrics(
         read_table(spark, tables_dir, "air_readings"), read_table(spark, tables_dir, "weather_readings")
     ).where(F.col("date").between(F.lit(first_day), F.lit(last_day)))
-    table_path = table_path or _seed_metrics(spark, tables_dir)
+    table_path = _seed_metrics(spark, tables_dir, table_path)
     merge.upsert(
         spark, table_path, batch, run_id or _run_id("backfill"), loaded_at or _now())
     return merge.read_metrics_table(spark, table_path)
@@ -365,7 +368,7 @@ def load_curated_metrics(
     curate_layer(
         spark, read_table(spark, tables_dir, "air_readings"), read_table(spark, tables_dir, "weather_readings"), curated_dir
     )
-    table_path = table_path or _seed_metrics(spark, tables_dir)
+    table_path = _seed_metrics(spark, tables_dir, table_path)
     load_curated(
         spark,
         curated_dir,

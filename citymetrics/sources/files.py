@@ -86,3 +86,43 @@ def publish(df: DataFrame, target: str | None, partition_col: str | None = None)
         writer = writer.partitionBy(partition_col)
     writer.parquet(target)
     return True
+
+
+def read_raw_json(
+    spark: SparkSession, path: str, measures: list[str], run_date=None
+) -> DataFrame:
+    """Read a raw layer stored as JSON (JSON Lines, or one JSON array per file).
+
+    Measures are read as text whatever their JSON type (``12.3`` and ``"12.3"``
+    both give ``"12.3"``), so cleaning applies one rule to both.  Files are read
+    line by line, which keeps them splittable; a top-level array on a line gives
+    one row per element.  A ``run_date`` column found in the files or in
+    ``run_date=...`` folders is kept; otherwise ``run_date`` (the run the files
+    belong to) fills it.  Returns the landed-reading layout, with ``reading_id``
+    and ``landed_at`` NULL.
+    """
+    from pyspark.sql import functions as F
+
+    fields = [T.StructField(c, T.StringType()) for c in ["city", "date", *measures, "source"]]
+    fields.append(T.StructField("run_date", T.DateType()))
+    df = spark.read.schema(T.StructType(fields)).option("multiLine", "false").json(path)
+    if run_date is not None:
+        df = df.withColumn("run_date", F.coalesce(F.col("run_date"), F.lit(run_date).cast("date")))
+    return df.select(
+        F.lit(None).cast("bigint").alias("reading_id"),
+        "run_date",
+        "city",
+        "date",
+        *measures,
+        "source",
+        F.lit(None).cast("timestamp").alias("landed_at"),
+    )
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table (file or folder) exists at ``path``."""
+    try:
+        spark.read.parquet(path).inputFiles()
+        return True
+    except Exception:  # a missing path is reported as an analysis error
+        return False

@@ -21,7 +21,7 @@ from citymetrics.functions import categorize_pm25
 from citymetrics.functions.numbers import mean_from_parts, mean_parts
 from citymetrics.operators import merge
 from citymetrics.operators.cleaning import clean_air, clean_weather
-from citymetrics.sources.files import read_partitioned
+from citymetrics.sources.files import exists, read_partitioned
 from citymetrics.tables import (
     AIR_READINGS_SCHEMA,
     CURATED_COLUMNS,
@@ -82,7 +82,7 @@ def start_daily_metrics(
     max_files_per_trigger: int | None = None,
 ):
     """Start the curation stream; returns the running ``StreamingQuery``."""
-    if not _exists(spark, output_path):
+    if not exists(spark, output_path):
         merge.create_empty(spark, output_path, CURATED_SCHEMA, "date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -102,14 +102,6 @@ def start_daily_metrics(
     return writer.start()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(CURATED_SCHEMA).parquet(path).inputFiles()
-        return True
-    except Exception:  # the folder does not exist yet
-        return False
-
-
 def stream_daily_metrics(
     spark: SparkSession,
     tables_dir: str,
@@ -158,8 +150,8 @@ def stream_upsert_metrics(
 ) -> DataFrame:
     """Upsert stream over everything landed in ``tables_dir``, into a copy of the stored metrics table."""
     root = new_location(spark, "stream-upsert")
-    if table_path is None:
-        table_path = f"{root}/daily_metrics"
+    table_path = table_path or f"{root}/daily_metrics"
+    if not exists(spark, table_path):
         merge.create_table(read_table(spark, tables_dir, "daily_metrics"), table_path)
     checkpoint_path = checkpoint_path or f"{root}/checkpoint"
     start_upsert_metrics(spark, tables_dir, table_path, checkpoint_path).awaitTermination()
