@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from citymetrics.operators.cleaning import clean_air
 
 
-def pm25_quantiles_approx(air_raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def pm25_quantiles_approx(air_raw: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per city: finite PM2.5 count and approximate p50, p90, p99.
 
-    ``accuracy`` bounds the rank error by n / accuracy (0.01% by default).
+    ``accuracy`` bounds the rank error by n / accuracy (0.1% by default), and
+    the memory of each partial summary by about ``accuracy`` entries.
     """
     pm = F.col("pm25")
     finite = clean_air(air_raw).where(pm.isNotNull() & ~F.isnan(pm) & (F.abs(pm) != float("inf")))

@@ -134,7 +134,8 @@ def start_landing_counts(
     holds one count per hour and source.  Each micro-batch replaces the counts
     of the hours it touched.
     """
-    merge.create_empty(spark, output_path, LANDING_COUNTS_SCHEMA, "window_day")
+    if not files.exists(spark, output_path):
+        merge.create_empty(spark, output_path, LANDING_COUNTS_SCHEMA, "window_day")
     stream = table_stream(spark, landing_dir, "air_readings", AIR_READINGS_SCHEMA)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
