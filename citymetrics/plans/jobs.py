@@ -45,7 +45,8 @@ class QualityGateFailed(RuntimeError):
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The current instant, time-zone aware so Spark stores it the same in any zone."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _run_id(prefix: str) -> str:

@@ -128,7 +128,7 @@ def start_upsert_metrics(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_id = f"stream-batch-{batch_id}"
-        loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        loaded_at = dt.datetime.now(dt.timezone.utc)
         stamped = merge.stamp(finish_days(batch), run_id, loaded_at)
         merge.replace_rows(spark, table_path, stamped, ["city", "date"], "date", METRICS_SCHEMA)
 
