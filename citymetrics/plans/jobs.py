@@ -106,33 +106,49 @@ def curated_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | N
 # --------------------------------------------------------------------------- landing
 
 
-def _land(layer_path: str, rows: DataFrame) -> None:
+def _land(layer_path: str, rows: DataFrame, fmt: str = "parquet") -> None:
+    """Store rows by run date, replacing only the run dates they hold (``parquet`` or ``json`` lines)."""
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
-        .parquet(layer_path)
+        .format(fmt)
+        .save(layer_path)
     )
 
 
-def land_air(spark: SparkSession, air_payloads: DataFrame, cities: DataFrame, layer_path: str) -> DataFrame:
+def _read_layer(spark: SparkSession, layer_path: str, columns: list[str], fmt: str) -> DataFrame:
+    if fmt == "json":
+        measures = [c for c in columns if c not in ("city", "date", "source", "run_date")]
+        return files.read_raw_json(spark, layer_path, measures).select(
+            "city", "date", *[F.col(m).cast("double").alias(m) for m in measures], "source", "run_date"
+        )
+    return spark.read.parquet(layer_path).select(*columns)
+
+
+def land_air(
+    spark: SparkSession, air_payloads: DataFrame, cities: DataFrame, layer_path: str, fmt: str = "parquet"
+) -> DataFrame:
     """Parse air payloads, add placeholders for tracked cities without a reading, store by run date.
 
     Run dates are those of the payloads; a city with a parsed row (even with
     all measures NULL) gets no placeholder.  Only the payloads' run dates are
-    replaced in the layer.  Returns the landed rows of those run dates.
+    replaced in the layer, stored as Parquet or JSON lines (``fmt``).  Returns
+    the landed rows of those run dates.
     """
     fetched = payloads.parse_air_payloads(air_payloads).select(*AIR_LAYER_COLUMNS)
     missing = gaps.missing_city_days(cities, fetched, run_dates=air_payloads)
     fallback = gaps.impute_air(missing, cities).select(*AIR_LAYER_COLUMNS)
-    _land(layer_path, fetched.unionByName(fallback))
-    landed = spark.read.parquet(layer_path).join(air_payloads.select("run_date").distinct(), "run_date", "left_semi")
+    _land(layer_path, fetched.unionByName(fallback), fmt)
+    landed = _read_layer(spark, layer_path, AIR_LAYER_COLUMNS, fmt).join(
+        air_payloads.select("run_date").distinct(), "run_date", "left_semi"
+    )
     log.info("air landing added %d fallback rows", landed.where(F.col("source") == gaps.FALLBACK).count())
     return landed.select(*AIR_LAYER_COLUMNS)
 
 
 def land_weather(
-    spark: SparkSession, weather_payloads: DataFrame, cities: DataFrame, layer_path: str
+    spark: SparkSession, weather_payloads: DataFrame, cities: DataFrame, layer_path: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Parse weather payloads of located cities, add placeholders, store by run date.
 
@@ -147,8 +163,8 @@ def land_weather(
     )
     missing = gaps.missing_city_days(cities, fetched, run_dates=weather_payloads)
     fallback = gaps.impute_weather(missing).select(*WEATHER_LAYER_COLUMNS)
-    _land(layer_path, fetched.unionByName(fallback))
-    landed = spark.read.parquet(layer_path).join(
+    _land(layer_path, fetched.unionByName(fallback), fmt)
+    landed = _read_layer(spark, layer_path, WEATHER_LAYER_COLUMNS, fmt).join(
         weather_payloads.select("run_date").distinct(), "run_date", "left_semi"
     )
     log.info("weather landing added %d fallback rows", landed.where(F.col("source") == gaps.FALLBACK).count())

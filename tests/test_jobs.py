@@ -150,3 +150,18 @@ def test_daily_run_records_its_outcome(spark, tiny_dir, tmp_path):
     row = jobs.run_daily_job(spark, tiny_dir, run_id=R, work_dir=str(tmp_path / "run")).collect()
     assert len(row) == 1 and row[0]["status"] in ("success", "failed") and row[0]["finished_at"] is not None
     assert merge.read_metrics_table(spark, str(tmp_path / "run" / "daily_metrics")).count() > 0
+
+
+def test_landing_as_json_lines(spark, tiny_dir, tmp_path):
+    cities = read_table(spark, tiny_dir, "cities")
+    ap = read_table(spark, tiny_dir, "air_payloads")
+    as_json = jobs.land_air(spark, ap, cities, str(tmp_path / "json"), fmt="json")
+    as_parquet = jobs.land_air(spark, ap, cities, str(tmp_path / "parquet"))
+    assert same_rows(as_json, as_parquet)
+
+
+def test_command_line_curate(spark, tiny_dir, tmp_path):
+    from citymetrics.__main__ import main
+
+    assert main(["curate", "--tables", tiny_dir, "--out", str(tmp_path / "out")]) == 0
+    assert jobs.read_curated(spark, str(tmp_path / "out")).count() > 0
