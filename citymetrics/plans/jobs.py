@@ -24,6 +24,7 @@ from citymetrics.tables import (
     AIR_READINGS_SCHEMA,
     CURATED_COLUMNS,
     CURATED_SCHEMA,
+    METRICS_SCHEMA,
     RUN_EVENTS_SCHEMA,
     WEATHER_READINGS_SCHEMA,
     read_table,
@@ -96,8 +97,6 @@ def curate_landed_readings(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def curated_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the metrics table as headed CSV and read it back with the declared schema."""
-    from citymetrics.tables import METRICS_SCHEMA
-
     out_dir = out_dir or new_location(spark, "metrics-csv")
     files.write_csv(read_table(spark, tables_dir, "daily_metrics"), out_dir)
     return files.read_csv(spark, out_dir, METRICS_SCHEMA)
@@ -126,31 +125,19 @@ def _read_layer(spark: SparkSession, layer_path: str, columns: list[str], fmt: s
     return spark.read.parquet(layer_path).select(*columns)
 
 
-def land_air(
-    spark: SparkSession, air_payloads: DataFrame, cities: DataFrame, layer_path: str, fmt: str = "parquet"
-) -> DataFrame:
-    """Parse air payloads, add placeholders for tracked cities without a reading, store by run date.
+def air_landing_rows(air_payloads: DataFrame, cities: DataFrame) -> DataFrame:
+    """Parsed air payloads plus one placeholder per tracked city without a parsed row, per run date.
 
     Run dates are those of the payloads; a city with a parsed row (even with
-    all measures NULL) gets no placeholder.  Only the payloads' run dates are
-    replaced in the layer, stored as Parquet or JSON lines (``fmt``).  Returns
-    the landed rows of those run dates.
+    all measures NULL) gets no placeholder.
     """
     fetched = payloads.parse_air_payloads(air_payloads).select(*AIR_LAYER_COLUMNS)
     missing = gaps.missing_city_days(cities, fetched, run_dates=air_payloads)
-    fallback = gaps.impute_air(missing, cities).select(*AIR_LAYER_COLUMNS)
-    _land(layer_path, fetched.unionByName(fallback), fmt)
-    landed = _read_layer(spark, layer_path, AIR_LAYER_COLUMNS, fmt).join(
-        air_payloads.select("run_date").distinct(), "run_date", "left_semi"
-    )
-    log.info("air landing added %d fallback rows", landed.where(F.col("source") == gaps.FALLBACK).count())
-    return landed.select(*AIR_LAYER_COLUMNS)
+    return fetched.unionByName(gaps.impute_air(missing, cities).select(*AIR_LAYER_COLUMNS))
 
 
-def land_weather(
-    spark: SparkSession, weather_payloads: DataFrame, cities: DataFrame, layer_path: str, fmt: str = "parquet"
-) -> DataFrame:
-    """Parse weather payloads of located cities, add placeholders, store by run date.
+def weather_landing_rows(weather_payloads: DataFrame, cities: DataFrame) -> DataFrame:
+    """Parsed weather payloads of located cities plus placeholders for tracked cities without one.
 
     Payloads for cities without coordinates cannot have been fetched live and
     count as missing.
@@ -162,8 +149,31 @@ def land_weather(
         .select(*WEATHER_LAYER_COLUMNS)
     )
     missing = gaps.missing_city_days(cities, fetched, run_dates=weather_payloads)
-    fallback = gaps.impute_weather(missing).select(*WEATHER_LAYER_COLUMNS)
-    _land(layer_path, fetched.unionByName(fallback), fmt)
+    return fetched.unionByName(gaps.impute_weather(missing).select(*WEATHER_LAYER_COLUMNS))
+
+
+def land_air(
+    spark: SparkSession, air_payloads: DataFrame, cities: DataFrame, layer_path: str, fmt: str = "parquet"
+) -> DataFrame:
+    """Land air payloads with their placeholders, stored by run date.
+
+    Only the payloads' run dates are replaced in the layer, stored as Parquet
+    or JSON lines (``fmt``).  Returns the landed rows of those run dates and
+    logs how many placeholders were added.
+    """
+    _land(layer_path, air_landing_rows(air_payloads, cities), fmt)
+    landed = _read_layer(spark, layer_path, AIR_LAYER_COLUMNS, fmt).join(
+        air_payloads.select("run_date").distinct(), "run_date", "left_semi"
+    )
+    log.info("air landing added %d fallback rows", landed.where(F.col("source") == gaps.FALLBACK).count())
+    return landed.select(*AIR_LAYER_COLUMNS)
+
+
+def land_weather(
+    spark: SparkSession, weather_payloads: DataFrame, cities: DataFrame, layer_path: str, fmt: str = "parquet"
+) -> DataFrame:
+    """Land weather payloads of located cities with their placeholders, stored by run date."""
+    _land(layer_path, weather_landing_rows(weather_payloads, cities), fmt)
     landed = _read_layer(spark, layer_path, WEATHER_LAYER_COLUMNS, fmt).join(
         weather_payloads.select("run_date").distinct(), "run_date", "left_semi"
     )
@@ -217,10 +227,7 @@ def reland_air_run_date(
     Returns the whole layer after the rerun.
     """
     day = air_payloads.where(F.col("run_date") == F.lit(run_date))
-    fetched = payloads.parse_air_payloads(day).select(*AIR_LAYER_COLUMNS)
-    missing = gaps.missing_city_days(cities, fetched, run_dates=day)
-    fallback = gaps.impute_air(missing, cities).select(*AIR_LAYER_COLUMNS)
-    _land(layer_path, _as_landed_rows(fetched.unionByName(fallback), ["pm25", "pm10", "no2"]))
+    _land(layer_path, _as_landed_rows(air_landing_rows(day, cities), ["pm25", "pm10", "no2"]))
     return files.read_partitioned(spark, layer_path, AIR_READINGS_SCHEMA)
 
 
@@ -229,13 +236,7 @@ def reland_weather_run_date(
 ) -> DataFrame:
     """Land one run date of weather payloads again into a raw weather layer."""
     day = weather_payloads.where(F.col("run_date") == F.lit(run_date))
-    located = cities.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("city")
-    fetched = (
-        payloads.parse_weather_payloads(day).join(located, "city", "left_semi").select(*WEATHER_LAYER_COLUMNS)
-    )
-    missing = gaps.missing_city_days(cities, fetched, run_dates=day)
-    fallback = gaps.impute_weather(missing).select(*WEATHER_LAYER_COLUMNS)
-    _land(layer_path, _as_landed_rows(fetched.unionByName(fallback), ["temperature", "humidity"]))
+    _land(layer_path, _as_landed_rows(weather_landing_rows(day, cities), ["temperature", "humidity"]))
     return files.read_partitioned(spark, layer_path, WEATHER_READINGS_SCHEMA)
 
 
