@@ -106,9 +106,16 @@ def curated_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def _land(layer_path: str, rows: DataFrame, fmt: str = "parquet") -> None:
-    """Store rows by run date, replacing only the run dates they hold (``parquet`` or ``json`` lines)."""
+    """Store rows by run date, replacing only the run dates they hold (``parquet`` or ``json`` lines).
+
+    Landed rows come from parsed payloads, one small row per response, so
+    they are hashed by run date first: one file per run date, written in
+    parallel.
+    """
+    n = rows.sparkSession.sparkContext.defaultParallelism
     (
-        rows.write.mode("overwrite")
+        rows.repartition(n, "run_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
         .format(fmt)
