@@ -28,16 +28,27 @@ def locate_cities(requested: DataFrame, cities: DataFrame) -> DataFrame:
 def missing_city_days(cities: DataFrame, landed: DataFrame, run_dates: DataFrame | None = None) -> DataFrame:
     """Tracked cities without any landed row on each run date: ``city, run_date``.
 
-    The run dates (by default those present in ``landed``) are few, one per
-    day, so they travel as one small array that each tracked city expands;
-    the landed (city, run_date) pairs are reduced to distinct keys before the
-    anti join.
+    The run dates (by default those present in ``landed``) number one per
+    day, so they travel as one small sorted array.  Each city's landed run
+    dates are gathered as a set (at most one entry per day, built with
+    partial aggregation, so a hot city costs no more than any other), and
+    the missing dates are the difference of the two arrays.  Only missing
+    (city, run date) pairs are ever produced; no grid of all pairs is built.
     """
     dates = (run_dates if run_dates is not None else landed).select("run_date").distinct()
-    date_list = dates.agg(F.collect_list("run_date")).scalar()
-    grid = cities.where(F.col("tracked")).select("city", F.explode(date_list).alias("run_date"))
-    present = landed.select("city", "run_date").where(F.col("city").isNotNull()).distinct()
-    return grid.join(present, ["city", "run_date"], "left_anti")
+    all_dates = dates.agg(F.sort_array(F.collect_list("run_date"))).scalar()
+    present = (
+        landed.where(F.col("city").isNotNull())
+        .groupBy("city")
+        .agg(F.collect_set("run_date").alias("have"))
+    )
+    none = F.array().cast("array<date>")
+    return (
+        cities.where(F.col("tracked"))
+        .select("city")
+        .join(present, "city", "left")
+        .select("city", F.explode(F.array_except(all_dates, F.coalesce(F.col("have"), none))).alias("run_date"))
+    )
 
 
 def impute_air(missing: DataFrame, cities: DataFrame) -> DataFrame:
