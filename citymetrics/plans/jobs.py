@@ -68,8 +68,7 @@ def curate_layer(spark: SparkSession, air_raw: DataFrame, weather_raw: DataFrame
     """
     cleaning.reading_rejects(air_raw, weather_raw).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     curated = curate.curate_daily_metrics(air_raw, weather_raw)
-    n = spark.sparkContext.defaultParallelism
-    curated.repartition(n, "date").write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/curated_parquet")
+    curated.repartition(files.cluster_tasks(spark), "date").write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/curated_parquet")
     stored = read_curated(spark, out_dir)
     files.write_csv(stored, f"{out_dir}/curated_csv")
     rows = stored.count()
@@ -112,9 +111,8 @@ def _land(layer_path: str, rows: DataFrame, fmt: str = "parquet") -> None:
     they are hashed by run date first: one file per run date, written in
     parallel.
     """
-    n = rows.sparkSession.sparkContext.defaultParallelism
     (
-        rows.repartition(n, "run_date")
+        rows.repartition(files.cluster_tasks(rows.sparkSession), "run_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")

@@ -30,6 +30,16 @@ CSV_OPTIONS = {
 }
 
 
+# Upper bound on write tasks for tables clustered by a date column: a year holds
+# 365 partition values, so more buckets than this would mostly be empty tasks.
+MAX_CLUSTER_TASKS = 256
+
+
+def cluster_tasks(spark: SparkSession) -> int:
+    """Number of write tasks for a date-clustered write: one per core, at most MAX_CLUSTER_TASKS."""
+    return max(1, min(spark.sparkContext.defaultParallelism, MAX_CLUSTER_TASKS))
+
+
 def write_partitioned(
     df: DataFrame, path: str, partition_col: str, fmt: str = "parquet", cluster: bool = True
 ) -> None:
@@ -43,7 +53,7 @@ def write_partitioned(
     every task writes its own rows into the partitions they belong to.
     """
     if cluster:
-        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, partition_col)
+        df = df.repartition(cluster_tasks(df.sparkSession), partition_col)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
