@@ -67,10 +67,18 @@ def finish_days(partials: DataFrame) -> DataFrame:
     )
 
 
-def _streams(spark: SparkSession, landing_dir: str, max_files: int | None):
+def _start(spark: SparkSession, landing_dir: str, checkpoint_path: str, apply, available_now: bool, max_files):
+    """Run the per-city-day partial aggregation over both feeds, handing each micro-batch to ``apply``."""
     air = table_stream(spark, landing_dir, "air_readings", AIR_READINGS_SCHEMA, max_files)
     weather = table_stream(spark, landing_dir, "weather_readings", WEATHER_READINGS_SCHEMA, max_files)
-    return day_partials(reading_stream(air, weather))
+    writer = (
+        day_partials(reading_stream(air, weather))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(apply)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_daily_metrics(
@@ -86,20 +94,9 @@ def start_daily_metrics(
         merge.create_empty(spark, output_path, CURATED_SCHEMA, "date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = finish_days(batch).persist()
-        try:
-            merge.replace_rows(spark, output_path, days, ["city", "date"], "date", CURATED_SCHEMA)
-        finally:
-            days.unpersist()
+        merge.replace_rows(spark, output_path, finish_days(batch), ["city", "date"], "date", CURATED_SCHEMA)
 
-    writer = (
-        _streams(spark, landing_dir, max_files_per_trigger)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(apply)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(spark, landing_dir, checkpoint_path, apply, available_now, max_files_per_trigger)
 
 
 def stream_daily_metrics(
@@ -132,14 +129,7 @@ def start_upsert_metrics(
         stamped = merge.stamp(finish_days(batch), run_id, loaded_at)
         merge.replace_rows(spark, table_path, stamped, ["city", "date"], "date", METRICS_SCHEMA)
 
-    writer = (
-        _streams(spark, landing_dir, max_files_per_trigger)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(apply)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(spark, landing_dir, checkpoint_path, apply, available_now, max_files_per_trigger)
 
 
 def stream_upsert_metrics(
