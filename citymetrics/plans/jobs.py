@@ -96,9 +96,9 @@ def curate_landed_readings(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def curated_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the metrics table as headed CSV and read it back with the declared schema."""
-    out_dir = out_dir or new_location(spark, "metrics-csv")
-    files.write_csv(read_table(spark, tables_dir, "daily_metrics"), out_dir)
-    return files.read_csv(spark, out_dir, METRICS_SCHEMA)
+    path = f"{out_dir or new_location(spark, 'metrics-csv')}/daily_metrics_csv"
+    files.write_csv(read_table(spark, tables_dir, "daily_metrics"), path)
+    return files.read_csv(spark, path, METRICS_SCHEMA)
 
 
 # --------------------------------------------------------------------------- landing

@@ -87,14 +87,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df
 
 
-def publish(df: DataFrame, target: str | None, partition_col: str | None = None) -> bool:
-    """Copy a layer under a target location (any Hadoop URI); skip quietly without a target."""
+def publish(df: DataFrame, target: str | None, partition_col: str) -> bool:
+    """Copy a layer under a target location (any Hadoop URI); skip quietly without a target.
+
+    Only the partitions the layer holds are replaced at the target, so
+    publishing one run's dates never removes anything else found there.
+    Rows are written by the tasks that hold them: a raw layer is not shuffled.
+    """
     if not target:
         return False
-    writer = df.write.mode("overwrite")
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(target)
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(target)
+    )
     return True
 
 
