@@ -173,26 +173,36 @@ def range_alerts(readings: DataFrame, low: float = 0.0, high: float = 1000.0) ->
 def start_range_alerts(
     spark: SparkSession, landing_dir: str, output_path: str, checkpoint_path: str, available_now: bool = True
 ):
-    """Start the alert stream: one alert per reading id, whatever how often it lands.
-
-    Deduplication keeps one state entry per alerting reading id (alerts are
-    rare); the file sink makes each alert land exactly once.
+    """Start the alert stream: one alert per reading id, however often it lands.
+
+    Copies of a reading are merged by a streaming aggregation on the reading
+    id, which combines copies inside each task before the shuffle, so even a
+    reading landed millions of times costs one partial row per task.  The
+    state holds one row per alerting reading (alerts are rare).  Each
+    micro-batch replaces the alerts of the ids it touched, so a replayed batch
+    writes the same rows again.
     """
+    if not files.exists(spark, output_path):
+        merge.create_empty(spark, output_path, ALERTS_SCHEMA, "date")
     stream = table_stream(spark, landing_dir, "air_readings", AIR_READINGS_SCHEMA)
+    alerts = range_alerts(stream).groupBy("reading_id").agg(
+        *[F.first(c).alias(c) for c in ["city", "date", "pm25", "landed_at"]]
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        merge.replace_rows(spark, output_path, batch, ["reading_id"], "date", ALERTS_SCHEMA)
+
     return _trigger(
-        range_alerts(stream)
-        .dropDuplicates(["reading_id"])
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint_path),
+        alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(apply),
         available_now,
-    ).start(output_path)
+    ).start()
 
 
 def stream_range_alerts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Range alerts over everything landed in ``tables_dir``."""
     root = root or new_location(spark, "stream-alerts")
     start_range_alerts(spark, tables_dir, f"{root}/alerts", f"{root}/checkpoint").awaitTermination()
-    return spark.read.schema(ALERTS_SCHEMA).parquet(f"{root}/alerts")
+    return files.read_partitioned(spark, f"{root}/alerts", ALERTS_SCHEMA)
 
 
 # Reference statements (DuckDB, session time zone UTC) for the final results.

@@ -62,7 +62,7 @@ def test_range_alerts_once_per_reading(spark, tiny_dir, tmp_path):
     os.link(first, air_dir / "relanded.parquet")
     out, ckpt = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
     landing.start_range_alerts(spark, str(landing_dir), out, ckpt).awaitTermination()
-    got = spark.read.schema(landing.ALERTS_SCHEMA).parquet(out)
+    got = read_partitioned(spark, out, landing.ALERTS_SCHEMA)
     want = landing.range_alerts(read_table(spark, tiny_dir, "air_readings")).dropDuplicates(["reading_id"])
     assert got.count() == want.count() == got.select("reading_id").distinct().count()
 
