@@ -107,12 +107,12 @@ def curated_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | N
 def _land(layer_path: str, rows: DataFrame, fmt: str = "parquet") -> None:
     """Store rows by run date, replacing only the run dates they hold (``parquet`` or ``json`` lines).
 
-    Landed rows come from parsed payloads, one small row per response, so
-    they are hashed by run date first: one file per run date, written in
-    parallel.
+    Rows are rebalanced by run date first: rows of one run date land in few
+    files, and adaptive execution splits a run date that holds an outsized
+    share of the rows over several tasks instead of one.
     """
     (
-        rows.repartition(files.cluster_tasks(rows.sparkSession), "run_date")
+        rows.hint("rebalance", "run_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")
