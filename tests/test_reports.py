@@ -52,3 +52,15 @@ def test_rolling_window_uses_calendar_days(spark):
     m = metrics(spark, [("A", day(0), 10.0, "Good"), ("A", day(6), 20.0, "Good"), ("A", day(7), float("nan"), "Good")])
     got = {r["date"]: (r["pm25_7d"], r["values_7d"]) for r in analytics.rolling_7day_pm25(m).collect()}
     assert got == {day(0): (10.0, 1), day(6): (15.0, 2), day(7): (20.0, 1)}
+
+
+def test_distributed_dense_rank_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(5)
+    values = [float(rng.randint(0, 300)) for _ in range(3000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double")
+    got = {r["id"]: r["rank"] for r in analytics.dense_rank_desc(df, "v", "rank", partitions=7).collect()}
+    distinct_desc = sorted(set(values), reverse=True)
+    want = {i: distinct_desc.index(v) + 1 for i, v in enumerate(values)}
+    assert got == want
