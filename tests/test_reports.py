@@ -60,7 +60,7 @@ def test_distributed_dense_rank_matches_brute_force(spark):
     rng = random.Random(5)
     values = [float(rng.randint(0, 300)) for _ in range(3000)]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double")
-    got = {r["id"]: r["rank"] for r in analytics.dense_rank_desc(df, "v", "rank", partitions=7).collect()}
+    got = {r["id"]: r["rank"] for r in analytics.dense_rank_desc(df, "v", "rank", buckets=7).collect()}
     distinct_desc = sorted(set(values), reverse=True)
     want = {i: distinct_desc.index(v) + 1 for i, v in enumerate(values)}
     assert got == want
