@@ -1,4 +1,4 @@
-"""Shared SQL fragments (DuckDB dialect) for the reference statements.
+"""Shared SQL fragments (DuckDB dialect) for the equivalent SQL statements of the jobs.
 
 They restate the cleaning rules in SQL so that a second engine can check the
 Spark jobs: measure text to double, reading day from date text, the rounded

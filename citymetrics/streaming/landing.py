@@ -205,7 +205,7 @@ def stream_range_alerts(spark: SparkSession, tables_dir: str, root: str | None =
     return files.read_partitioned(spark, f"{root}/alerts", ALERTS_SCHEMA)
 
 
-# Reference statements (DuckDB, session time zone UTC) for the final results.
+# Equivalent SQL statements (DuckDB, session time zone UTC) of the final results.
 STREAM_LANDING_COUNTS_SQL = """
 SELECT date_trunc('hour', landed_at) AS window_start, date_trunc('hour', landed_at) + INTERVAL 1 HOUR AS window_end,
        source, count(*) AS rows

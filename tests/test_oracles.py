@@ -1,4 +1,4 @@
-"""Each job against its reference SQL statement, run by DuckDB over the same tables."""
+"""Each job against its equivalent SQL statement, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -22,7 +22,7 @@ def cons():
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", PAIRS, ids=[n for _, n in PAIRS])
-def test_job_matches_reference_sql(spark, cons, sf, module, name):
+def test_job_matches_sql_statement(spark, cons, sf, module, name):
     folder = data_dir(sf)
     con = cons.setdefault(sf, duck(folder))
     job = getattr(module, name)
