@@ -165,3 +165,19 @@ def test_command_line_curate(spark, tiny_dir, tmp_path):
 
     assert main(["curate", "--tables", tiny_dir, "--out", str(tmp_path / "out")]) == 0
     assert jobs.read_curated(spark, str(tmp_path / "out")).count() > 0
+
+
+def test_weather_landing_only_counts_located_cities(spark, odd_dir, tmp_path):
+    cities = read_table(spark, odd_dir, "cities")
+    wp = read_table(spark, odd_dir, "weather_payloads")
+    landed = jobs.land_weather(spark, wp, cities, str(tmp_path / "weather"))
+    located = cities.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("city")
+    parsed = payloads.parse_weather_payloads(wp).join(located, "city", "left_semi").select(*jobs.WEATHER_LAYER_COLUMNS)
+    assert same_rows(landed.where(F.col("source") == "open-meteo"), parsed)
+    tracked = cities.where("tracked").select("city")
+    grid = tracked.join(wp.select("run_date").distinct(), how="cross")
+    want = grid.join(parsed.select("city", "run_date").distinct(), ["city", "run_date"], "left_anti")
+    fallback = landed.where(F.col("source") == "fallback")
+    assert same_rows(fallback.select("city", "run_date"), want)
+    bad = fallback.where(~F.col("temperature").between(5.0, 35.0) | ~F.col("humidity").between(30.0, 90.0))
+    assert bad.count() == 0
