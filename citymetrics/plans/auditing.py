@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymetrics.operators import audits, curate, gaps, sketches
+from citymetrics.plans import curation, ingestion
 from citymetrics.plans import sql_parts as q
 from citymetrics.tables import read_table
 
@@ -219,16 +220,13 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _quarantine_sql() -> str:
-    from citymetrics.plans.curation import READING_REJECTS_SQL
-    from citymetrics.plans.ingestion import PAYLOAD_REJECTS_SQL
-
     landed = " UNION ALL ".join(
         f"SELECT '{t}' AS source_table, run_date, count(*) AS landed FROM {t} GROUP BY run_date"
         for t in ["air_readings", "weather_readings", "air_payloads", "weather_payloads"]
     )
     return f"""
-WITH r AS (SELECT feed || '_readings' AS source_table, run_date, reason FROM ({READING_REJECTS_SQL})
-           UNION ALL SELECT feed || '_payloads', run_date, reason FROM ({PAYLOAD_REJECTS_SQL})),
+WITH r AS (SELECT feed || '_readings' AS source_table, run_date, reason FROM ({curation.READING_REJECTS_SQL})
+           UNION ALL SELECT feed || '_payloads', run_date, reason FROM ({ingestion.PAYLOAD_REJECTS_SQL})),
 g AS (SELECT source_table, run_date, reason, count(*) AS rows FROM r GROUP BY ALL),
 l AS ({landed})
 SELECT g.source_table, g.run_date, reason, rows, landed, rows / landed AS share

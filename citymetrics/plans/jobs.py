@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citymetrics.operators import cleaning, curate, gaps, ledger, merge, quality
-from citymetrics.sources import files, payloads
+from citymetrics.sources import files, jdbc, payloads
 from citymetrics.tables import (
     AIR_READINGS_SCHEMA,
     CURATED_COLUMNS,
@@ -418,8 +418,6 @@ def export_metrics_jdbc(
     database table that the export does not carry are kept.  Without a URL an
     in-process embedded Derby database is used.
     """
-    from citymetrics.sources import jdbc
-
     merged = load_curated_metrics(spark, tables_dir, run_id=run_id, loaded_at=loaded_at)
     url = url or f"jdbc:derby:memory:citymetrics_{uuid.uuid4().hex[:8]};create=true"
     jdbc.upsert_table(spark, merged, url, table, new_location(spark, "jdbc-staging"))
