@@ -206,7 +206,13 @@ def land_weather_readings(spark: SparkSession, tables_dir: str, layer_path: str
 
 
 def _as_text(col: str):
-    return F.col(col).cast("string")
+    """A measure as plain decimal text (``47.72``, ``100.0``, ``0.00001``; never an exponent).
+
+    NaN and infinities, which have no decimal form, keep Spark's spelling.
+    """
+    c = F.col(col)
+    plain = F.regexp_replace(c.try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]*?[0-9])0+$", "$1")
+    return F.coalesce(plain, c.cast("string"))
 
 
 def _as_landed_rows(rows: DataFrame, measures: list[str]) -> DataFrame:
