@@ -116,6 +116,15 @@ def test_rerun_replaces_only_its_date_and_is_repeatable(spark, tiny_dir, tmp_pat
     raw = read_table(spark, tiny_dir, "air_readings")
     assert same_rows(twice.where(F.col("run_date") != d), raw.where(F.col("run_date") != d))
     assert twice.where((F.col("run_date") == d) & F.col("reading_id").isNotNull()).count() == 0
+    # The measure text reads back as exactly the landed numbers.
+    from citymetrics.functions import parse_measure
+
+    day = read_table(spark, tiny_dir, "air_payloads").where(F.col("run_date") == d)
+    landed = jobs.air_landing_rows(day, read_table(spark, tiny_dir, "cities"))
+    back = twice.where(F.col("run_date") == d).select(
+        "city", "date", *[parse_measure(F.col(m)).alias(m) for m in ["pm25", "pm10", "no2"]], "source", "run_date"
+    )
+    assert same_rows(back, landed)
 
 
 def test_publish_counts_and_copy(spark, tiny_dir, tmp_path):
