@@ -55,6 +55,8 @@ def test_ranks(spark):
         ("12", 12.0), ("-1", -1.0), (" 15 ", 15.0), ("1e3", 1000.0), ("2.5E-1", 0.25), ("NaN", math.nan),
         ("nan", math.nan), ("Infinity", math.inf), ("-INFINITY", -math.inf), ("12,5", None), ("≈14", None),
         ("n/a", None), ("", None), ("-", None), ("null", None), ("1d", None), ("x", None), (None, None),
+        ("+Infinity", math.inf), (".5", 0.5), ("5.", 5.0), ("1e", None), ("+-1", None), ("0x1p3", None),
+        ("1_000", None), ("15000", 15000.0), ("-0.01", -0.01),
     ],
 )
 def test_measure_text(spark, text, expected):
