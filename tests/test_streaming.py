@@ -111,3 +111,37 @@ def test_landing_counts_over_restart(spark, tiny_dir, tmp_path):
     want = landing.hourly_landing_counts(read_table(spark, tiny_dir, "air_readings")).drop("window_day")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.agg(F.sum("rows")).first()[0] == read_table(spark, tiny_dir, "air_readings").count()
+
+
+def test_stream_upsert_survives_restart(spark, tiny_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from citymetrics.operators import merge
+
+    landing_dir = tmp_path / "landing"
+    air_dir, weather_dir = landing_dir / "air_readings.parquet", landing_dir / "weather_readings.parquet"
+    split_table(tiny_dir, "air_readings", str(tmp_path / "air_all"), 2)
+    split_table(tiny_dir, "weather_readings", str(tmp_path / "weather_all"), 2)
+    air_parts, weather_parts = sorted((tmp_path / "air_all").iterdir()), sorted((tmp_path / "weather_all").iterdir())
+    os.makedirs(air_dir)
+    os.makedirs(weather_dir)
+    table, ckpt = str(tmp_path / "metrics"), str(tmp_path / "ckpt")
+    merge.create_table(read_table(spark, tiny_dir, "daily_metrics"), table)
+    os.link(air_parts[0], air_dir / air_parts[0].name)
+    os.link(weather_parts[1], weather_dir / weather_parts[1].name)
+    metrics.start_upsert_metrics(spark, str(landing_dir), table, ckpt).awaitTermination()
+    os.link(air_parts[1], air_dir / air_parts[1].name)
+    os.link(weather_parts[0], weather_dir / weather_parts[0].name)
+    metrics.start_upsert_metrics(spark, str(landing_dir), table, ckpt).awaitTermination()
+    curated = curate.curate_daily_metrics(
+        read_table(spark, tiny_dir, "air_readings"), read_table(spark, tiny_dir, "weather_readings")
+    )
+    stored = read_table(spark, tiny_dir, "daily_metrics")
+    cols = ["city", "date", "pm25_avg", "pm10_avg", "no2_avg", "temperature_avg", "humidity_avg", "pollution_category"]
+    want = stored.join(curated.select("city", "date"), ["city", "date"], "left_anti").select(*cols).unionByName(
+        curated.select(*cols)
+    )
+    got = merge.read_metrics_table(spark, table)
+    assert got.select(*cols).exceptAll(want).count() == 0 and want.exceptAll(got.select(*cols)).count() == 0
+    untouched = got.join(curated.select("city", "date"), ["city", "date"], "left_anti")
+    assert untouched.where(F.col("run_id").startswith("stream-batch-")).count() == 0
