@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citymetrics.functions import utc_date
 from citymetrics.operators import merge
 from citymetrics.operators.cleaning import clean_air
 from citymetrics.plans.sql_parts import clean_air_sql
@@ -122,7 +123,7 @@ def hourly_landing_counts(readings: DataFrame) -> DataFrame:
         F.col("w.end").alias("window_end"),
         "source",
         "rows",
-        F.to_date(F.col("w.start")).alias("window_day"),
+        utc_date(F.col("w.start")).alias("window_day"),
     )
 
 
