@@ -22,7 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from citymetrics.llm.rows import kept_columns, schema_with, slices
+from citymetrics.llm.rows import bounded_parts, kept_columns, schema_with, text_parts
 
 #: Pieces whose ids a worker remembers before it starts afresh.
 CACHED_PIECES = 400_000
@@ -206,7 +206,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks.value)
-        for part, texts in slices(batches, "text"):
+        for part, texts in text_parts(batches):
             ids, sizes = vocabulary.encode(texts)
             ends = np.cumsum(vocabulary.lengths[ids])
             before = np.concatenate(([0], ends))[np.cumsum(sizes) - sizes]
@@ -218,7 +218,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
-    """Replace ``token_ids`` and ``token_ends`` by the ``text`` they encode.
+    """Replace ``token_ids`` (and ``token_ends``, if there) by the ``text`` they encode.
 
     Missing ids give an empty text.  Ids cut in the middle of a character decode
     with the replacement character there.
@@ -230,12 +230,14 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(ranks.value)
         for batch in batches:
-            column = batch.column(batch.schema.get_field_index("token_ids"))
-            data, ends = vocabulary.decode(column.flatten().to_numpy(zero_copy_only=False))
-            sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            edges = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(sizes)))].tolist()
-            texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(edges, edges[1:])]
-            columns = kept_columns(batch, schema) | {"text": pa.array(texts, pa.string())}
-            yield pa.RecordBatch.from_pydict({n: columns[n] for n in schema.names})
+            at = batch.schema.get_field_index("token_ids")
+            for part in bounded_parts(batch, batch.column(at).value_lengths().fill_null(0).to_pylist()):
+                ids = part.column(at)
+                data, ends = vocabulary.decode(ids.flatten().to_numpy(zero_copy_only=False))
+                sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                edges = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(sizes)))].tolist()
+                texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(edges, edges[1:])]
+                columns = kept_columns(part, schema) | {"text": pa.array(texts, pa.string())}
+                yield pa.RecordBatch.from_pydict({n: columns[n] for n in schema.names})
 
     return tokens.mapInArrow(run, schema)

@@ -64,6 +64,5 @@ def token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None =
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
         "token_ids",
-        "token_ends",
     )
     return byte_bpe.decode(digests, ranks_path).withColumn("text", F.sha2("text", 256)).withColumnRenamed("text", "decoded_sha256")

@@ -5,35 +5,41 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from citymetrics.workspace import new_location
 
-#: Characters of text handled at once inside a task, whatever the row count.
-SLICE_CHARS = 2_000_000
+#: Characters of text (or tokens) handled at once inside a task, whatever the row count.
+SLICE_CHARS = 500_000
 
 #: Word separators: space and the control characters tab to carriage return.
 #: ``bytes.split`` and ``bytes.strip`` use exactly these.
 WHITE = b" \t\n\x0b\x0c\r"
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut record batches so that each part holds a bounded amount of text.
+def bounded_parts(batch: pa.RecordBatch, sizes: list[int]) -> Iterator[pa.RecordBatch]:
+    """Cut a record batch so that each part's sizes add up to at most SLICE_CHARS.
 
-    Yields each part with its texts; a missing text counts as empty.  A single
-    longer text forms a part of its own.
+    A larger row forms a part of its own.
     """
+    start = held = 0
+    for i, size in enumerate(sizes):
+        if i > start and held + size > SLICE_CHARS:
+            yield batch.slice(start, i - start)
+            start, held = i, 0
+        held += size
+    if start < len(sizes):
+        yield batch.slice(start)
+
+
+def text_parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Parts of record batches that hold a bounded amount of text, each with its texts; missing ones are empty."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(batch.schema.get_field_index(column)).to_pylist()]
-        start = held = 0
-        for i, text in enumerate(texts):
-            if held and held + len(text) > SLICE_CHARS:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, held = i, 0
-            held += len(text) + 1
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+        at = batch.schema.get_field_index(column)
+        for part in bounded_parts(batch, pc.binary_length(batch.column(at)).fill_null(0).to_pylist()):
+            yield part, [t or "" for t in part.column(at).to_pylist()]
 
 
 def schema_with(df: DataFrame, added: str, without: tuple[str, ...] = ()) -> T.StructType:
