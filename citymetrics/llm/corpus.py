@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymetrics.llm import byte_bpe, mixture, quality_rules, secret_scan
+from citymetrics.llm import byte_bpe, mixture, near_copies, quality_rules, secret_scan
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,6 +50,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *[f"stats.{c}" for c in counts], F.col("failed").alias("base_failed"), F.col("passed").alias("kept"))
 
 
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near copies and whether it is the one to keep."""
+    return near_copies.group_near_copies(_documents(spark, tables_dir))
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents mixed so that small sources weigh more than their size, in random order."""
     return mixture.mix(_documents(spark, tables_dir))
