@@ -120,7 +120,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
         lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j"), (own > k).cast("int").alias("side")),
     )
     places = members.select("doc_id", "family", F.explode(meetings).alias("at")).select("doc_id", "family", "at.*")
-    texts = docs.select("doc_id", "text").join(places, "doc_id").dropDuplicates(["doc_id", "family", "i", "j"])
+    texts = docs.select("doc_id", "text").join(places.hint("merge"), "doc_id").dropDuplicates(["doc_id", "family", "i", "j"])
     links = stored(texts.groupBy("family", "i", "j").applyInArrow(_links, "a long, b long"), "near-links")
 
     groups = connected_components(links)
