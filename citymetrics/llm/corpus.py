@@ -11,7 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymetrics.llm import byte_bpe, mixture, near_copies, quality_rules, secret_scan
+from citymetrics.llm import byte_bpe, mixture, near_copies, near_vectors, quality_model, quality_rules, secret_scan
+
+#: One document in this many, by the checksum of its id, is held out of the quality model's labels.
+HELD_OUT_QUALITY = 5
+#: Score from which a document is predicted to be good.
+GOOD_SCORE = 0.3
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +60,20 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_copies.group_near_copies(_documents(spark, tables_dir))
 
 
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its near duplicates' number and group."""
+    return near_vectors.group_near_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, from a model that never saw a fifth of them."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_QUALITY == 0
+    model = quality_model.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), ~held_out)
+    scored = quality_model.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents mixed so that small sources weigh more than their size, in random order."""
     return mixture.mix(_documents(spark, tables_dir))
