@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymetrics.llm import byte_bpe, mixture, near_copies, near_vectors, quality_model, quality_rules, secret_scan
+from citymetrics.llm import byte_bpe, mixture, near_copies, near_vectors, quality_model, quality_rules, secret_scan, text_likelihood
 
 #: One document in this many, by the checksum of its id, is held out of the quality model's labels.
 HELD_OUT_QUALITY = 5
+#: Documents whose id's checksum leaves this remainder by this divisor teach the language model nothing.
+HELD_OUT_LIKELIHOOD = (7, 2)
 #: Score from which a document is predicted to be good.
 GOOD_SCORE = 0.3
 
@@ -74,6 +76,13 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likelihood under models that never saw a seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_LIKELIHOOD[0] == HELD_OUT_LIKELIHOOD[1]
+    scored = text_likelihood.score_documents(_documents(spark, tables_dir), ~held_out)
+    return scored.select("doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents mixed so that small sources weigh more than their size, in random order."""
     return mixture.mix(_documents(spark, tables_dir))
