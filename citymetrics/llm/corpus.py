@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymetrics.llm import byte_bpe, mixture, near_copies, near_vectors, quality_model, quality_rules, secret_scan, text_likelihood
+from citymetrics.llm import byte_bpe, mixture, near_copies, near_vectors, quality_model, quality_rules, repeated_passages, secret_scan, text_likelihood
 
 #: One document in this many, by the checksum of its id, is held out of the quality model's labels.
 HELD_OUT_QUALITY = 5
@@ -83,6 +83,12 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of earlier documents are removed."""
+    left = repeated_passages.remove_repeats(_documents(spark, tables_dir))
+    return left.withColumn("kept", F.sha2("kept", 256)).withColumnRenamed("kept", "kept_sha256")
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents mixed so that small sources weigh more than their size, in random order."""
     return mixture.mix(_documents(spark, tables_dir))

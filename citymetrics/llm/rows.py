@@ -19,14 +19,14 @@ SLICE_CHARS = 500_000
 WHITE = b" \t\n\x0b\x0c\r"
 
 
-def bounded_parts(batch: pa.RecordBatch, sizes: list[int]) -> Iterator[pa.RecordBatch]:
-    """Cut a record batch so that each part's sizes add up to at most SLICE_CHARS.
+def bounded_parts(batch: pa.RecordBatch, sizes: list[int], most: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """Cut a record batch so that each part's sizes add up to at most ``most``.
 
     A larger row forms a part of its own.
     """
     start = held = 0
     for i, size in enumerate(sizes):
-        if i > start and held + size > SLICE_CHARS:
+        if i > start and held + size > most:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += size
