@@ -7,8 +7,8 @@ neighbouring stretches mostly share theirs.  Keys that only one document has dro
 out first; the text around the others is gathered by key and judged with a
 run-length index.
 
-Documents travel in blocks of bounded size, and keys, strings and verdicts as packed
-arrays per block, so that a passage found in very many documents costs one entry
+Documents travel in blocks of bounded size, and keys, strings and verdicts as
+compressed arrays per block, so that a passage found in very many documents costs one entry
 per block instead of one per pair of documents.
 """
 
@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from citymetrics.llm.rows import bounded_parts, stored
 from citymetrics.llm.run_index import LONG, RunIndex
 
 #: Bytes of the strings whose hashes file a stretch, and how many start in it.
-SHORT = 24
+SHORT = 16
 PLACES = LONG - SHORT + 1
 #: Bytes of text in a block, and about how many text bytes share a part of the keys, then of the strings.
 BLOCK_BYTES, KEY_PART_BYTES, STRING_PART_BYTES = 3_000_000, 6_000_000, 2_000_000
@@ -44,6 +45,14 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 _BYTE = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64)
 
 
+def _pack(values: np.ndarray | bytes) -> bytes:
+    return zstandard.compress(values if isinstance(values, bytes) else values.tobytes(), 3)
+
+
+def _unpack(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
 class _Runs:
     """Runs of neighbouring stretches with one key: ``key``, ``start`` and ``size`` (stretches, at most PLACES)."""
 
@@ -98,11 +107,12 @@ def _blocks(docs: DataFrame) -> DataFrame:
                     "block": pa.array([name], pa.int64()),
                     "doc_ids": pa.array([part.column(0)], pa.list_(pa.int64())),
                     "sizes": pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
-                    "data": pa.array([data], pa.binary()),
+                    "length": pa.array([len(data)], pa.int64()),
+                    "data": pa.array([_pack(data)], pa.binary()),
                 })
 
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    return rows.mapInArrow(run, "block long, doc_ids array<long>, sizes array<long>, data binary")
+    return rows.mapInArrow(run, "block long, doc_ids array<long>, sizes array<long>, length long, data binary")
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
@@ -111,7 +121,7 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarra
         for i in range(batch.num_rows):
             row = {n: batch.column(c)[i] for c, n in enumerate(batch.schema.names)}
             owners = row["doc_ids"].values.fill_null(NOBODY).to_numpy(zero_copy_only=False)
-            yield row, np.frombuffer(row["data"].as_buffer(), np.uint8), row["sizes"].values.to_numpy(), owners
+            yield row, _unpack(row["data"].as_buffer(), np.uint8), row["sizes"].values.to_numpy(), owners
 
 
 def _shared_keys(blocks: DataFrame, parts: int) -> DataFrame:
@@ -177,7 +187,7 @@ def _strings(blocks: DataFrame, shared: DataFrame, parts: int, string_parts: int
                     "keys": runs.key[chosen[s]][first], "digests": digest[s][first], "lengths": size, "text": data[at],
                     "which": which.astype(np.int32), "places": start[s].astype(np.int32), "owners": owner[s],
                 }
-                packed = {n: pa.array([v.tobytes()], pa.binary()) for n, v in columns.items()}
+                packed = {n: pa.array([_pack(v)], pa.binary()) for n, v in columns.items()}
                 yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int64()), "block": pa.array([row["block"].as_py()], pa.int64())} | packed)
 
     found = shared.groupBy("block").agg(F.collect_list("codes").alias("codes"))
@@ -187,7 +197,7 @@ def _strings(blocks: DataFrame, shared: DataFrame, parts: int, string_parts: int
 
 def _judge(table: pa.Table) -> pa.Table:
     """Per block, the places of strings and a bit for each stretch in them that an earlier document has."""
-    read = lambda name, kind: [np.frombuffer(b, kind) for b in table[name].to_pylist()]
+    read = lambda name, kind: [_unpack(b, kind) for b in table[name].to_pylist()]
     digests, which, owners = read("digests", np.uint64), read("which", np.int32), read("owners", np.int64)
     lengths, texts = np.concatenate(read("lengths", np.int64)), np.concatenate(read("text", np.uint8))
     distinct, first, number = np.unique(np.concatenate(digests), return_index=True, return_inverse=True)
@@ -212,8 +222,8 @@ def _judge(table: pa.Table) -> pa.Table:
         owner = RunIndex(text, ends, least[varied]).first_owners()
         found[varied, : owner.shape[1]] = owner
     bit = np.int64(1) << np.arange(PLACES)
-    masks = [((found[n] < o[:, None]) @ bit).astype(np.int32) for n, o in zip(numbers, owners)]
-    return pa.table({"block": table["block"], "places": table["places"], "masks": pa.array([m.tobytes() for m in masks], pa.binary())})
+    masks = [((found[n] < o[:, None]) @ bit) for n, o in zip(numbers, owners)]
+    return pa.table({"block": table["block"], "places": table["places"], "masks": pa.array([_pack(m) for m in masks], pa.binary())})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -224,7 +234,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     come after all others.  ``kept`` is binary, as a cut can fall inside a character.
     """
     blocks = stored(_blocks(docs), "passage-blocks")
-    total = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    total = blocks.agg(F.sum("length")).first()[0] or 0
     parts, string_parts = total // KEY_PART_BYTES + 1, total // STRING_PART_BYTES + 1
     strings = _strings(blocks, _shared_keys(blocks, parts), parts, string_parts)
     verdicts = strings.groupBy("part").applyInArrow(_judge, "block long, places binary, masks binary")
@@ -234,7 +244,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for row, data, sizes, _ in _opened(batches):
             repeated = np.zeros(len(data) + LONG, np.int64)
             for v in row["verdicts"].as_py() or ():
-                places, masks = np.frombuffer(v["places"], np.int32), np.frombuffer(v["masks"], np.int32)
+                places, masks = _unpack(v["places"], np.int32), _unpack(v["masks"], np.int64)
                 for i in range(PLACES):
                     repeated[places[masks >> i & 1 == 1] + i] = 1
             passed = np.cumsum(repeated)
