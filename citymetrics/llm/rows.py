@@ -34,11 +34,11 @@ def bounded_parts(batch: pa.RecordBatch, sizes: list[int], most: int = SLICE_CHA
         yield batch.slice(start)
 
 
-def text_parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def text_parts(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Parts of record batches that hold a bounded amount of text, each with its texts; missing ones are empty."""
     for batch in batches:
         at = batch.schema.get_field_index(column)
-        for part in bounded_parts(batch, pc.binary_length(batch.column(at)).fill_null(0).to_pylist()):
+        for part in bounded_parts(batch, pc.binary_length(batch.column(at)).fill_null(0).to_pylist(), most):
             yield part, [t or "" for t in part.column(at).to_pylist()]
 
 

@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citymetrics.llm.recurrent_model import ENDINGS, FREQUENT, RecurrentModel
-from citymetrics.llm.rows import stored
+from citymetrics.llm.rows import stored, text_parts
 
 #: Documents that the recurrent model's weights are fitted on, taken by the hash of their ids.
 #: Word counts, which decide most of a score, come from all learning documents.
 FIT_DOCUMENTS = 1000
+#: Characters of text in a block.
+BLOCK_CHARS = 8_000_000
 #: Key of the token that ends every document.
 END = 0
 BLOCK = (
@@ -42,11 +44,9 @@ def _blocks(docs: DataFrame) -> DataFrame:
     """Documents (doc_id, text, learns) packed into blocks of token numbers and distinct words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids, texts, learns = batch.columns
-            keys = [word_keys(t.as_py()) for t in texts]
+        for part, texts in text_parts(batches, most=BLOCK_CHARS):
+            ids, _, learns = part.columns
+            keys = [word_keys(t) for t in texts]
             sizes = np.array([len(k) for k in keys], np.int32)
             words, tokens = np.unique(np.concatenate(keys), return_inverse=True)
             counted = np.repeat(np.array(learns.fill_null(True)), sizes)
