@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal or scientific notation, e.g. 12, -0.5, 1e3, 2.5E-2.
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_measure(text: Column) -> Column:
@@ -60,7 +60,7 @@ def mean_from_parts(prefix: str) -> Column:
           WHEN {n} = 0 THEN CAST(NULL AS DOUBLE)
           WHEN {k} = {n} AND {u} IS NOT NULL THEN
             sign({u}) * CAST((2 * abs(CAST({u} AS DECIMAL(38,0))) + {n} * 10000) div ({n} * 20000) AS DOUBLE) / 100
-          ELSE {s} / {n}
+          ELSE round({s} / {n}, 2)
         END"""
     )
 
@@ -72,7 +72,7 @@ def rounded_mean(column: str) -> Column:
     count of millionths; the rounding is then done in integer arithmetic, so
     ties such as 12.005 round up on every engine and for any partitioning.  A
     group holding NaN, an infinity or a value too large for the exact path
-    takes the plain floating mean; a group without values gives NULL.  All
+    takes the floating mean, rounded; a group without values gives NULL.  All
     parts are ordinary partial aggregates, so the plan keeps its map-side
     combine.
     """
@@ -88,6 +88,6 @@ def rounded_mean(column: str) -> Column:
             sign({total}) * CAST(
               (2 * abs(CAST({total} AS DECIMAL(38,0))) + {n} * 10000) div ({n} * 20000)
               AS DOUBLE) / 100
-          ELSE avg({c})
+          ELSE round(avg({c}), 2)
         END"""
     )

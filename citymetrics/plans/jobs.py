@@ -68,7 +68,7 @@ def curate_layer(spark: SparkSession, air_raw: DataFrame, weather_raw: DataFrame
     """
     cleaning.reading_rejects(air_raw, weather_raw).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     curated = curate.curate_daily_metrics(air_raw, weather_raw)
-    curated.repartition(files.cluster_tasks(spark), "date").write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/curated_parquet")
+    curated.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/curated_parquet")
     stored = read_curated(spark, out_dir)
     files.write_csv(stored, f"{out_dir}/curated_csv")
     rows = stored.count()
@@ -206,13 +206,14 @@ def land_weather_readings(spark: SparkSession, tables_dir: str, layer_path: str
 
 
 def _as_text(col: str):
-    """A measure as plain decimal text (``47.72``, ``100.0``, ``0.00001``; never an exponent).
+    """A measure as plain decimal text (``47.72``, ``100.0``, ``0.00001``).
 
-    NaN and infinities, which have no decimal form, keep Spark's spelling.
+    Values that 12 decimals can not hold exactly, NaN and infinities keep Spark's
+    spelling, which reads back as the same number.
     """
     c = F.col(col)
     plain = F.regexp_replace(c.try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]*?[0-9])0+$", "$1")
-    return F.coalesce(plain, c.cast("string"))
+    return F.when(plain.cast("double") == c, plain).otherwise(c.cast("string"))
 
 
 def _as_landed_rows(rows: DataFrame, measures: list[str]) -> DataFrame:
@@ -228,17 +229,22 @@ def _as_landed_rows(rows: DataFrame, measures: list[str]) -> DataFrame:
     )
 
 
+def _replace_run_date(layer_path: str, rows: DataFrame, run_date: dt.date) -> None:
+    """Make ``rows`` all that a raw layer holds for one run date, even if there are none."""
+    rows.drop("run_date").write.mode("overwrite").parquet(f"{layer_path}/run_date={run_date.isoformat()}")
+
+
 def reland_air_run_date(
     spark: SparkSession, layer_path: str, air_payloads: DataFrame, cities: DataFrame, run_date: dt.date
 ) -> DataFrame:
     """Land one run date again into a raw air layer of landed-reading rows.
 
-    Only that date's partition is replaced (dynamic partition overwrite), so
+    Only that date's partition is replaced, so
     repeating the job, or rerunning it after a stop, leaves the same layer.
     Returns the whole layer after the rerun.
     """
     day = air_payloads.where(F.col("run_date") == F.lit(run_date))
-    _land(layer_path, _as_landed_rows(air_landing_rows(day, cities), ["pm25", "pm10", "no2"]))
+    _replace_run_date(layer_path, _as_landed_rows(air_landing_rows(day, cities), ["pm25", "pm10", "no2"]), run_date)
     return files.read_partitioned(spark, layer_path, AIR_READINGS_SCHEMA)
 
 
@@ -247,7 +253,7 @@ def reland_weather_run_date(
 ) -> DataFrame:
     """Land one run date of weather payloads again into a raw weather layer."""
     day = weather_payloads.where(F.col("run_date") == F.lit(run_date))
-    _land(layer_path, _as_landed_rows(weather_landing_rows(day, cities), ["temperature", "humidity"]))
+    _replace_run_date(layer_path, _as_landed_rows(weather_landing_rows(day, cities), ["temperature", "humidity"]), run_date)
     return files.read_partitioned(spark, layer_path, WEATHER_READINGS_SCHEMA)
 
 
@@ -264,7 +270,7 @@ def rerun_run_date(
         run_date = air_payloads.agg(F.max("run_date")).first()[0]
     if layer_path is None:
         layer_path = new_location(spark, "raw-air")
-        files.write_partitioned(read_table(spark, tables_dir, "air_readings"), layer_path, "run_date", cluster=False)
+        files.write_partitioned(read_table(spark, tables_dir, "air_readings"), layer_path, "run_date")
     return reland_air_run_date(spark, layer_path, air_payloads, read_table(spark, tables_dir, "cities"), run_date)
 
 
@@ -509,35 +515,39 @@ def run_daily_job(
     payload run date) into raw layers seeded from the stored readings, curates
     the whole raw layer, writes Parquet and CSV, upserts the metrics table
     (seeded from the stored one), runs the quality gate, and records the
-    finish with the real outcome.  Returns the run's folded ledger row.
+    finish with the real outcome, also when a step fails.  Returns the run's folded ledger row.
     """
     run_id = run_id or _run_id("daily")
     work_dir = work_dir or new_location(spark, "daily-run")
     events_path = f"{work_dir}/run_events"
     ledger.record_event(spark, events_path, run_id=run_id, kind="start", status="running", at=_now(), dag_run_id=run_id)
 
-    cities = read_table(spark, tables_dir, "cities")
-    air_payloads = read_table(spark, tables_dir, "air_payloads")
-    weather_payloads = read_table(spark, tables_dir, "weather_payloads")
-    if run_date is None:
-        run_date = air_payloads.agg(F.max("run_date")).first()[0]
-    air_layer, weather_layer = f"{work_dir}/raw/air_quality", f"{work_dir}/raw/weather"
-    files.write_partitioned(read_table(spark, tables_dir, "air_readings"), air_layer, "run_date", cluster=False)
-    files.write_partitioned(read_table(spark, tables_dir, "weather_readings"), weather_layer, "run_date", cluster=False)
-    reland_air_run_date(spark, air_layer, air_payloads, cities, run_date)
-    reland_weather_run_date(spark, weather_layer, weather_payloads, cities, run_date)
-
-    curated_dir = f"{work_dir}/processed"
-    curate_layer(
-        spark,
-        files.read_partitioned(spark, air_layer, AIR_READINGS_SCHEMA),
-        files.read_partitioned(spark, weather_layer, WEATHER_READINGS_SCHEMA),
-        curated_dir,
-    )
-    table_path = f"{work_dir}/daily_metrics"
-    merge.create_table(read_table(spark, tables_dir, "daily_metrics"), table_path)
-    batch = read_curated_csv(spark, curated_dir)
-    rows = merge.upsert(spark, table_path, batch, run_id, _now())
+    try:
+        cities = read_table(spark, tables_dir, "cities")
+        air_payloads = read_table(spark, tables_dir, "air_payloads")
+        weather_payloads = read_table(spark, tables_dir, "weather_payloads")
+        if run_date is None:
+            run_date = air_payloads.agg(F.max("run_date")).first()[0]
+        air_layer, weather_layer = f"{work_dir}/raw/air_quality", f"{work_dir}/raw/weather"
+        files.write_partitioned(read_table(spark, tables_dir, "air_readings"), air_layer, "run_date")
+        files.write_partitioned(read_table(spark, tables_dir, "weather_readings"), weather_layer, "run_date")
+        reland_air_run_date(spark, air_layer, air_payloads, cities, run_date)
+        reland_weather_run_date(spark, weather_layer, weather_payloads, cities, run_date)
+
+        curated_dir = f"{work_dir}/processed"
+        curate_layer(
+            spark,
+            files.read_partitioned(spark, air_layer, AIR_READINGS_SCHEMA),
+            files.read_partitioned(spark, weather_layer, WEATHER_READINGS_SCHEMA),
+            curated_dir,
+        )
+        table_path = f"{work_dir}/daily_metrics"
+        merge.create_table(read_table(spark, tables_dir, "daily_metrics"), table_path)
+        batch = read_curated_csv(spark, curated_dir)
+        rows = merge.upsert(spark, table_path, batch, run_id, _now())
+    except Exception:
+        ledger.record_event(spark, events_path, run_id=run_id, kind="finish", status="failed", at=_now())
+        raise
     try:
         run_quality_gate(
             spark,

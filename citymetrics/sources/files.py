@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,32 +32,16 @@ CSV_OPTIONS = {
 }
 
 
-# Upper bound on write tasks for tables clustered by a date column: a year holds
-# 365 partition values, so more buckets than this would mostly be empty tasks.
-MAX_CLUSTER_TASKS = 256
-
-
-def cluster_tasks(spark: SparkSession) -> int:
-    """Number of write tasks for a date-clustered write: one per core, at most MAX_CLUSTER_TASKS."""
-    return max(1, min(spark.sparkContext.defaultParallelism, MAX_CLUSTER_TASKS))
-
-
-def write_partitioned(
-    df: DataFrame, path: str, partition_col: str, fmt: str = "parquet", cluster: bool = True
-) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
     """Write ``df`` under ``path`` partitioned by one column, replacing only the partitions it holds.
 
-    With ``cluster`` (for keyed tables such as the metrics table, whose
-    partitions hold one row per city) rows are first hashed by the partition
-    column into one task per core, so each partition is one file and the
-    partitions are written in parallel.  Raw layers pass ``cluster=False``:
-    one run date of raw readings can be far too large for a single task, so
-    every task writes its own rows into the partitions they belong to.
+    Rows are rebalanced by the partition column first: a partition lands in few
+    files, small ones share a task, and one with an outsized share of the rows is
+    split over several.
     """
-    if cluster:
-        df = df.repartition(cluster_tasks(df.sparkSession), partition_col)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)
@@ -76,8 +61,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 # On reading, blank (unquoted empty) cells already come back as NULL; a marker that never
-# occurs as the NULL spelling keeps a quoted empty cell ("") as empty text.
-_CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+# occurs as the NULL spelling keeps a quoted empty cell ("") as empty text.  Quoted cells
+# may hold line breaks.
+_CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -89,17 +75,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def publish(df: DataFrame, target: str | None, partition_col: str) -> bool:
-    """Copy a layer under a target location (any Hadoop URI); skip quietly without a target.
+    """Make a target location (any Hadoop URI) an exact copy of a layer; skip quietly without a target.
 
-    Only the partitions the layer holds are replaced at the target, so
-    publishing one run's dates never removes anything else found there.
-    Rows are written by the tasks that hold them: a raw layer is not shuffled.
+    Partitions that the layer no longer holds disappear from the target.
     """
     if not target:
         return False
     (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(partition_col)
         .parquet(target)
     )
@@ -136,9 +121,15 @@ def read_raw_json(
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table (file or folder) exists at ``path``."""
+    """Whether a Parquet table (file or folder with files) exists at ``path``.
+
+    Any other failure, such as a storage or permission error, is raised: a table
+    that can not be read right now must not be taken for a missing one.
+    """
     try:
-        spark.read.parquet(path).inputFiles()
+        spark.read.parquet(path)
         return True
-    except Exception:  # a missing path is reported as an analysis error
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise

@@ -9,22 +9,29 @@ from tests.helpers import RUN, air, by_key, weather
 D = "2026-06-11"
 
 
-def test_mean_join_and_label(spark):
-    a = air(spark, [("Berlin", D, "10", "18", "12"), ("Berlin", D, "14", "22", "16"), ("Delhi", D, "180", "250", "40")])
-    w = weather(spark, [("Berlin", D, "20", "60"), ("Delhi", D, "35", "50")])
+def test_cities_join_their_own_weather(spark):
+    a = air(spark, [("Oulu", D, "3.5", "9", None), ("Oulu", D, "4.1", "7", "2"), ("Quito", D, "61", None, "33"), ("Oulu", D, "5", "8", "3")])
+    w = weather(spark, [("Quito", D, "13.5", "71"), ("Oulu", D, "-4", "88"), ("Oulu", D, "-7", "90"), ("Lagos", D, "31", "80")])
     got = by_key(curate.curate_daily_metrics(a, w), "city")
-    assert got["Berlin"]["pm25_avg"] == 12.0 and got["Berlin"]["pollution_category"] == "Good"
-    assert got["Berlin"]["temperature_avg"] == 20.0 and got["Berlin"]["pm10_avg"] == 20.0
-    assert got["Delhi"]["pm25_avg"] == 180.0 and got["Delhi"]["pollution_category"] == "Very Unhealthy"
-    assert got["Berlin"]["date"] == RUN
-
-
-def test_missing_weather_gives_null_weather(spark):
-    a = air(spark, [("Paris", D, "30", "40", "20")])
-    w = weather(spark, [])
-    row = curate.curate_daily_metrics(a, w).first()
-    assert row["pm25_avg"] == 30.0 and row["pollution_category"] == "Moderate"
-    assert row["temperature_avg"] is None and row["humidity_avg"] is None
+    assert set(got) == {"Oulu", "Quito"}
+    assert (got["Oulu"]["pm25_avg"], got["Oulu"]["pm10_avg"], got["Oulu"]["no2_avg"]) == (4.2, 8.0, 2.5)
+    assert (got["Oulu"]["temperature_avg"], got["Oulu"]["humidity_avg"], got["Oulu"]["pollution_category"]) == (-5.5, 89.0, "Good")
+    assert (got["Quito"]["pm25_avg"], got["Quito"]["pollution_category"], got["Quito"]["date"]) == (61.0, "Unhealthy", RUN)
+
+
+def test_air_without_weather_is_kept(spark):
+    rows = curate.curate_daily_metrics(air(spark, [("Turku", D, "44.4", None, None)]), weather(spark, [("Turku", "2026-06-10", "9", "50")])).collect()
+    assert [(r["pm25_avg"], r["temperature_avg"], r["humidity_avg"]) for r in rows] == [(44.4, None, None)]
+
+
+def test_large_values_are_rounded_too(spark):
+    got = by_key(curate.daily_air_means(air(spark, [("A", D, "1000000000000.126", None, None)])), "city")
+    assert got["A"]["pm25_avg"] == 1000000000000.13
+
+
+def test_only_real_times_of_day_follow_a_date(spark):
+    a = air(spark, [("A", D + "T23:59:59Z", "1", None, None), ("B", D + "T24:10:00Z", "1", None, None), ("C", D + "\n", "1", None, None)])
+    assert set(by_key(curate.daily_air_means(a), "city")) == {"A"}
 
 
 def test_label_uses_rounded_mean(spark):
