@@ -68,7 +68,7 @@ def curate_layer(spark: SparkSession, air_raw: DataFrame, weather_raw: DataFrame
     """
     cleaning.reading_rejects(air_raw, weather_raw).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     curated = curate.curate_daily_metrics(air_raw, weather_raw)
-    curated.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/curated_parquet")
+    files.replace_partitioned(curated, f"{out_dir}/curated_parquet", "date")
     stored = read_curated(spark, out_dir)
     files.write_csv(stored, f"{out_dir}/curated_csv")
     rows = stored.count()
@@ -270,7 +270,7 @@ def rerun_run_date(
         run_date = air_payloads.agg(F.max("run_date")).first()[0]
     if layer_path is None:
         layer_path = new_location(spark, "raw-air")
-        files.write_partitioned(read_table(spark, tables_dir, "air_readings"), layer_path, "run_date")
+        files.write_partitioned(read_table(spark, tables_dir, "air_readings"), layer_path, "run_date", keyed=False)
     return reland_air_run_date(spark, layer_path, air_payloads, read_table(spark, tables_dir, "cities"), run_date)
 
 
@@ -529,8 +529,8 @@ def run_daily_job(
         if run_date is None:
             run_date = air_payloads.agg(F.max("run_date")).first()[0]
         air_layer, weather_layer = f"{work_dir}/raw/air_quality", f"{work_dir}/raw/weather"
-        files.write_partitioned(read_table(spark, tables_dir, "air_readings"), air_layer, "run_date")
-        files.write_partitioned(read_table(spark, tables_dir, "weather_readings"), weather_layer, "run_date")
+        files.write_partitioned(read_table(spark, tables_dir, "air_readings"), air_layer, "run_date", keyed=False)
+        files.write_partitioned(read_table(spark, tables_dir, "weather_readings"), weather_layer, "run_date", keyed=False)
         reland_air_run_date(spark, air_layer, air_payloads, cities, run_date)
         reland_weather_run_date(spark, weather_layer, weather_payloads, cities, run_date)
 

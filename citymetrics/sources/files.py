@@ -32,16 +32,23 @@ CSV_OPTIONS = {
 }
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
+def write_partitioned(
+    df: DataFrame, path: str, partition_col: str, fmt: str = "parquet", keyed: bool = True
+) -> None:
     """Write ``df`` under ``path`` partitioned by one column, replacing only the partitions it holds.
 
-    Rows are rebalanced by the partition column first: a partition lands in few
-    files, small ones share a task, and one with an outsized share of the rows is
-    split over several.
+    A ``keyed`` table has at most one row per city in each partition, so each
+    partition becomes one file, and as many tasks write as the session has shuffle
+    partitions.  In other layers a partition can hold an outsized share of the rows;
+    they are rebalanced instead, which splits large partitions over several tasks.
     """
+    if keyed:
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(tasks, partition_col)
+    else:
+        df = df.hint("rebalance", partition_col)
     (
-        df.hint("rebalance", partition_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .format(fmt)
@@ -49,6 +56,12 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "
     )
 
 
+def replace_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace everything under ``path`` by a keyed table partitioned by one column, one file each."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(tasks, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned Parquet folder with a declared schema, columns in schema order."""
     df = spark.read.schema(schema).parquet(path)

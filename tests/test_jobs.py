@@ -109,7 +109,7 @@ def test_rerun_replaces_only_its_date_and_is_repeatable(spark, tiny_dir, tmp_pat
     # Seed explicitly to rerun twice on the same layer.
     from citymetrics.sources import files
 
-    files.write_partitioned(read_table(spark, tiny_dir, "air_readings"), layer, "run_date", cluster=False)
+    files.write_partitioned(read_table(spark, tiny_dir, "air_readings"), layer, "run_date", keyed=False)
     jobs.rerun_run_date(spark, tiny_dir, d, layer)
     twice = jobs.rerun_run_date(spark, tiny_dir, d, layer)
     assert same_rows(once, twice)
