@@ -3,8 +3,7 @@
 Spherical k-means splits the sphere into cells.  Links between vectors of different
 cells are not lost: a vector also visits every cell that could hold a partner of
 it, which the plane between two cells' centres decides exactly.  Cells are cut
-into blocks of bounded size, and each pair of blocks is compared by one matrix
-product.
+into blocks of bounded size, and each pair of blocks is compared by matrix products.
 """
 
 from __future__ import annotations
@@ -22,9 +21,10 @@ from citymetrics.llm.rows import stored
 #: Vectors the cells' centres are fitted on, taken by the hash of their ids.
 FIT_VECTORS = 8192
 #: Vectors per cell aimed at, and the most cells there are; larger cells have more blocks.
-CELL_VECTORS, MOST_CELLS = 1000, 1024
+CELL_VECTORS, MOST_CELLS = 8192, 1024
 FIT_ROUNDS = 10
-BLOCK = 1024
+#: Vectors that travel together, since each is sent once per block it meets, and vectors multiplied at a time.
+BLOCK, TILE = 8192, 1024
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -58,23 +58,38 @@ def _place(vectors: np.ndarray, centres: np.ndarray, cosine: float) -> tuple[np.
 
 
 def _compare(table: pa.Table, cosine: float) -> pa.Table:
-    """Per vector of two blocks (or of one, with itself): its links there and the smallest vector it connects to."""
+    """Links between two blocks of vectors (or inside one), tile by tile.
+
+    Per tile and vector with links there: their number and the smallest vector it
+    connects to.  Single precision finds the rows and columns worth an exact product.
+    """
     ids, side = table["vec_id"].to_numpy(), table["side"].to_numpy()
     vectors = np.array(table["vector"].combine_chunks().flatten()).reshape(len(ids), -1)
-    copies = table["copies"].to_numpy()
+    rough, copies = vectors.astype(np.float32), table["copies"].to_numpy()
+    alone = table["i"][0] == table["j"][0]
     left = np.flatnonzero(side == 0)
-    right = np.flatnonzero(side == 1) if table["i"][0] != table["j"][0] else left
-    a, b = np.nonzero(vectors[left] @ vectors[right].T >= cosine)
-    a, b = left[a], right[b]
-    a, b = a[a != b], b[a != b]
-    if right is not left:
-        a, b = np.concatenate((a, b)), np.concatenate((b, a))
-    links = np.bincount(a, weights=copies[b], minlength=len(ids)).astype(np.int64)
-    least, before = ids.copy(), None
-    while before is None or (least != before).any():
-        before = least.copy()
-        np.minimum.at(least, a, before[b])
-    return pa.table({"vec_id": ids, "links": links, "least": least})
+    right = left if alone else np.flatnonzero(side == 1)
+    found = [(ids[:0], ids[:0], ids[:0])]
+    for p in range(0, len(left), TILE):
+        for q in range(p if alone else 0, len(right), TILE):
+            rows, columns = left[p : p + TILE], right[q : q + TILE]
+            near = rough[rows] @ rough[columns].T >= cosine - 1e-4
+            rows, columns = rows[near.any(axis=1)], columns[near.any(axis=0)]
+            a, b = np.nonzero(vectors[rows] @ vectors[columns].T >= cosine)
+            a, b = rows[a], columns[b]
+            a, b = a[a != b], b[a != b]
+            if not alone or p != q:
+                a, b = np.concatenate((a, b)), np.concatenate((b, a))
+            if len(a):
+                links = np.bincount(a, weights=copies[b], minlength=len(ids)).astype(np.int64)
+                least, before = ids.copy(), None
+                while before is None or (least != before).any():
+                    before = least.copy()
+                    np.minimum.at(least, a, before[b])
+                linked = np.flatnonzero(links)
+                found.append((ids[linked], links[linked], least[linked]))
+    vec_id, links, least = map(np.concatenate, zip(*found))
+    return pa.table({"vec_id": vec_id, "links": links, "least": least})
 
 
 def group_near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
