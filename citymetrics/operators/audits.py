@@ -69,34 +69,36 @@ def fallback_share_per_day(air_raw: DataFrame, weather_raw: DataFrame) -> DataFr
 
 
 def duplicate_readings(raw: DataFrame, feed: str) -> DataFrame:
-    """Re-landed records of one feed, in one pass.
+    """Re-landed records of one feed.
 
-    Rows that share a ``reading_id`` are whole copies of one record, so one
-    aggregation by id (partial, then final) finds the distinct rows and the
-    repeated ones; a second, global aggregation counts them and the distinct
-    clean city days the repeated records fall on.
+    Rows that share a ``reading_id`` are whole copies of one record, so counting by
+    id finds the distinct and the repeated ones.  City and day are read for the
+    repeated records only, to count the distinct clean city days they fall on.
     """
-    by_id = raw.groupBy("reading_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.any_value("city").alias("city"),
-        F.any_value("date").alias("date"),
-        F.any_value("run_date").alias("run_date"),
-    )
+    copies = raw.groupBy(F.col("reading_id").alias("_id")).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = copies.where(F.col("copies") > 1)
     day = parse_reading_day(F.col("date"), F.col("run_date"))
-    repeated_day = F.when(
-        (F.col("copies") > 1) & F.col("city").isNotNull() & day.isNotNull(), F.struct(F.col("city"), day)
-    )
-    totals = by_id.agg(
-        F.sum("copies").alias("rows"),
+    days = (
+        raw.join(repeated, F.col("reading_id").eqNullSafe(F.col("_id")), "left_semi")
+        .select("city", day.alias("day"))
+        .where(F.col("city").isNotNull() & F.col("day").isNotNull())
+        .distinct()
+    )
+    none = F.lit(0).cast("bigint")
+    counted = copies.agg(
+        F.coalesce(F.sum("copies"), none).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("copies") > 1).alias("repeated_ids"),
-        F.count_distinct(repeated_day).alias("affected_city_days"),
+    ).withColumn("affected_city_days", none)
+    affected = days.agg(F.count(F.lit(1)).alias("affected_city_days")).select(
+        none.alias("rows"), none.alias("distinct_rows"), none.alias("repeated_ids"), "affected_city_days"
     )
+    totals = counted.unionByName(affected).agg(*[F.sum(c).alias(c) for c in counted.columns])
     return totals.select(
         F.lit(feed).alias("feed"),
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        "rows",
         "distinct_rows",
-        (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("repeated_rows"),
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
         "repeated_ids",
         "affected_city_days",
     )

@@ -69,6 +69,30 @@ WHERE status_code <> 200 OR NOT json_valid(body) OR coalesce(json_type(body, '$.
    OR ({_T} IS NULL AND {_H} IS NULL)"""
 
 
+def payload_status_per_run_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed payloads of both feeds per run date by HTTP status and outcome, to spot source outages."""
+    return payloads.payload_status_per_run_date(
+        read_table(spark, tables_dir, "air_payloads"), read_table(spark, tables_dir, "weather_payloads")
+    )
+
+
+def _outcomes_sql(feed: str, missing: str, usable: str) -> str:
+    return f"""
+SELECT '{feed}' AS feed, run_date, status_code,
+  CASE WHEN status_code <> 200 THEN 'http_status' WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_json'
+       {missing} WHEN NOT coalesce({usable}, false) THEN '{"no_results" if feed == "air" else "no_values"}' ELSE 'ok' END AS outcome
+FROM {feed}_payloads"""
+
+
+_NO_CURRENT = "WHEN coalesce(json_type(body, '$.current'), '') <> 'OBJECT' THEN 'no_current'"
+PAYLOAD_STATUS_PER_RUN_DATE_SQL = f"""
+SELECT *, payloads / sum(payloads) OVER (PARTITION BY feed, run_date) AS share
+FROM (SELECT feed, run_date, status_code, outcome, count(*) AS payloads
+      FROM ({_outcomes_sql('air', '', "json_array_length(body, '$.results') > 0")} UNION ALL
+            {_outcomes_sql('weather', _NO_CURRENT, f'{_T} IS NOT NULL OR {_H} IS NOT NULL')})
+      GROUP BY ALL)"""
+
+
 def sensor_parameter_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensor parameter names reported by the air source, with counts."""
     return payloads.sensor_parameter_inventory(read_table(spark, tables_dir, "air_payloads"))

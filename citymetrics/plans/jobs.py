@@ -508,14 +508,19 @@ def run_daily_job(
     run_date: dt.date | None = None,
     work_dir: str | None = None,
     fail_on_quality: bool = False,
+    publish_target: str | None = None,
 ) -> DataFrame:
     """One daily run as one Spark application.
 
     Records the start, lands the payloads of ``run_date`` (default: the latest
-    payload run date) into raw layers seeded from the stored readings, curates
-    the whole raw layer, writes Parquet and CSV, upserts the metrics table
-    (seeded from the stored one), runs the quality gate, and records the
-    finish with the real outcome, also when a step fails.  Returns the run's folded ledger row.
+    payload run date) into the raw layers, curates them whole, writes Parquet and
+    CSV, upserts the metrics table, publishes the raw and processed layers when a
+    target is set, runs the quality gate, and records the finish with the real
+    outcome, also when a step fails.  Returns the run's folded ledger row.
+
+    ``work_dir`` holds the lasting raw layers, metrics table and logs.  Runs that
+    name the same folder build on each other; layers it lacks are first created from
+    the stored tables.
     """
     run_id = run_id or _run_id("daily")
     work_dir = work_dir or new_location(spark, "daily-run")
@@ -529,8 +534,9 @@ def run_daily_job(
         if run_date is None:
             run_date = air_payloads.agg(F.max("run_date")).first()[0]
         air_layer, weather_layer = f"{work_dir}/raw/air_quality", f"{work_dir}/raw/weather"
-        files.write_partitioned(read_table(spark, tables_dir, "air_readings"), air_layer, "run_date", keyed=False)
-        files.write_partitioned(read_table(spark, tables_dir, "weather_readings"), weather_layer, "run_date", keyed=False)
+        for layer, name in ((air_layer, "air_readings"), (weather_layer, "weather_readings")):
+            if not files.exists(spark, layer):
+                files.write_partitioned(read_table(spark, tables_dir, name), layer, "run_date", keyed=False)
         reland_air_run_date(spark, air_layer, air_payloads, cities, run_date)
         reland_weather_run_date(spark, weather_layer, weather_payloads, cities, run_date)
 
@@ -541,10 +547,13 @@ def run_daily_job(
             files.read_partitioned(spark, weather_layer, WEATHER_READINGS_SCHEMA),
             curated_dir,
         )
-        table_path = f"{work_dir}/daily_metrics"
-        merge.create_table(read_table(spark, tables_dir, "daily_metrics"), table_path)
+        table_path = _seed_metrics(spark, tables_dir, f"{work_dir}/daily_metrics")
         batch = read_curated_csv(spark, curated_dir)
         rows = merge.upsert(spark, table_path, batch, run_id, _now())
+        if publish_target:
+            files.publish(files.read_partitioned(spark, air_layer, AIR_READINGS_SCHEMA), f"{publish_target}/air_quality", "run_date")
+            files.publish(files.read_partitioned(spark, weather_layer, WEATHER_READINGS_SCHEMA), f"{publish_target}/weather", "run_date")
+            files.publish(read_curated(spark, curated_dir), f"{publish_target}/processed", "date")
     except Exception:
         ledger.record_event(spark, events_path, run_id=run_id, kind="finish", status="failed", at=_now())
         raise

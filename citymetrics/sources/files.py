@@ -59,7 +59,13 @@ def write_partitioned(
 def replace_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace everything under ``path`` by a keyed table partitioned by one column, one file each."""
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartition(tasks, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    (
+        df.repartition(tasks, partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

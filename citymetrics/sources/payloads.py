@@ -1,9 +1,8 @@
 """Parsing landed API payloads into reading rows.
 
-Bodies are JSON text as received.  They are parsed in two levels: the top
-level keeps the parts we need as raw JSON text (plus Spark's corrupt-record
-column, which flags bodies that are not valid JSON), and only the parts that
-have the expected shape are parsed further.  Measures are read as text and
+Bodies are JSON text as received.  A body must be one whole JSON value; it is
+then opened level by level, each part kept as JSON text until it is needed, so an
+oddly shaped part never spoils its neighbours.  Measures are read as text and
 converted by the same rule as landed readings, so ``"47.72"`` and ``47.72``
 give the same number.  Everything is a narrow projection: parsing scales
 with the number of payloads and never shuffles.
@@ -11,41 +10,32 @@ with the number of payloads and never shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from citymetrics.functions import parse_measure
 
 AIR_PARAMETERS = ["pm25", "pm10", "no2"]
-_CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-
-_AIR_TOP = T.StructType(
-    [T.StructField("results", T.StringType()), T.StructField(_CORRUPT, T.StringType())]
-)
-_SENSOR = T.StructType(
-    [
-        T.StructField("parameter", T.StructType([T.StructField("name", T.StringType())])),
-        T.StructField("latest", T.StructType([T.StructField("value", T.StringType())])),
-    ]
-)
-_RESULT = T.StructType([T.StructField("sensors", T.ArrayType(_SENSOR))])
-_AIR_TYPED = T.StructType(
-    [T.StructField("results", T.ArrayType(_RESULT)), T.StructField(_CORRUPT, T.StringType())]
-)
-_WEATHER_TOP = T.StructType(
-    [T.StructField("current", T.StringType()), T.StructField(_CORRUPT, T.StringType())]
-)
-_CURRENT = T.StructType(
-    [
-        T.StructField("temperature_2m", T.StringType()),
-        T.StructField("relative_humidity_2m", T.StringType()),
-    ]
-)
-_WEATHER_TYPED = T.StructType(
-    [T.StructField("current", _CURRENT), T.StructField(_CORRUPT, T.StringType())]
-)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CURRENT = "current struct<temperature_2m string, relative_humidity_2m string>"
+
+
+def _with_parsed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column that later filters and projections reuse instead of parsing again."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _opened(payloads: DataFrame, schema: str) -> DataFrame:
+    """Payloads with ``_valid`` (the body is exactly one JSON value) and ``_j``, the body's fields.
+
+    Spark's parser ignores text after a value.  Inside an array with a known last
+    element, such text, a missing value or a second one shows.
+    """
+    array = F.concat(F.lit("["), F.col("body"), F.lit(',"end"]'))
+    parts = _with_parsed(payloads, "_parts", F.from_json(array, "array<string>", _STRICT))
+    valid = F.coalesce((F.size("_parts") == 2) & (F.get("_parts", F.lit(1)) == "end"), F.lit(False))
+    fields = F.when(valid, F.from_json(F.get("_parts", F.lit(0)), schema, _STRICT))
+    return _with_parsed(parts.withColumn("_valid", valid), "_j", fields).drop("_parts")
 
 
 def _day_text(col: str = "run_date") -> Column:
@@ -53,35 +43,29 @@ def _day_text(col: str = "run_date") -> Column:
 
 
 def _air_stage(payloads: DataFrame) -> DataFrame:
-    """Payload columns plus the parsed body and the reject reason (NULL when usable).
-
-    The body is parsed once with the full typed schema.  Only bodies that do
-    not fit it (rare) are parsed again loosely, to tell broken JSON from valid
-    JSON whose ``results`` is missing, not an array or empty.
-    """
-    staged = payloads.withColumn("_j", F.from_json(F.col("body"), _AIR_TYPED, _JSON_OPTIONS))
-    loose = F.from_json(F.col("body"), _AIR_TOP, _JSON_OPTIONS)
-    loose_has_results = F.coalesce(F.json_array_length(loose["results"]) > 0, F.lit(False))
-    typed_has_results = F.coalesce(F.size(F.col("_j.results")) > 0, F.lit(False))
+    """Payload columns plus the opened body and the reject reason (NULL when usable)."""
     reason = (
         F.when(F.col("status_code") != 200, F.lit("http_status"))
-        .when(F.col("body").isNull(), F.lit("bad_json"))
-        .when(
-            F.col(f"_j.{_CORRUPT}").isNotNull(),
-            F.when(loose[_CORRUPT].isNotNull(), F.lit("bad_json")).when(~loose_has_results, F.lit("no_results")),
-        )
-        .when(~typed_has_results, F.lit("no_results"))
+        .when(~F.col("_valid"), F.lit("bad_json"))
+        .when(~F.coalesce(F.size("_j.results") > 0, F.lit(False)), F.lit("no_results"))
     )
-    return staged.withColumn("_reason", reason)
+    return _opened(payloads, "results array<string>").withColumn("_reason", reason)
 
 
-def _last_value(sensors: Column, parameter: str) -> Column:
-    """Value of the last sensor in array order naming ``parameter`` with a non-NULL value."""
-    matching = F.filter(
-        sensors,
-        lambda s: (s["parameter"]["name"] == F.lit(parameter)) & s["latest"]["value"].isNotNull(),
+def _sensors(result: Column) -> Column:
+    """The sensors of one result as parameter ``name`` and latest ``value``, both text."""
+    return F.transform(
+        F.from_json(result, "sensors array<string>", _STRICT)["sensors"],
+        lambda s: F.struct(
+            F.get_json_object(s, "$.parameter.name").alias("name"), F.get_json_object(s, "$.latest.value").alias("value")
+        ),
     )
-    return parse_measure(F.try_element_at(matching, F.lit(-1))["latest"]["value"])
+
+
+def _last_value(parameter: str) -> Column:
+    """Value of the last sensor in array order naming ``parameter`` with a non-NULL value."""
+    matching = F.filter("_sensors", lambda s: (s["name"] == F.lit(parameter)) & s["value"].isNotNull())
+    return parse_measure(F.try_element_at(matching, F.lit(-1))["value"])
 
 
 def parse_air_payloads(payloads: DataFrame) -> DataFrame:
@@ -91,38 +75,27 @@ def parse_air_payloads(payloads: DataFrame) -> DataFrame:
     A first result without sensors gives a row of NULL measures.
     """
     usable = _air_stage(payloads).where(F.col("_reason").isNull())
-    sensors = F.get(F.col("_j.results"), 0)["sensors"]
+    usable = _with_parsed(usable, "_sensors", _sensors(F.get("_j.results", F.lit(0))))
     return usable.select(
         "payload_id",
         "city",
         _day_text().alias("date"),
-        *[_last_value(sensors, p).alias(p) for p in AIR_PARAMETERS],
+        *[_last_value(p).alias(p) for p in AIR_PARAMETERS],
         F.lit("openaq").alias("source"),
         "run_date",
     )
 
 
 def _weather_stage(payloads: DataFrame) -> DataFrame:
-    """Payload columns plus the parsed body and the reject reason (NULL when usable).
-
-    One typed parse; bodies that do not fit the schema are parsed again
-    loosely to tell broken JSON from a ``current`` that is not an object.
-    """
-    staged = payloads.withColumn("_j", F.from_json(F.col("body"), _WEATHER_TYPED, _JSON_OPTIONS))
-    loose = F.from_json(F.col("body"), _WEATHER_TOP, _JSON_OPTIONS)
-    cur = F.col("_j.current")
-    has_value = cur["temperature_2m"].isNotNull() | cur["relative_humidity_2m"].isNotNull()
+    """Payload columns plus the opened body and the reject reason (NULL when usable)."""
+    current = F.col("_j.current")
     reason = (
         F.when(F.col("status_code") != 200, F.lit("http_status"))
-        .when(F.col("body").isNull(), F.lit("bad_json"))
-        .when(
-            F.col(f"_j.{_CORRUPT}").isNotNull(),
-            F.when(loose[_CORRUPT].isNotNull(), F.lit("bad_json")).otherwise(F.lit("no_current")),
-        )
-        .when(cur.isNull(), F.lit("no_current"))
-        .when(~has_value, F.lit("no_values"))
+        .when(~F.col("_valid"), F.lit("bad_json"))
+        .when(current.isNull(), F.lit("no_current"))
+        .when(current["temperature_2m"].isNull() & current["relative_humidity_2m"].isNull(), F.lit("no_values"))
     )
-    return staged.withColumn("_reason", reason).withColumn("_cur", cur)
+    return _opened(payloads, _CURRENT).withColumn("_reason", reason)
 
 
 def parse_weather_payloads(payloads: DataFrame) -> DataFrame:
@@ -135,8 +108,8 @@ def parse_weather_payloads(payloads: DataFrame) -> DataFrame:
         "payload_id",
         "city",
         _day_text().alias("date"),
-        parse_measure(F.col("_cur.temperature_2m")).alias("temperature"),
-        parse_measure(F.col("_cur.relative_humidity_2m")).alias("humidity"),
+        parse_measure(F.col("_j.current.temperature_2m")).alias("temperature"),
+        parse_measure(F.col("_j.current.relative_humidity_2m")).alias("humidity"),
         F.lit("open-meteo").alias("source"),
         "run_date",
     )
@@ -163,18 +136,26 @@ def payload_rejects(air_payloads: DataFrame, weather_payloads: DataFrame) -> Dat
     return air_payload_rejects(air_payloads).unionByName(weather_payload_rejects(weather_payloads))
 
 
+def payload_status_per_run_date(air_payloads: DataFrame, weather_payloads: DataFrame) -> DataFrame:
+    """Per feed, run date, HTTP status and outcome ('ok' or the reject reason): payloads and their share of the day."""
+
+    def one(staged: DataFrame, feed: str) -> DataFrame:
+        return staged.groupBy(
+            F.lit(feed).alias("feed"), "run_date", "status_code", F.coalesce("_reason", F.lit("ok")).alias("outcome")
+        ).agg(F.count(F.lit(1)).alias("payloads"))
+
+    counts = one(_air_stage(air_payloads), "air").unionByName(one(_weather_stage(weather_payloads), "weather"))
+    landed = F.sum("payloads").over(Window.partitionBy("feed", "run_date"))
+    return counts.withColumn("share", F.col("payloads") / landed)
+
+
 def sensor_parameter_inventory(payloads: DataFrame) -> DataFrame:
     """Every sensor of every result of valid 200 payloads, counted per parameter name."""
-    staged = payloads.where(F.col("status_code") == 200).withColumn(
-        "_j", F.from_json(F.col("body"), _AIR_TYPED, _JSON_OPTIONS)
-    )
-    valid = staged.where(F.col("body").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull())
-    results = F.col("_j.results")
-    no_sensors = F.array().cast(T.ArrayType(_SENSOR))
-    all_sensors = F.flatten(F.transform(results, lambda r: F.coalesce(r["sensors"], no_sensors)))
-    sensors = valid.select("payload_id", F.explode(all_sensors).alias("s"))
-    per_payload = sensors.groupBy(F.col("s.parameter.name").alias("parameter_name"), "payload_id").agg(
-        F.count(F.lit(1)).alias("sensors"), F.count(F.col("s.latest.value")).alias("with_value")
+    opened = _opened(payloads.where(F.col("status_code") == 200), "results array<string>")
+    results = opened.select("payload_id", F.explode("_j.results").alias("result"))
+    sensors = results.select("payload_id", F.explode(_sensors(F.col("result"))).alias("s"))
+    per_payload = sensors.groupBy(F.col("s.name").alias("parameter_name"), "payload_id").agg(
+        F.count(F.lit(1)).alias("sensors"), F.count(F.col("s.value")).alias("with_value")
     )
     return per_payload.groupBy("parameter_name").agg(
         F.sum("sensors").alias("sensors"),

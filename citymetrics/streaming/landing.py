@@ -1,4 +1,4 @@
-"""Streaming jobs over the landing feeds: payload parsing, landing counts, range alerts."""
+"""Streaming jobs over the landing feeds: payload parsing, reading quarantine, landing counts, range alerts."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ from pyspark.sql import types as T
 
 from citymetrics.functions import utc_date
 from citymetrics.operators import merge
-from citymetrics.operators.cleaning import clean_air
+from citymetrics.operators.cleaning import clean_air, reading_rejects
 from citymetrics.plans.sql_parts import clean_air_sql
 from citymetrics.sources import files, payloads
 from citymetrics.streaming.sources import table_stream
-from citymetrics.tables import AIR_READINGS_SCHEMA, PAYLOADS_SCHEMA
+from citymetrics.tables import AIR_READINGS_SCHEMA, PAYLOADS_SCHEMA, WEATHER_READINGS_SCHEMA
 from citymetrics.workspace import new_location
 
 PARSED_AIR_SCHEMA = T.StructType(
@@ -37,6 +37,16 @@ PAYLOAD_REJECTS_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
+READING_REJECTS_SCHEMA = T.StructType(
+    [
+        T.StructField("feed", T.StringType()),
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
 LANDING_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType()),
@@ -112,6 +122,29 @@ def read_payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PAYLOAD_REJECTS_SCHEMA).parquet(f"{root}/quarantine")
 
 
+# --------------------------------------------------------------------------- reading quarantine
+
+
+def start_reading_rejects(
+    spark: SparkSession, landing_dir: str, quarantine_path: str, checkpoint_path: str, available_now: bool = True
+):
+    """Start appending raw readings of both feeds that cleaning leaves out, each landed copy once.
+
+    The file sink's own log makes every micro-batch count once across restarts.
+    """
+    air = table_stream(spark, landing_dir, "air_readings", AIR_READINGS_SCHEMA)
+    weather = table_stream(spark, landing_dir, "weather_readings", WEATHER_READINGS_SCHEMA)
+    rejects = reading_rejects(air, weather).writeStream.format("parquet").option("checkpointLocation", checkpoint_path)
+    return _trigger(rejects, available_now).start(quarantine_path)
+
+
+def stream_reading_rejects(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The reading quarantine over everything landed in ``tables_dir``."""
+    root = root or new_location(spark, "stream-rejects")
+    start_reading_rejects(spark, tables_dir, f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(READING_REJECTS_SCHEMA).parquet(f"{root}/quarantine")
+
+
 # --------------------------------------------------------------------------- landing counts
 
 

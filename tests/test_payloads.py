@@ -87,3 +87,27 @@ def test_sensor_inventory_counts_every_result(spark):
     got = {r["parameter_name"]: r.asDict() for r in P.sensor_parameter_inventory(payloads(spark, rows)).collect()}
     assert (got["pm25"]["sensors"], got["pm25"]["payloads"], got["pm25"]["with_value"]) == (2, 1, 1)
     assert got["o3"]["sensors"] == 1 and got[None]["sensors"] == 1
+
+
+def test_a_body_is_one_whole_json_value(spark):
+    good = body(sensor("pm25", 1))
+    bodies = {
+        1: good + " trailing", 2: good.replace('"', "'"), 3: "", 4: "null", 5: "123", 6: "[1, 2]", 7: None,
+        8: good + "," + good, 9: good + "] x", 10: ' {"results": [7]} ', 11: '{"results": {"a": 1}}',
+    }
+    df = payloads(spark, [(i, "A", 200, b) for i, b in bodies.items()])
+    air = {r["payload_id"]: r["reason"] for r in P.air_payload_rejects(df).collect()}
+    broken = dict.fromkeys([1, 2, 3, 7, 8, 9], "bad_json")
+    assert air == broken | dict.fromkeys([4, 5, 6, 11], "no_results")
+    weather = {r["payload_id"]: r["reason"] for r in P.weather_payload_rejects(df).collect()}
+    assert weather == broken | dict.fromkeys([4, 5, 6, 10, 11], "no_current")
+    status = {r["outcome"]: (r["payloads"], r["share"]) for r in P.payload_status_per_run_date(df, df.limit(0)).collect()}
+    assert status == {"bad_json": (6, 6 / 11), "no_results": (4, 4 / 11), "ok": (1, 1 / 11)}
+
+
+def test_an_odd_sensor_leaves_the_others_alone(spark):
+    odd = json.dumps({"results": [{"sensors": [5, "x", {"parameter": 3, "latest": []}, sensor("pm25", 8)]}, 4]})
+    df = payloads(spark, [(1, "A", 200, odd)])
+    assert P.parse_air_payloads(df).first()["pm25"] == 8.0
+    got = {r["parameter_name"]: r["sensors"] for r in P.sensor_parameter_inventory(df).collect()}
+    assert got == {"pm25": 1, None: 3}

@@ -3,6 +3,7 @@ import os
 import pyarrow.parquet as pq
 
 from citymetrics.operators import curate
+from citymetrics.operators.cleaning import reading_rejects
 from citymetrics.streaming import landing, metrics
 from citymetrics.tables import CURATED_SCHEMA, read_table
 from citymetrics.sources.files import read_partitioned
@@ -145,3 +146,17 @@ def test_stream_upsert_survives_restart(spark, tiny_dir, tmp_path):
     assert got.select(*cols).exceptAll(want).count() == 0 and want.exceptAll(got.select(*cols)).count() == 0
     untouched = got.join(curated.select("city", "date"), ["city", "date"], "left_anti")
     assert untouched.where(F.col("run_id").startswith("stream-batch-")).count() == 0
+
+
+def test_reading_rejects_survive_restart(spark, odd_dir, tmp_path):
+    landing_dir, root = tmp_path / "landing", str(tmp_path / "rejects")
+    for feed in ("air_readings", "weather_readings"):
+        split_table(odd_dir, feed, str(landing_dir / f"{feed}.parquet"), 2)
+    late = landing_dir / "air_readings.parquet" / "part-001.parquet"
+    os.rename(late, tmp_path / "late.parquet")
+    landing.stream_reading_rejects(spark, str(landing_dir), root)
+    os.rename(tmp_path / "late.parquet", late)
+    got = landing.stream_reading_rejects(spark, str(landing_dir), root)
+    want = reading_rejects(read_table(spark, odd_dir, "air_readings"), read_table(spark, odd_dir, "weather_readings"))
+    assert got.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
