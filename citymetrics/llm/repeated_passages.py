@@ -28,7 +28,7 @@ from citymetrics.llm.rows import bounded_parts, stored
 from citymetrics.llm.run_index import LONG, RunIndex
 
 #: Bytes of the strings whose hashes file a stretch, and how many start in it.
-SHORT = 16
+SHORT = 28
 PLACES = LONG - SHORT + 1
 #: Bytes of text in a block, and about how many text bytes share a part of the keys, then of the strings.
 BLOCK_BYTES, KEY_PART_BYTES, STRING_PART_BYTES = 3_000_000, 6_000_000, 2_000_000
@@ -53,17 +53,28 @@ def _unpack(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
+class _Hashes:
+    """Hashes of any parts of a text, equal for equal bytes wherever they stand."""
+
+    def __init__(self, data: np.ndarray):
+        # At least a block's powers, so that texts of all usual sizes share them.
+        up, self.down = _powers(max(BLOCK_BYTES, len(data)).bit_length())
+        self.sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE[data] * up[: len(data)])))
+
+    def of(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        return (self.sums[start + size] - self.sums[start]) * self.down[start]
+
+
 class _Runs:
     """Runs of neighbouring stretches with one key: ``key``, ``start`` and ``size`` (stretches, at most PLACES)."""
 
     def __init__(self, data: np.ndarray, sizes: np.ndarray):
         n = len(data)
-        up, self.down = _powers(n.bit_length())
-        self.sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE[data] * up[:n])))
+        self.hashes = _Hashes(data)
         self.key = self.start = self.size = np.empty(0, np.int64)
         if n < LONG:
             return
-        least = self.hashes(np.arange(n - SHORT + 1), SHORT)
+        least = self.hashes.of(np.arange(n - SHORT + 1), SHORT)
         least = (least ^ (least >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         reach = 1
         while reach * 2 <= PLACES:
@@ -84,9 +95,6 @@ class _Runs:
         self.size = np.minimum(size[which] - part * PLACES, PLACES)
         self.key = least[self.start]
 
-    def hashes(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
-        return (self.sums[start + size] - self.sums[start]) * self.down[start]
-
 
 def _groups(values: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each distinct value of a sorted array with its range."""
@@ -178,28 +186,31 @@ def _strings(blocks: DataFrame, shared: DataFrame, parts: int, string_parts: int
             chosen = chosen[np.argsort(part, kind="stable")]
             part = np.sort(part)
             start, length, owner = runs.start[chosen], runs.size[chosen] + LONG - 1, np.repeat(owners, sizes)[runs.start[chosen]]
-            digest = runs.hashes(start, length)
+            digest = runs.hashes.of(start, length)
             for p, s in _groups(part):
                 _, first, which = np.unique(digest[s], return_index=True, return_inverse=True)
                 a, size = start[s][first], length[s][first]
                 at = np.repeat(a - np.cumsum(size) + size, size) + np.arange(size.sum())
+                # Hashes do not compress: keys are cut to half, which only joins a few, and digests are taken again later.
                 columns = {
-                    "keys": runs.key[chosen[s]][first], "digests": digest[s][first], "lengths": size, "text": data[at],
-                    "which": which.astype(np.int32), "places": start[s].astype(np.int32), "owners": owner[s],
+                    "keys": runs.key[chosen[s]][first].astype(np.uint32), "lengths": size.astype(np.int32), "text": data[at],
+                    "which": which.astype(np.int32), "places": np.diff(start[s], prepend=0).astype(np.int32), "owners": np.diff(owner[s], prepend=0),
                 }
                 packed = {n: pa.array([_pack(v)], pa.binary()) for n, v in columns.items()}
                 yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int64()), "block": pa.array([row["block"].as_py()], pa.int64())} | packed)
 
     found = shared.groupBy("block").agg(F.collect_list("codes").alias("codes"))
-    schema = "part long, block long, keys binary, digests binary, lengths binary, text binary, which binary, places binary, owners binary"
+    schema = "part long, block long, keys binary, lengths binary, text binary, which binary, places binary, owners binary"
     return blocks.join(found, "block").mapInArrow(cut, schema)
 
 
 def _judge(table: pa.Table) -> pa.Table:
     """Per block, the places of strings and a bit for each stretch in them that an earlier document has."""
     read = lambda name, kind: [_unpack(b, kind) for b in table[name].to_pylist()]
-    digests, which, owners = read("digests", np.uint64), read("which", np.int32), read("owners", np.int64)
-    lengths, texts = np.concatenate(read("lengths", np.int64)), np.concatenate(read("text", np.uint8))
+    which, owners = read("which", np.int32), [np.cumsum(steps) for steps in read("owners", np.int64)]
+    sizes, parts = read("lengths", np.int32), read("text", np.uint8)
+    digests = [_Hashes(t).of(np.cumsum(n) - n, n) for t, n in zip(parts, sizes)]
+    lengths, texts = np.concatenate(sizes).astype(np.int64), np.concatenate(parts)
     distinct, first, number = np.unique(np.concatenate(digests), return_index=True, return_inverse=True)
     numbers = [number[b:][w] for b, w in zip(np.cumsum([0, *map(len, digests)]), which)]
     least = np.full(len(distinct), np.iinfo(np.int64).max)
@@ -209,7 +220,7 @@ def _judge(table: pa.Table) -> pa.Table:
     found = np.where(np.arange(PLACES) < stretches[:, None], least[:, None], np.iinfo(np.int64).max)
 
     # A key with one string only needs no index: all its stretches have the string's first owner.
-    _, key, strings = np.unique(np.concatenate(read("keys", np.uint64))[first], return_inverse=True, return_counts=True)
+    _, key, strings = np.unique(np.concatenate(read("keys", np.uint32))[first], return_inverse=True, return_counts=True)
     varied = np.flatnonzero(strings[key] > 1)
     if len(varied):
         size = lengths[first[varied]]
@@ -244,7 +255,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for row, data, sizes, _ in _opened(batches):
             repeated = np.zeros(len(data) + LONG, np.int64)
             for v in row["verdicts"].as_py() or ():
-                places, masks = _unpack(v["places"], np.int32), _unpack(v["masks"], np.int64)
+                places, masks = np.cumsum(_unpack(v["places"], np.int32)), _unpack(v["masks"], np.int64)
                 for i in range(PLACES):
                     repeated[places[masks >> i & 1 == 1] + i] = 1
             passed = np.cumsum(repeated)
