@@ -57,16 +57,22 @@ def _run_id(prefix: str) -> str:
 # --------------------------------------------------------------------------- curation
 
 
-def curate_layer(spark: SparkSession, air_raw: DataFrame, weather_raw: DataFrame, out_dir: str) -> int:
+def curate_layer(
+    spark: SparkSession, air_raw: DataFrame, weather_raw: DataFrame, out_dir: str, broken_lines: DataFrame | None = None
+) -> int:
     """Curate a raw layer and write its outputs under ``out_dir``.
 
-    Writes ``rejects`` (rows whose date cannot be read, or without a city),
+    Writes ``rejects`` (rows whose date cannot be read, or without a city, and
+    the ``broken_lines`` of the files they came from, if given),
     ``curated_parquet`` (partitioned by date, replacing the old output) and
     ``curated_csv`` (headed), the CSV derived from the written Parquet so the
     curation runs once.  Returns the curated row count; zero is logged as a
     warning and still writes both outputs.
     """
-    cleaning.reading_rejects(air_raw, weather_raw).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    rejects = cleaning.reading_rejects(air_raw, weather_raw)
+    if broken_lines is not None:
+        rejects = rejects.unionByName(broken_lines.withColumn("reason", F.lit("broken_line")), allowMissingColumns=True)
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
     curated = curate.curate_daily_metrics(air_raw, weather_raw)
     files.replace_partitioned(curated, f"{out_dir}/curated_parquet", "date")
     stored = read_curated(spark, out_dir)
@@ -94,6 +100,23 @@ def curate_landed_readings(spark: SparkSession, tables_dir: str, out_dir: str |
     return read_curated(spark, out_dir)
 
 
+def curate_json_folders(
+    spark: SparkSession, air_dir: str, weather_dir: str, out_dir: str, run_date: dt.date | None = None
+) -> DataFrame:
+    """Curate two folders of raw JSON files; returns the written Parquet output read back.
+
+    ``run_date`` fills readings that name no run date.  Lines that are not valid
+    JSON go, with their whole text, to the rejects and spoil no other line.
+    """
+    feeds = {"air": (air_dir, cleaning.AIR_MEASURES), "weather": (weather_dir, cleaning.WEATHER_MEASURES)}
+    air, weather = (files.read_raw_json(spark, path, measures, run_date) for path, measures in feeds.values())
+    air_broken, weather_broken = (
+        files.broken_json_lines(spark, path, measures).withColumn("feed", F.lit(feed)) for feed, (path, measures) in feeds.items()
+    )
+    curate_layer(spark, air, weather, out_dir, air_broken.unionByName(weather_broken))
+    return read_curated(spark, out_dir)
+
+
 def curated_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the metrics table as headed CSV and read it back with the declared schema."""
     path = f"{out_dir or new_location(spark, 'metrics-csv')}/daily_metrics_csv"
@@ -130,22 +153,24 @@ def _read_layer(spark: SparkSession, layer_path: str, columns: list[str], fmt: s
     return spark.read.parquet(layer_path).select(*columns)
 
 
-def air_landing_rows(air_payloads: DataFrame, cities: DataFrame) -> DataFrame:
+def air_landing_rows(air_payloads: DataFrame, cities: DataFrame, fill: bool = True) -> DataFrame:
     """Parsed air payloads plus one placeholder per tracked city without a parsed row, per run date.
 
     Run dates are those of the payloads; a city with a parsed row (even with
-    all measures NULL) gets no placeholder.
+    all measures NULL) gets no placeholder.  Without ``fill`` there are none.
     """
     fetched = payloads.parse_air_payloads(air_payloads).select(*AIR_LAYER_COLUMNS)
+    if not fill:
+        return fetched
     missing = gaps.missing_city_days(cities, fetched, run_dates=air_payloads)
     return fetched.unionByName(gaps.impute_air(missing, cities).select(*AIR_LAYER_COLUMNS))
 
 
-def weather_landing_rows(weather_payloads: DataFrame, cities: DataFrame) -> DataFrame:
+def weather_landing_rows(weather_payloads: DataFrame, cities: DataFrame, fill: bool = True) -> DataFrame:
     """Parsed weather payloads of located cities plus placeholders for tracked cities without one.
 
     Payloads for cities without coordinates cannot have been fetched live and
-    count as missing.
+    count as missing.  Without ``fill`` there are no placeholders.
     """
     located = cities.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("city")
     fetched = (
@@ -153,6 +178,8 @@ def weather_landing_rows(weather_payloads: DataFrame, cities: DataFrame) -> Data
         .join(located, "city", "left_semi")
         .select(*WEATHER_LAYER_COLUMNS)
     )
+    if not fill:
+        return fetched
     missing = gaps.missing_city_days(cities, fetched, run_dates=weather_payloads)
     return fetched.unionByName(gaps.impute_weather(missing).select(*WEATHER_LAYER_COLUMNS))
 
@@ -235,7 +262,7 @@ def _replace_run_date(layer_path: str, rows: DataFrame, run_date: dt.date) -> No
 
 
 def reland_air_run_date(
-    spark: SparkSession, layer_path: str, air_payloads: DataFrame, cities: DataFrame, run_date: dt.date
+    spark: SparkSession, layer_path: str, air_payloads: DataFrame, cities: DataFrame, run_date: dt.date, fill: bool = True
 ) -> DataFrame:
     """Land one run date again into a raw air layer of landed-reading rows.
 
@@ -244,16 +271,16 @@ def reland_air_run_date(
     Returns the whole layer after the rerun.
     """
     day = air_payloads.where(F.col("run_date") == F.lit(run_date))
-    _replace_run_date(layer_path, _as_landed_rows(air_landing_rows(day, cities), ["pm25", "pm10", "no2"]), run_date)
+    _replace_run_date(layer_path, _as_landed_rows(air_landing_rows(day, cities, fill), ["pm25", "pm10", "no2"]), run_date)
     return files.read_partitioned(spark, layer_path, AIR_READINGS_SCHEMA)
 
 
 def reland_weather_run_date(
-    spark: SparkSession, layer_path: str, weather_payloads: DataFrame, cities: DataFrame, run_date: dt.date
+    spark: SparkSession, layer_path: str, weather_payloads: DataFrame, cities: DataFrame, run_date: dt.date, fill: bool = True
 ) -> DataFrame:
     """Land one run date of weather payloads again into a raw weather layer."""
     day = weather_payloads.where(F.col("run_date") == F.lit(run_date))
-    _replace_run_date(layer_path, _as_landed_rows(weather_landing_rows(day, cities), ["temperature", "humidity"]), run_date)
+    _replace_run_date(layer_path, _as_landed_rows(weather_landing_rows(day, cities, fill), ["temperature", "humidity"]), run_date)
     return files.read_partitioned(spark, layer_path, WEATHER_READINGS_SCHEMA)
 
 
@@ -509,6 +536,7 @@ def run_daily_job(
     work_dir: str | None = None,
     fail_on_quality: bool = False,
     publish_target: str | None = None,
+    fill: bool = True,
 ) -> DataFrame:
     """One daily run as one Spark application.
 
@@ -520,7 +548,7 @@ def run_daily_job(
 
     ``work_dir`` holds the lasting raw layers, metrics table and logs.  Runs that
     name the same folder build on each other; layers it lacks are first created from
-    the stored tables.
+    the stored tables.  ``fill`` adds placeholders for tracked cities that were not fetched.
     """
     run_id = run_id or _run_id("daily")
     work_dir = work_dir or new_location(spark, "daily-run")
@@ -537,8 +565,8 @@ def run_daily_job(
         for layer, name in ((air_layer, "air_readings"), (weather_layer, "weather_readings")):
             if not files.exists(spark, layer):
                 files.write_partitioned(read_table(spark, tables_dir, name), layer, "run_date", keyed=False)
-        reland_air_run_date(spark, air_layer, air_payloads, cities, run_date)
-        reland_weather_run_date(spark, weather_layer, weather_payloads, cities, run_date)
+        reland_air_run_date(spark, air_layer, air_payloads, cities, run_date, fill)
+        reland_weather_run_date(spark, weather_layer, weather_payloads, cities, run_date, fill)
 
         curated_dir = f"{work_dir}/processed"
         curate_layer(

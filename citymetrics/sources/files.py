@@ -110,6 +110,19 @@ def publish(df: DataFrame, target: str | None, partition_col: str) -> bool:
     return True
 
 
+def _read_json_lines(spark: SparkSession, path: str, measures: list[str]) -> DataFrame:
+    """JSON lines with all values as text; ``broken_line`` holds the text of a line that is not valid JSON."""
+    fields = [T.StructField(c, T.StringType()) for c in ["city", "date", *measures, "source"]]
+    fields += [T.StructField("run_date", T.DateType()), T.StructField("broken_line", T.StringType())]
+    options = {"multiLine": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken_line"}
+    return spark.read.schema(T.StructType(fields)).options(**options).json(path)
+
+
+def broken_json_lines(spark: SparkSession, path: str, measures: list[str]) -> DataFrame:
+    """Lines of raw JSON files that can not be read, whole, with the fields found before the break."""
+    return _read_json_lines(spark, path, measures).where("broken_line IS NOT NULL").select("run_date", "city", "date", "broken_line")
+
+
 def read_raw_json(
     spark: SparkSession, path: str, measures: list[str], run_date=None
 ) -> DataFrame:
@@ -120,12 +133,12 @@ def read_raw_json(
     line by line, which keeps them splittable; a top-level array on a line gives
     one row per element.  A ``run_date`` column found in the files or in
     ``run_date=...`` folders is kept; otherwise ``run_date`` (the run the files
-    belong to) fills it.  Returns the landed-reading layout, with ``reading_id``
-    and ``landed_at`` NULL.
+    belong to) fills it.  A broken line gives no reading, even if some of its
+    fields can be read (see :func:`broken_json_lines`).  Returns the landed-reading
+    layout, with ``reading_id`` and ``landed_at`` NULL.
     """
-    fields = [T.StructField(c, T.StringType()) for c in ["city", "date", *measures, "source"]]
-    fields.append(T.StructField("run_date", T.DateType()))
-    df = spark.read.schema(T.StructType(fields)).option("multiLine", "false").json(path)
+    # Spark refuses to read the text of broken lines alone, as a mere count would; naming a second column prevents that.
+    df = _read_json_lines(spark, path, measures).where("broken_line IS NULL AND coalesce(length(city), 0) >= 0")
     if run_date is not None:
         df = df.withColumn("run_date", F.coalesce(F.col("run_date"), F.lit(run_date).cast("date")))
     return df.select(

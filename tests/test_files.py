@@ -78,3 +78,33 @@ def test_raw_json_arrays_feed_curation(spark, tmp_path):
     got = {r["city"]: r for r in curate.curate_daily_metrics(a, w).collect()}
     assert got["Oulu"]["pm25_avg"] == 7.0 and got["Oulu"]["temperature_avg"] == -4.5
     assert got["Quito"]["pollution_category"] == "Unhealthy" and got["Quito"]["humidity_avg"] is None
+
+
+def test_broken_json_lines_are_set_aside_whole(spark, tmp_path):
+    from citymetrics.__main__ import main
+    from citymetrics.plans import jobs
+
+    # Made-up readings; the second line of each file is cut short on purpose.
+    cut = '{"city": "Turku", "date": "2026-06-11", "pm25": 99'
+    lines = {
+        "air": f'{{"pm25": 8, "city": "Turku", "date": "2026-06-11", "extra": [1]}}\n{cut}\n[]\n{{"city": "Turku", "pm25": "10", "date": null}}\n',
+        "weather": '{"city": "Turku", "date": "2026-06-11", "humidity": 50}\n{"city"\n{"city": "Turku", "date": "soon"}\n',
+    }
+    for feed, text in lines.items():
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "day.json").write_text(text)
+    out = str(tmp_path / "out")
+    assert main(["curate", "--air-json", str(tmp_path / "air"), "--weather-json", str(tmp_path / "weather"), "--run-date", "2026-06-11", "--out", out]) == 0
+    assert [(r["city"], r["pm25_avg"], r["humidity_avg"]) for r in jobs.read_curated(spark, out).collect()] == [("Turku", 9.0, 50.0)]
+    rejects = {(r["feed"], r["reason"], r["broken_line"]) for r in spark.read.parquet(f"{out}/rejects").collect()}
+    assert rejects == {("air", "broken_line", cut), ("weather", "broken_line", '{"city"'), ("weather", "bad_date", None)}
+
+
+def test_landing_without_placeholders(spark, tiny_dir):
+    from citymetrics.plans import jobs
+    from citymetrics.tables import read_table
+
+    cities = read_table(spark, tiny_dir, "cities")
+    for rows, table in ((jobs.air_landing_rows, "air_payloads"), (jobs.weather_landing_rows, "weather_payloads")):
+        landed = rows(read_table(spark, tiny_dir, table), cities, fill=False)
+        assert landed.count() > 0 and landed.where("source = 'fallback'").count() == 0
