@@ -8,6 +8,8 @@ within which their corpus counts decide.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 HIDDEN = 32
@@ -17,8 +19,10 @@ FREQUENT = CLASSES * CLASS_WORDS
 #: Classes of the other words, by their endings.
 ENDINGS = 32
 
-#: Documents read side by side in training, tokens per window of truncated backpropagation, passes, step size.
-STREAMS, WINDOW, EPOCHS, LEARNING_RATE = 64, 16, 1, 0.01
+#: Fewest and most streams read side by side in training, and the length from which a run of text is cut into more.
+STREAMS, STREAM_TOKENS = (16, 256), 1024
+#: Tokens per window of truncated backpropagation, step size.
+WINDOW, LEARNING_RATE = 16, 0.01
 #: Tokens of one document between which the state is carried when scoring.
 SCORE_WINDOW = 16
 
@@ -27,9 +31,9 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=-1, keepdims=True))
+    return x / x.sum(axis=-1, keepdims=True)
 
 
 class RecurrentModel:
@@ -56,27 +60,40 @@ class RecurrentModel:
         new = np.tanh(seen[:, 2 * HIDDEN :] + reset * kept[:, 2 * HIDDEN :])
         return new + hold * (h - new), hold, reset, new, kept[:, 2 * HIDDEN :]
 
-    def train(self, stream: np.ndarray) -> None:
-        """Truncated backpropagation over one long run of symbols, cut into parallel streams."""
-        length = len(stream) // STREAMS
-        if length < 2:
-            return
-        streams = stream[: length * STREAMS].reshape(STREAMS, length).T
+    def parts(self) -> list[np.ndarray]:
+        """All weights as views: one for each symbol that is read, the shared ones, two for each class of words."""
+        return [*self.read, self.carry, self.to_class, self.class_bias, *self.to_word, *self.word_bias]
+
+    @staticmethod
+    def uses(symbols: np.ndarray) -> np.ndarray:
+        """How many of the symbols teach each of the ``parts``."""
+        seen = np.bincount(symbols, minlength=FREQUENT + ENDINGS)
+        by_class = seen[:FREQUENT].reshape(CLASSES, CLASS_WORDS).sum(axis=1)
+        return np.concatenate((seen, [len(symbols)] * 3, by_class, by_class))
+
+    def train(self, runs: Iterable[np.ndarray]) -> None:
+        """Truncated backpropagation over long runs of symbols, each cut into parallel streams and read once."""
         names = ["read", "carry", "to_class", "class_bias", "to_word", "word_bias"]
         first, second = ({n: np.zeros_like(getattr(self, n)) for n in names} for _ in range(2))
         step = 0
-        for _ in range(EPOCHS):
-            h = np.zeros((STREAMS, HIDDEN), np.float32)
+        for run in runs:
+            if len(run) < 2:
+                continue
+            count = int(np.clip(len(run) // STREAM_TOKENS, *STREAMS))
+            length = max(2, -(-len(run) // count))
+            # The last stream is filled up from the start of the run, so that no token is left out.
+            streams = np.resize(run, (count, length)).T
+            h = np.zeros((count, HIDDEN), np.float32)
             for at in range(0, length - 1, WINDOW):
                 symbols, targets = streams[at : at + WINDOW], streams[at + 1 : at + 1 + WINDOW]
                 slopes, h = self._slopes(h, symbols[: len(targets)], targets)
                 step += 1
                 for n in names:
-                    g = np.clip(slopes[n] / targets.size, -1, 1)
+                    g = np.clip(slopes[n] / np.float32(targets.size), -1, 1)
                     first[n] += 0.1 * (g - first[n])
                     second[n] += 0.005 * (g * g - second[n])
-                    scale = LEARNING_RATE * np.sqrt(1 - 0.995**step) / (1 - 0.9**step)
-                    getattr(self, n)[...] -= scale * first[n] / (np.sqrt(second[n]) + 1e-7)
+                    scale = np.float32(LEARNING_RATE * np.sqrt(1 - 0.995**step) / (1 - 0.9**step))
+                    getattr(self, n)[...] -= scale * first[n] / (np.sqrt(second[n]) + np.float32(1e-7))
 
     def _slopes(self, h: np.ndarray, symbols: np.ndarray, targets: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Slopes of the summed loss over one window, and the state after it."""
@@ -86,31 +103,34 @@ class RecurrentModel:
             states.append(steps[-1][0])
         out, goal = np.concatenate(states[1:]), targets.ravel()
         kind = np.where(goal < FREQUENT, goal // CLASS_WORDS, goal - FREQUENT + CLASSES)
-        wrong = np.exp(_log_softmax(out @ self.to_class + self.class_bias))
+        wrong = _softmax(out @ self.to_class + self.class_bias)
         wrong[np.arange(len(goal)), kind] -= 1
         slopes = {"to_class": out.T @ wrong, "class_bias": wrong.sum(axis=0)}
         back = wrong @ self.to_class.T
         slopes |= {"to_word": np.zeros_like(self.to_word), "word_bias": np.zeros_like(self.word_bias)}
         for c in np.unique(kind[kind < CLASSES]):
             rows = np.flatnonzero(kind == c)
-            wrong = np.exp(_log_softmax(out[rows] @ self.to_word[c] + self.word_bias[c]))
+            wrong = _softmax(out[rows] @ self.to_word[c] + self.word_bias[c])
             wrong[np.arange(len(rows)), goal[rows] % CLASS_WORDS] -= 1
             slopes["to_word"][c], slopes["word_bias"][c] = out[rows].T @ wrong, wrong.sum(axis=0)
             back[rows] += wrong @ self.to_word[c].T
         back = back.reshape(len(symbols), -1, HIDDEN)
 
         slopes |= {"read": np.zeros_like(self.read), "carry": np.zeros_like(self.carry)}
-        later = np.zeros_like(h)
+        later, inward = np.zeros_like(h), np.empty((*symbols.shape, 3 * HIDDEN), np.float32)
         for t in range(len(symbols) - 1, -1, -1):
             _, hold, reset, new, kept = steps[t]
             d = back[t] + later
             d_new = d * (1 - hold) * (1 - new**2)
             d_hold = d * (states[t] - new) * hold * (1 - hold)
             d_reset = d_new * kept * reset * (1 - reset)
-            np.add.at(slopes["read"], symbols[t], np.concatenate((d_hold, d_reset, d_new), axis=1))
+            inward[t] = np.concatenate((d_hold, d_reset, d_new), axis=1)
             through = np.concatenate((d_hold, d_reset, d_new * reset), axis=1)
             slopes["carry"] += states[t].T @ through
             later = d * hold + through @ self.carry.T
+        order = np.argsort(symbols, axis=None, kind="stable")
+        seen, begins = np.unique(symbols.ravel()[order], return_index=True)
+        slopes["read"][seen] = np.add.reduceat(inward.reshape(-1, 3 * HIDDEN)[order], begins)
         return slopes, states[-1]
 
     def log_probabilities(self, texts: list[np.ndarray], start: int) -> list[float]:

@@ -3,7 +3,9 @@
 Documents are gathered into blocks inside each task.  A block has its own list of
 distinct words, so that corpus-wide counts reach it through one small table keyed
 by word and block instead of one row per word of the text.  A gated recurrent model
-then reads every document of a block from start to end.
+learns from every block: each task trains a copy on its own blocks, and the copies'
+weights are averaged between rounds.  It then reads every document of a block from
+start to end.
 """
 
 from __future__ import annotations
@@ -13,15 +15,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citymetrics.llm.recurrent_model import ENDINGS, FREQUENT, RecurrentModel
 from citymetrics.llm.rows import stored, text_parts
 
-#: Documents that the recurrent model's weights are fitted on, taken by the hash of their ids.
-#: Word counts, which decide most of a score, come from all learning documents.
-FIT_DOCUMENTS = 1000
+#: The blocks are dealt into this many rounds of training; each block is read in one of them.
+ROUNDS = 4
 #: Characters of text in a block.
 BLOCK_CHARS = 8_000_000
 #: Key of the token that ends every document.
@@ -77,6 +80,42 @@ class _Symbols:
         return np.where(self.keys[place] == keys, self.numbers[place], FREQUENT + keys % ENDINGS)
 
 
+def _train(model: RecurrentModel, symbols: _Symbols, blocks: DataFrame) -> None:
+    """Teach the model all learning documents of the blocks.
+
+    A part of the weights is averaged by how often each task's documents use it, so
+    words and languages that few tasks hold are not diluted by the others.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(len(model.parts()), np.int64)
+
+        def learnt() -> Iterator[np.ndarray]:
+            for batch in batches:
+                for learns, sizes, words, tokens in zip(*batch.columns):
+                    kept = np.repeat(learns.values.to_numpy(zero_copy_only=False), sizes.values.to_numpy())
+                    read = symbols.of(words.values.to_numpy())[np.frombuffer(tokens.as_py(), np.int32)[kept]]
+                    uses[:] += model.uses(read)
+                    yield read
+
+        model.train(learnt())
+        used, parts = np.flatnonzero(uses), model.parts()
+        yield pa.RecordBatch.from_pydict({
+            "part": pa.array(used, pa.int32()),
+            "uses": pa.array(uses[used], pa.float64()),
+            "weights": pa.array([parts[i].ravel() for i in used], pa.list_(pa.float32())),
+        })
+
+    mean = vector_to_array(Summarizer.mean(array_to_vector("weights"), F.col("uses")), "float32")
+    for turn in range(ROUNDS):
+        dealt = blocks.filter(F.pmod("block", F.lit(ROUNDS)) == turn).select("learns", "sizes", "words", "tokens")
+        copies = dealt.mapInArrow(run, "part int, uses double, weights array<float>")
+        averaged = copies.groupBy("part").agg(mean.alias("weights")).collect()  # as many rows as the model has parts
+        parts = model.parts()
+        for part, weights in averaged:
+            parts[part][...] = np.reshape(weights, parts[part].shape)
+
+
 def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
     """Log10 likelihood of every text under word frequencies and under the recurrent model.
 
@@ -107,8 +146,7 @@ def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
         weight[r["word"] % ENDINGS] -= r["count"] + 1
     symbols = _Symbols(np.array([r["word"] for r in top] or [END], np.int64), weight)
     model = RecurrentModel(frequency)
-    sample = texts.filter("learns").orderBy(F.xxhash64("doc_id")).limit(FIT_DOCUMENTS).select("text").toLocalIterator()
-    model.train(np.concatenate([np.empty(0, np.int64), *[symbols.of(word_keys(r[0])) for r in sample]]))
+    _train(model, symbols, blocks)
 
     answers = entries.join(counts, "word").groupBy("block").agg(F.collect_list("place").alias("places"), F.collect_list("count").alias("found"))
     schema = "doc_id long, learns boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

@@ -126,3 +126,14 @@ def test_licences_come_from_notices_or_directories(spark):
     assert got == {
         "a/LICENSE": ("MIT", "file"), "a/b/c/code.py": ("MIT", "a"), "a/b/own.py": ("Apache-2.0", "file"), "z/free.py": (None, None), None: (None, None),
     }
+
+
+def test_likelihood_learns_word_order_from_every_document(spark):
+    # A fifth of the documents, last by the hash of their ids, count upwards; the others hold the same words in any order.
+    ids = [r["id"] for r in spark.range(5000).orderBy(F.xxhash64("id")).collect()]
+    rng, upwards = np.random.default_rng(4), [" ".join(f"n{(start + i) % 20}" for i in range(40)) for start in range(20)]
+    rows = [(i, upwards[i % 20] if place >= 4000 else " ".join(rng.permutation(upwards[0].split()))) for place, i in enumerate(ids)]
+    rows += [(5000, upwards[3]), (5001, " ".join(rng.permutation(upwards[3].split())))]
+    scored = text_likelihood.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 5000)
+    got = {r["doc_id"]: r["score"] for r in scored.filter("doc_id >= 5000").collect()}
+    assert got[5000] > got[5001] + 5
