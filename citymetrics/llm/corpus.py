@@ -59,7 +59,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies and whether it is the one to keep."""
-    return near_copies.group_near_copies(_documents(spark, tables_dir))
+    return near_copies.group_near_copies(_documents(spark, tables_dir), shingle_words=3, least_overlap=85)
 
 
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-SHINGLE_WORDS = 3
 REGISTERS = 128
 #: Ratio between the exponentially spaced values that a register can hold.
 BASE = 1.001
@@ -24,20 +23,20 @@ _FACTOR = _rng.integers(0, 1 << 32, REGISTERS, np.uint32) | np.uint32(1)
 _SHIFT = _rng.integers(0, 1 << 32, REGISTERS, np.uint32)
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct shingles of lower-cased words.
+def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
+    """Sorted 64-bit hashes of the distinct shingles of ``shingle_words`` lower-cased words.
 
     Fewer words than a shingle holds count as one shingle; no words give an empty
     set.  Only A to Z are lower-cased, and words are separated by spaces and
     control characters from tab to carriage return.
     """
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if len(words) < SHINGLE_WORDS:
+    if len(words) < shingle_words:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))] if words else [], np.uint64)
     word = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    n = len(words) - SHINGLE_WORDS + 1
+    n = len(words) - shingle_words + 1
     shingle = np.zeros(n, np.uint64)
-    for i in range(SHINGLE_WORDS):
+    for i in range(shingle_words):
         shingle = (shingle ^ (shingle >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + word[i : i + n]
     shingle ^= shingle >> np.uint64(32)
     return np.unique(shingle * np.uint64(0x94D049BB133111EB))

@@ -75,12 +75,21 @@ def test_near_copies_form_groups(spark):
     base = [f"a{i}" for i in range(100)]
     close, far = base[:99] + ["z"], base[:50] + [f"b{i}" for i in range(50)]
     texts = [" ".join(base), " ".join(close), " ".join(far), " ".join(base).upper(), "", None, "one two", "One\ttwo"]
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_copies.group_near_copies(docs(spark, texts)).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in near_copies.group_near_copies(docs(spark, texts), 3, 85).collect()}
     assert [got[i][1] for i in range(1, 9)] == [1, 1, 3, 1, 5, 6, 7, 7]
     assert got[1] == (98, 1, True) and got[2] == (98, 1, False) and got[None] == (0, None, True)
     assert sorted(r["doc_id"] or 0 for r in near_copies.keep_one_of_each(docs(spark, texts)).collect()) == [0, 1, 3, 5, 6, 7]
 
 
+def test_scattered_changes_keep_a_document_and_an_appendix_does_not(spark):
+    base = [f"a{i}" for i in range(1000)]
+    scattered = [f"b{i}" if i % 38 == 19 else w for i, w in enumerate(base)]  # 26 changes
+    appended = base + [f"c{i}" for i in range(200)]
+    kept = near_copies.keep_one_of_each(docs(spark, [" ".join(base), " ".join(scattered), " ".join(appended)]))
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2]
+    assert near_copies.band_size(85) == near_copies.band_size(80) == 4 and near_copies.band_size(50) == 2
+
+
 def test_near_vectors_form_groups(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (4, [1.0, 0.0]), (5, [0.0, 0.0]), (6, None), (7, [float("nan"), 1.0]), (8, [None, 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
