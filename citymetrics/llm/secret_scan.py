@@ -3,8 +3,8 @@
 Assignments to secret-like names, cloud access keys and long hex strings count on
 their own.  Weaker candidates (a login name, an opaque 40-character string, an
 endpoint address) are common in harmless text, so they are reported only where
-complementary parts lie close by: an interval join of identifiers, secrets and
-endpoints inside each text.  Everything is built from Spark's own functions and
+complementary parts lie in the same paragraph or close by: an interval join of
+identifiers, secrets and endpoints inside each text.  Everything is built from Spark's own functions and
 works row by row, so no row's size or number of copies affects another.
 """
 
@@ -22,36 +22,41 @@ STRONG = {
 #: Kinds that need complementary parts near them.
 WEAK = {
     "login": (r"""(?i)\b(user|username|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.@-]{3,}""", 0, 0),
-    "opaque": (r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 0),
+    "opaque": (r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 0),
     "endpoint": (r"""\b(https?|jdbc:[a-z]+|postgres|mysql|redis|amqp|s3)://[^\s"'<>]{4,}""", 0, 0),
 }
 KINDS = [*STRONG, *WEAK]
 IDENTIFIERS, SECRETS = ("access", "login"), ("assign", "hex", "opaque")
-#: Parts at most this many characters apart belong to one scope.
-SCOPE_CHARS = 200
+#: Parts belong to one scope if no blank line lies between them, however far apart they are,
+#: or if they are at most this many characters apart.
+BLANK_LINES, SCOPE_CHARS = r"\n\s*\n|\r[ \t]*\r", 200
 
 
 def _spans(text: Column, kind: str) -> Column:
-    """The matches of one kind as structs of start, rank, end and kind; offsets in code points.
+    """The matches of one kind as structs of start, rank, end, kind and paragraph; offsets in code points.
 
     The text between matches and the matches themselves, laid end to end, give
-    each match's place.
+    each match's place.  No match holds a line break, so the blank lines between
+    matches number the paragraphs alike for every kind.
     """
     pattern, group, least = (STRONG | WEAK)[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     counted = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length)
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    gaps = F.transform(
+        F.split(text, pattern, -1), lambda g: F.struct(F.length(g).alias("size"), (F.size(F.split(g, BLANK_LINES, -1)) - 1).alias("blanks"))
+    )
     parts = F.arrays_zip(gaps.alias("gap"), F.transform(found, F.length).alias("size"), counted.alias("counted"))
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,paragraph:int>>")
 
     def place(done: Column, part: Column) -> Column:
-        start = done["at"] + part["gap"]
+        start, paragraph = done["at"] + part["gap"]["size"], done["paragraph"] + part["gap"]["blanks"]
         end = start + part["size"]
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+        rank = F.lit(KINDS.index(kind)).alias("rank")
+        span = F.struct(start.alias("start"), rank, end.alias("end"), F.lit(kind).alias("kind"), paragraph.alias("paragraph"))
         kept = F.when(part["counted"] >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(F.coalesce(end, start).alias("at"), kept.alias("spans"))
+        return F.struct(F.coalesce(end, start).alias("at"), paragraph.alias("paragraph"), kept.alias("spans"))
 
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda d: d["spans"])
+    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.lit(0).alias("paragraph"), none.alias("spans")), place, lambda d: d["spans"])
     return F.when(F.size(found) > 0, placed).otherwise(none)
 
 
@@ -60,7 +65,7 @@ def _near(spans: Column, kinds: tuple[str, ...], span: Column) -> Column:
 
     def apart(other: Column) -> Column:
         gap = F.greatest(other["start"] - span["end"], span["start"] - other["end"])
-        return other["kind"].isin(*kinds) & gap.between(0, SCOPE_CHARS)
+        return other["kind"].isin(*kinds) & (gap >= 0) & ((gap <= SCOPE_CHARS) | (other["paragraph"] == span["paragraph"]))
 
     return F.exists(spans, apart)
 

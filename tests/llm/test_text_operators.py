@@ -52,6 +52,22 @@ def test_weak_secrets_need_complementary_parts(spark):
     assert masked[7] == "*" * 24 and masked[2] == texts[1] and masked[6] is None
 
 
+def test_secrets_link_across_configuration_blocks(spark):
+    # Made-up credentials in the style of an environment file.
+    key, opaque = "AKIA" + "Q" * 16, "Ab3/" * 10
+    lines = "".join(f"SETTING_{i}=on\n" for i in range(40))
+    texts = [
+        f"AWS_ACCESS_KEY_ID={key}\nAWS_SECRET_ACCESS_KEY={opaque}\n",
+        f"AWS_ACCESS_KEY_ID={key}\r\n{lines}export AWS_SECRET_ACCESS_KEY={opaque}",
+        f"AWS_ACCESS_KEY_ID={key}\n{lines}\nCHECKSUM={opaque}",
+        f"AWS_ACCESS_KEY_ID={key}\n \nAWS_SECRET_ACCESS_KEY={opaque}",
+    ]
+    found = {r["doc_id"]: [s["kind"] for s in r["secrets"]] for r in secret_scan.find_secrets(docs(spark, texts)).collect()}
+    assert found[1] == found[2] == found[4] == ["access", "opaque"] and found[3] == ["access"]
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(docs(spark, texts)).collect()}
+    assert masked[1] == f"AWS_ACCESS_KEY_ID={'*' * 20}\nAWS_SECRET_ACCESS_KEY={'*' * 40}\n" and opaque not in masked[2]
+
+
 def test_mixture_meets_its_weights(spark):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("x" * 50).alias("text"), F.when(F.col("id") < 3600, "big").otherwise("small").alias("source"))
     mixed = mixture.mix(rows, target=F.lit(1.0))
