@@ -4,7 +4,8 @@ Every document gets a few statistics of its words, symbols, repeated lines and
 repeated phrases.  Per language and source, a minimum-covariance-determinant (MCD)
 estimate describes the bulk of its documents: the mean and covariance of the three
 quarters that lie closest together, so that junk cannot shift the standard it is
-judged by.  A document whose statistics lie too far out by Mahalanobis distance is
+judged by.  Small groups lean on the estimate of their language over all sources, the
+more the smaller they are.  A document whose statistics lie too far out by Mahalanobis distance is
 rejected.  All estimates are partial aggregates over one small row per document.
 """
 
@@ -39,8 +40,8 @@ CONSISTENCY = 1.412
 CUTOFF = 41.0
 #: Concentration steps; the determinant falls with each, most in the first few.
 STEPS = 5
-#: Groups with fewer documents are judged together as one.
-LEAST_GROUP = 200
+#: The wider estimate that a group leans on weighs as much as this many documents in the group's core.
+LEANING = 50
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -135,25 +136,45 @@ def _inverted(groups: DataFrame) -> DataFrame:
     return groups.mapInPandas(run, "group string, mean array<double>, precision array<double>")
 
 
+def _standards(groups: DataFrame) -> DataFrame:
+    """The mean and precision matrix that each pair is judged by, from the moments of its core, its language's and all languages'.
+
+    The fewer documents a pair has, the more its estimate leans on its language.  A
+    small language keeps its own mean, and its spread leans on that of all languages
+    together, so that a script without spaces is not held to the word lengths of others.
+    """
+    size, least = len(RESOLUTION), np.diag(np.square(list(RESOLUTION.values())))
+
+    def spread(mean: np.ndarray, products: np.ndarray) -> np.ndarray:
+        return np.reshape(products, (size, size)) - np.outer(mean, mean)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            means, precisions = [], []
+            for row in frame.itertuples():
+                own, shared = row.n / (row.n + LEANING), row.lang_n / (row.lang_n + LEANING)
+                language = shared * spread(row.lang_mean, row.lang_products) + (1 - shared) * spread(row.all_mean, row.all_products)
+                means.append(own * row.mean + (1 - own) * row.lang_mean)
+                precisions.append(np.linalg.inv(CONSISTENCY * (own * spread(row.mean, row.products) + (1 - own) * language) + least).ravel())
+            yield frame[["lang", "source"]].assign(mean=means, precision=precisions)
+
+    return groups.mapInPandas(run, "lang string, source string, mean array<double>, precision array<double>")
+
+
 def fit_groups(stats: DataFrame) -> DataFrame:
-    """The MCD estimate per ``lang`` and ``source`` from one row of ``stats`` per document.
+    """The standard for each ``lang`` and ``source`` from one row of ``stats`` per document.
 
     Returns lang, source, mean and precision.  Documents that fail the word rules
-    are left out.  Pairs with few documents share one estimate; if even together
-    they are fewer than LEAST_GROUP, they get none.
+    are left out.  Every pair and every language has an MCD estimate of its own;
+    a pair's standard combines the two by the pair's size.
     """
     size = range(len(RESOLUTION))
     judged = stats.filter(~base_failed("stats")).select("lang", "source", _vector("stats").alias("x"))
-    pairs = stored(judged.groupBy("lang", "source").agg(F.count("*").alias("n")), "quality-pairs")
-    named = F.to_json(F.struct("lang", "source"))
-    pairs = pairs.select(
-        F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), F.when(F.col("n") >= LEAST_GROUP, named).otherwise("rest").alias("group")
-    )
-    same = F.col("lang").eqNullSafe(F.col("g_lang")) & F.col("source").eqNullSafe(F.col("g_source"))
-    rows = stored(judged.join(pairs, same).select("group", "x"), "quality-vectors")
+    names = [F.concat(F.lit("pair"), F.to_json(F.struct("lang", "source"))), F.concat(F.lit("lang"), F.to_json(F.struct("lang")))]
+    rows = stored(judged.select(F.explode(F.array(*names)).alias("group"), "x"), "quality-vectors")
 
     quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 2000).alias(f"q{i}") for i in size]
-    start = rows.groupBy("group").agg(F.count("*").alias("n"), *quartiles).filter(F.col("n") >= LEAST_GROUP)
+    start = rows.groupBy("group").agg(*quartiles)
     widths = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + r**2 for i, r in enumerate(RESOLUTION.values())]
     model = start.select(
         "group",
@@ -161,18 +182,26 @@ def fit_groups(stats: DataFrame) -> DataFrame:
         F.array(*[1 / widths[i] if i == j else F.lit(0.0) for i in size for j in size]).alias("precision"),
     )
     for _ in range(STEPS):
-        model = stored(model, "quality-model")
-        placed = rows.join(model, "group").select("group", "x", _distance("x", "mean", "precision").alias("far"))
+        placed = rows.join(stored(model, "quality-model"), "group").select("group", "x", _distance("x", "mean", "precision").alias("far"))
         reach = placed.groupBy("group").agg(F.percentile_approx("far", CORE, 2000).alias("reach"))
         core = placed.join(stored(reach, "quality-reach"), "group").filter("far <= reach")
-        model = _inverted(
-            core.groupBy("group").agg(
-                F.array(*[F.avg(F.col("x")[i]) for i in size]).alias("mean"),
-                F.array(*[F.avg(F.col("x")[i] * F.col("x")[j]) for i in size for j in size]).alias("products"),
-            )
+        moments = core.groupBy("group").agg(
+            F.count("*").alias("n"),
+            F.array(*[F.avg(F.col("x")[i]) for i in size]).alias("mean"),
+            F.array(*[F.avg(F.col("x")[i] * F.col("x")[j]) for i in size for j in size]).alias("products"),
         )
-    fitted = pairs.join(model, "group").select("g_lang", "g_source", "mean", "precision")
-    return stored(fitted.withColumnsRenamed({"g_lang": "lang", "g_source": "source"}), "quality-groups")
+        model = _inverted(moments)
+    moments = stored(moments, "quality-moments")
+
+    def averaged(column: str, length: int) -> Column:
+        return F.array(*[F.sum(F.col(column)[i] * F.col("n")) / F.sum("n") for i in range(length)]).alias(f"all_{column}")
+
+    languages = moments.filter(F.col("group").startswith("lang"))
+    everything = languages.agg(averaged("mean", len(size)), averaged("products", len(size) ** 2))
+    languages = languages.withColumnsRenamed({"group": "lang_group", "n": "lang_n", "mean": "lang_mean", "products": "lang_products"})
+    pairs = judged.select("lang", "source").distinct().select("lang", "source", names[0].alias("group"), names[1].alias("lang_group"))
+    groups = pairs.join(moments, "group").join(languages, "lang_group").crossJoin(F.broadcast(everything))  # one row
+    return stored(_standards(groups), "quality-groups")
 
 
 def judge(stats: DataFrame, groups: DataFrame) -> DataFrame:

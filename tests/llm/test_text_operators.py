@@ -87,6 +87,22 @@ def test_quality_rules_keep_prose_and_drop_junk(spark):
     assert kept.columns == docs(spark, []).columns and kept.count() == 300
 
 
+def test_small_groups_are_judged_by_their_language(spark):
+    rng = np.random.default_rng(5)
+    prose = [(" ".join(rng.choice(WORDS, 60)) + ".", "en", f"s{i % 12}") for i in range(360)]
+    # Made-up text in long runs of letters, as in languages that put no spaces between words.
+    unspaced = [(" ".join("".join(rng.choice(list("かきくけこ"), rng.integers(12, 30))) for _ in range(20)), "ja", "s0") for _ in range(20)]
+    junk = [(" ".join(w + "###" for w in rng.choice(WORDS, 60)), "en", source) for source in ("s1", "alone")]
+    few = [(" ".join(rng.choice(WORDS, 60)) + ".", "en", "web") for _ in range(60)]
+
+    def passed(texts):
+        rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+        return [r["passed"] for r in quality_rules.document_verdicts(rows).orderBy("doc_id").collect()]
+
+    assert passed(prose + unspaced + junk) == [True] * 380 + [False] * 2
+    assert passed(few + junk[:1]) == [True] * 60 + [False]
+
+
 def test_near_copies_form_groups(spark):
     base = [f"a{i}" for i in range(100)]
     close, far = base[:99] + ["z"], base[:50] + [f"b{i}" for i in range(50)]
