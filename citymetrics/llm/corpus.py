@@ -11,14 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymetrics.llm import byte_bpe, mixture, near_copies, near_vectors, quality_model, quality_rules, repeated_passages, secret_scan, text_likelihood
+from citymetrics.llm import byte_bpe, mixture, near_copies, near_vectors, quality_model, quality_rules, repeated_passages, secret_scan, text_likelihood, toxicity
 
-#: One document in this many, by the checksum of its id, is held out of the quality model's labels.
-HELD_OUT_QUALITY = 5
+#: One document in this many, by the checksum of its id, is held out of the classifiers' labels.
+HELD_OUT_LABELS = 5
 #: Documents whose id's checksum leaves this remainder by this divisor teach the language model nothing.
 HELD_OUT_LIKELIHOOD = (7, 2)
 #: Score from which a document is predicted to be good.
 GOOD_SCORE = 0.3
+#: Score from which a document is predicted to be toxic.
+TOXIC_SCORE = 0.5
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,12 +72,21 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, from a model that never saw a fifth of them."""
     docs = _documents(spark, tables_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_QUALITY == 0
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_LABELS == 0
     model = quality_model.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), ~held_out)
     scored = quality_model.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, from a model that never saw a fifth of them."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_LABELS == 0
+    model = toxicity.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), ~held_out)
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's likelihood under models that never saw a seventh of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_LIKELIHOOD[0] == HELD_OUT_LIKELIHOOD[1]
