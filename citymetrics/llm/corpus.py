@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymetrics.llm import byte_bpe, mixture, near_copies, near_vectors, quality_model, quality_rules, repeated_passages, secret_scan, text_likelihood, toxicity
+from citymetrics.llm import byte_bpe, mixture, near_copies, near_vectors, quality_model, quality_rules, repeated_passages, secret_scan, text_likelihood, token_alignment, toxicity
 
 #: One document in this many, by the checksum of its id, is held out of the classifiers' labels.
 HELD_OUT_LABELS = 5
@@ -116,3 +116,21 @@ def token_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None =
         "token_ids",
     )
     return byte_bpe.decode(digests, ranks_path).withColumn("text", F.sha2("text", 256)).withColumnRenamed("text", "decoded_sha256")
+
+
+def token_alignments(spark: SparkSession, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """How two vocabularies cut every document: tokens, common groups, and how usual the overlaps are in the corpus."""
+    folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
+    files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(_documents(spark, tables_dir).select("doc_id", "text"), *files)
+    listed = F.transform("groups", lambda g: F.concat_ws("|", F.array_join(g["a"], ","), F.array_join(g["b"], ",")))
+    counted = aligned.select(
+        "doc_id",
+        F.size(F.flatten("groups.a")).cast("long").alias("n_a"),
+        F.size(F.flatten("groups.b")).cast("long").alias("n_b"),
+        F.size("groups").cast("long").alias("n_groups"),
+        F.coalesce(F.aggregate("links.n", F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0)).alias("n_links"),
+        F.when(F.size("groups") > 0, F.sha2(F.array_join(listed, ";"), 256)).otherwise("").alias("groups_sha256"),
+        "links",
+    )
+    return token_alignment.weigh_links(counted)
