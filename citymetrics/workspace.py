@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Folders that this process made; only these can be removed again.
+_made: set[str] = set()
 
 
 def work_root(spark: SparkSession) -> str:
@@ -27,4 +30,26 @@ def work_root(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the work root for one run of a job."""
-    return f"{work_root(spark)}/citymetrics/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_root(spark)}/citymetrics/{label}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def stored(df: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Write a table to the shared work folder and return it as read back.
+
+    Later steps then start from files that outlive any executor, and the planner
+    knows the table's true size when it chooses between join strategies.
+    """
+    path = path or new_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_location` named in this process, and nothing else."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.discard(path)
