@@ -11,7 +11,6 @@ scored, and the worst one speaks for the text.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 from string import punctuation
 
 import numpy as np
@@ -30,24 +29,37 @@ STEPS, REFRESH, BATCH, LEARNING_RATE = 900, 50, 256, 0.2
 CACHED_WORDS = 500_000
 
 
-def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all n-grams of the words, and how many each word has (at least one)."""
+#: Words whose n-grams are hashed at once.
+HASHED_WORDS = 20_000
+
+
+def _hashed(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
     marks = "".join([f"\x02{w}\x03" for w in words])
     points = np.frombuffer(marks.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    word = np.repeat(np.arange(len(words)), sizes)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
     rolled, found = np.zeros(len(points), np.uint64), []
     for length in range(1, max(NGRAMS) + 1):
         # Bring the hash of the characters from each position one character further.
-        fits = np.arange(len(points) - length + 1)
-        rolled = (rolled[: len(fits)] ^ points[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
+        fits = len(points) - length + 1
+        rolled = (rolled[:fits] ^ points[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
         rolled ^= rolled >> np.uint64(29)
         if length in NGRAMS:
-            whole = fits[word[fits] == word[fits + length - 1]]
-            found.append((word[whole], rolled[whole] % np.uint64(BUCKETS)))
+            whole = word[:fits] == word[length - 1 :]
+            found.append((word[:fits][whole], (rolled[whole] % np.uint64(BUCKETS)).astype(np.int32)))
     owner, bucket = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(owner, kind="stable")
-    return bucket[order].astype(np.int64), np.bincount(owner, minlength=len(words))
+    return bucket[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
+
+
+def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all n-grams of the words, and how many each word has (at least one)."""
+    parts = [_hashed(words[i : i + HASHED_WORDS]) for i in range(0, len(words), HASHED_WORDS)]
+    return np.concatenate([bucket for bucket, _ in parts]), np.concatenate([counts for _, counts in parts])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of several ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 def _words(text: str | None) -> list[str]:
@@ -70,41 +82,50 @@ class SubwordSoftmax:
 
     def __init__(self, texts: list[str], toxic: np.ndarray, seed: int = 11):
         rng = np.random.default_rng(seed)
-        split = [_words(t) for t in texts]
-        vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words))}
+        vocabulary, text_words = {}, []
+        for t in texts:
+            text_words.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in _words(t)], np.int64))
         self._bucket, self._counts = subwords(list(vocabulary) or ["-"])
+        del vocabulary
         self._starts = np.cumsum(self._counts) - self._counts
-        passages = [[vocabulary[w] for w in {*words[i : i + PASSAGE_WORDS]}] for words in split for i in _passages(len(words))]
-        text = np.repeat(np.arange(len(split)), [len(_passages(len(words))) for words in split])
-        listed = np.repeat(np.arange(len(passages)), [len(p) for p in passages]), np.fromiter(chain.from_iterable(passages), np.int64)
+        sizes = np.array([len(_passages(len(words))) for words in text_words])
+        text = np.repeat(np.arange(len(texts)), sizes)
+        first = np.cumsum(sizes) - sizes
+        # The distinct words of all passages, one passage after the other.
+        placed = [first[i] + np.arange(len(words)) // PASSAGE_WORDS << 32 | words for i, words in enumerate(text_words)]
+        placed = np.unique(np.concatenate(placed))
+        self._passage_words, passage = (placed & 0xFFFFFFFF).astype(np.int32), (placed >> 32).astype(np.int32)
+        self._passage_sizes = np.bincount(passage, minlength=len(text))
+        self._passage_starts = np.cumsum(self._passage_sizes) - self._passage_sizes
         self.embedding = rng.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH)).astype(np.float32)
         self.output, self.bias = rng.normal(0, 0.1, (WIDTH, 2)).astype(np.float32), np.zeros(2, np.float32)
         self._spent, self._spent_output = np.full(BUCKETS, 1e-6, np.float32), 1e-6
-        used = np.arange(len(passages))
+        used = np.arange(len(text))
         for step in range(STEPS):
             if step >= STEPS // 3 and step % REFRESH == 0:
-                used = self._worst(*listed, text)
+                used = self._worst(passage, text)
             label = toxic[text[used]]
             batch = np.concatenate([rng.choice(used[label == kind], BATCH // 2) for kind in (False, True)])
-            self._learn([passages[i] for i in batch], toxic[text[batch]])
+            self._learn(batch, toxic[text[batch]])
         # Mean and softmax are linear up to the last step, so scoring needs one number for each n-gram.
         self.margin, self.offset = self._margins(), float(self.bias[1] - self.bias[0])
 
     def _margins(self) -> np.ndarray:
         return self.embedding @ (self.output[:, 1] - self.output[:, 0])
 
-    def _worst(self, passage: np.ndarray, words: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """The most suspicious passage of each text, given the words of all passages."""
+    def _worst(self, passage: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """The most suspicious passage of each text, given the passage of every word and the text of every passage."""
         word = np.add.reduceat(self._margins()[self._bucket], self._starts) / self._counts
-        suspicion = np.bincount(passage, word[words], len(text))
+        suspicion = np.bincount(passage, word[self._passage_words], len(text))
         order = np.lexsort((-suspicion, text))
         return order[np.unique(text[order], return_index=True)[1]]
 
-    def _learn(self, passages: list[list[int]], label: np.ndarray) -> None:
-        word, place = np.unique(np.array([w for p in passages for w in p], np.int64), return_inverse=True)
-        row, n = np.repeat(np.arange(len(passages)), [len(p) for p in passages]), self._counts[word]
+    def _learn(self, passages: np.ndarray, label: np.ndarray) -> None:
+        sizes = self._passage_sizes[passages]
+        word, place = np.unique(self._passage_words[_ranges(self._passage_starts[passages], sizes)], return_inverse=True)
+        row, n = np.repeat(np.arange(len(passages)), sizes), self._counts[word]
         # The n-grams of each distinct word, one word after the other.
-        grams = self._bucket[np.arange(n.sum()) + np.repeat(self._starts[word] - np.cumsum(n) + n, n)]
+        grams = self._bucket[_ranges(self._starts[word], n)]
         vectors = np.add.reduceat(self.embedding[grams], np.cumsum(n) - n) / n[:, None].astype(np.float32)
         hidden = _summed(row, vectors[place], len(passages)) / np.float32(PASSAGE_WORDS)
         slope = ((_softmax(hidden @ self.output + self.bias) - np.eye(2)[label.astype(int)]) / len(label)).astype(np.float32)
@@ -155,7 +176,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column, most: int = 4000) -> SubwordSoftmax | None:
+def fit(docs: DataFrame, labels: DataFrame, usable: Column, most: int = 2000) -> SubwordSoftmax | None:
     """Fit on labelled documents that meet ``usable`` (a condition on doc_id).
 
     ``labels.toxic`` is 1 for toxic and 0 for harmless documents; others teach
