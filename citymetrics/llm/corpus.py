@@ -123,14 +123,14 @@ def token_alignments(spark: SparkSession, tables_dir: str, tokenizers_dir: str |
     folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
     files = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     aligned = token_alignment.align_tokens(_documents(spark, tables_dir).select("doc_id", "text"), *files)
-    listed = F.transform("groups", lambda g: F.concat_ws("|", F.array_join(g["a"], ","), F.array_join(g["b"], ",")))
     counted = aligned.select(
         "doc_id",
-        F.size(F.flatten("groups.a")).cast("long").alias("n_a"),
-        F.size(F.flatten("groups.b")).cast("long").alias("n_b"),
-        F.size("groups").cast("long").alias("n_groups"),
-        F.coalesce(F.aggregate("links.n", F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0)).alias("n_links"),
-        F.when(F.size("groups") > 0, F.sha2(F.array_join(listed, ";"), 256)).otherwise("").alias("groups_sha256"),
+        "n_a",
+        "n_b",
+        "n_groups",
+        # Neighbouring ends of either side bound one link, and only the ends of groups are shared.
+        (F.col("n_a") + F.col("n_b") - F.col("n_groups")).alias("n_links"),
+        F.when(F.col("n_groups") > 0, F.sha2("alignment", 256)).otherwise("").alias("groups_sha256"),
         "links",
     )
     return token_alignment.weigh_links(counted)

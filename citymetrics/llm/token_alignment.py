@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,8 @@ class TokenizerPair:
             bytes([int(p[3:-1], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
         a_lengths = [len(self._a_bytes.get(i, b"")) for i in range(max(self._a_bytes) + 1)]
+        # Every id as text, followed by a comma or by what ends the side's part of a group.
+        self.spelt = [[f"{i}{mark}" for i in range(n) for mark in (",", end)] for n, end in ((len(a_lengths), "|"), (len(pieces), ";"))]
         self.lengths = np.array(a_lengths), np.array([len(p) for p in self._b_bytes])
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
@@ -98,45 +101,60 @@ def _lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), values if isinstance(values, pa.Array) else pa.array(values))
 
 
+def _written(pair: TokenizerPair, ids: list[np.ndarray], group: list[np.ndarray], n_groups: np.ndarray) -> list[str]:
+    """The alignment of each text as ``a,a|b;a|b,b``, given how many groups each text has."""
+    spelt = []
+    for side in (0, 1):
+        last = np.append(np.diff(group[side]) > 0, True)
+        spelt.append(list(map(pair.spelt[side].__getitem__, (ids[side] * 2 + last).tolist())))
+    # Both sides of a group follow each other.
+    order = np.argsort(np.concatenate((group[0] * 2, group[1] * 2 + 1)), kind="stable")
+    parts = list(map((spelt[0] + spelt[1]).__getitem__, order.tolist()))
+    edges = np.concatenate(([0], np.cumsum(n_groups)))
+    cuts = (np.searchsorted(group[0], edges) + np.searchsorted(group[1], edges)).tolist()
+    return ["".join(parts[x:y])[:-1] for x, y in zip(cuts, cuts[1:])]
+
+
 def _aligned(pair: TokenizerPair, texts: list[str]) -> dict[str, pa.Array]:
     """The new columns for some texts, which are laid end to end so that all are aligned at once."""
     encoded = [pair.encode(t) for t in texts]
-    ids, ends, sizes = [], [], []
-    for side, lengths in enumerate(pair.lengths):
-        sizes.append(np.array([len(e[side]) for e in encoded]))
-        ids.append(np.fromiter((i for e in encoded for i in e[side]), np.int32, sizes[side].sum()))
-        ends.append(np.cumsum(lengths[ids[side]]))
+    sizes = [np.array([len(e[side]) for e in encoded]) for side in (0, 1)]
+    ids = [np.fromiter(chain.from_iterable([e[side] for e in encoded]), np.int64, sizes[side].sum()) for side in (0, 1)]
+    ends = [np.cumsum(lengths[i]) for lengths, i in zip(pair.lengths, ids)]
     group = group_numbers(*ends)
-    n_groups = int(group[1][-1]) + 1 if len(ids[1]) else 0
     text = np.repeat(np.arange(len(texts)), sizes[1])
-    grouped = pa.StructArray.from_arrays([_lists(i, np.bincount(g, minlength=n_groups)) for i, g in zip(ids, group)], ["a", "b"])
-    first_of_group = np.flatnonzero(np.diff(group[1], prepend=-1))
+    n_groups = np.bincount(text[np.flatnonzero(np.diff(group[1], prepend=-1))], minlength=len(texts))
     # Between two neighbouring ends of either side lies the overlap of exactly one pair.
-    stretch = np.union1d(*ends)
-    at = [np.searchsorted(e, stretch) for e in ends]
-    pairs, which = np.unique(ids[0][at[0]].astype(np.int64) << 32 | ids[1][at[1]], return_inverse=True)
-    held, n = np.unique(text[at[1]] * max(1, len(pairs)) + which, return_counts=True)
-    owner, which = np.divmod(held, max(1, len(pairs)))
-    links = pa.StructArray.from_arrays(
-        [pa.array((pairs[which] >> 32).astype(np.int32)), pa.array((pairs[which] & 0xFFFFFFFF).astype(np.int32)), pa.array(n.astype(np.int64))],
-        ["a", "b", "n"],
-    )
+    cut = np.zeros((2, ends[0][-1] + 1 if len(ends[0]) else 1), bool)
+    for side in (0, 1):
+        cut[side, ends[side]] = True
+    stretch = np.flatnonzero(cut[0] | cut[1])
+    a, b = (np.cumsum(c)[stretch] - c[stretch] for c in cut)
+    n_a, n_b = map(len, pair.lengths)
+    links, n = np.unique((text[b] * n_a + ids[0][a]) * n_b + ids[1][b], return_counts=True)
+    links, b_id = np.divmod(links, n_b)
+    owner, a_id = np.divmod(links, n_a)
+    listed = pa.StructArray.from_arrays([pa.array(a_id.astype(np.int32)), pa.array(b_id.astype(np.int32)), pa.array(n)], ["a", "b", "n"])
     return {
-        "groups": _lists(grouped, np.bincount(text[first_of_group], minlength=len(texts))),
-        "links": _lists(links, np.bincount(owner, minlength=len(texts))),
+        "n_a": pa.array(sizes[0]),
+        "n_b": pa.array(sizes[1]),
+        "n_groups": pa.array(n_groups),
+        "alignment": pa.array(_written(pair, ids, group, n_groups), pa.string()),
+        "links": _lists(listed, np.bincount(owner, minlength=len(texts))),
     }
 
 
 def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: str) -> DataFrame:
-    """Replace the column ``text`` by the groups and links of its tokens.
+    """Replace the column ``text`` by how the tokens of both vocabularies correspond.
 
-    ``groups`` holds the ids of both sides for each smallest stretch of text at whose
-    end tokens of both end: ``a`` from the byte-level BPE file ``tokenizer_json``,
-    ``b`` from the sentence-piece file ``piece_model``.  ``links`` counts, for every
+    Side a is the byte-level BPE file ``tokenizer_json``, side b the sentence-piece file
+    ``piece_model``.  ``alignment`` lists the ids of each smallest stretch of text at
+    whose end tokens of both end, as ``a,a|b;a|b,b``; ``n_a``, ``n_b`` and ``n_groups``
+    count tokens and stretches.  ``links`` counts, for every
     pair of ids, how many of their tokens overlap in the text.  Both vocabularies see
     the text behind a space, as the second adds one; special tokens in a text are
     plain text.  A text that is missing, empty or not spelt out by both sides has
-    neither groups nor links.  Repeated rows are aligned alike, and input columns
+    no tokens.  Repeated rows are aligned alike, and input columns
     named like the new ones are replaced.
     """
     context = docs.sparkSession.sparkContext
@@ -144,7 +162,7 @@ def align_tokens(docs: DataFrame, tokenizer_json: str, piece_model: str) -> Data
     for path in (tokenizer_json, piece_model):
         with open(path, "rb") as f:
             files.append(context.broadcast(f.read()))  # vocabularies have a fixed size
-    added = "groups array<struct<a array<int>, b array<int>>>, links array<struct<a int, b int, n long>>"
+    added = "n_a long, n_b long, n_groups long, alignment string, links array<struct<a int, b int, n long>>"
     schema = schema_with(docs, added, without=("text",))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,7 +45,7 @@ def spelt(files, text):
 def test_alignment_matches_a_plain_reading(spark, files):
     docs = spark.createDataFrame([*enumerate(TEXTS), (None, "no id")], "doc_id long, text string").withColumn("links", F.lit("x"))
     aligned = align_tokens(docs, *files)
-    assert aligned.columns == ["doc_id", "groups", "links"]
+    assert aligned.columns == ["doc_id", "n_a", "n_b", "n_groups", "alignment", "links"]
     expected, corpus = {}, Counter()
     for i, text in [*enumerate(TEXTS), (None, "no id")]:
         a, b = spelt(files, text)
@@ -56,14 +56,16 @@ def test_alignment_matches_a_plain_reading(spark, files):
         corpus.update(links)
     got = {r["doc_id"]: r for r in aligned.collect()}
     for i, (groups, links) in expected.items():
-        assert [(list(g["a"]), list(g["b"])) for g in got[i]["groups"]] == groups, i
+        assert got[i]["alignment"] == ";".join("|".join(",".join(map(str, side)) for side in g) for g in groups), i
+        assert got[i]["n_groups"] == len(groups) and [got[i]["n_a"], got[i]["n_b"]] == [sum(len(g[side]) for g in groups) for side in (0, 1)]
+        assert sum(links.values()) == got[i]["n_a"] + got[i]["n_b"] - len(groups)
         assert {(x["a"], x["b"]): x["n"] for x in got[i]["links"]} == links, i
     assert not expected[7][0] and expected[8][0] and expected[2][0]
 
     most = Counter()
     for (_, b), n in corpus.items():
         most[b] = max(most[b], n)
-    for r in weigh_links(aligned.drop("groups")).collect():
+    for r in weigh_links(aligned.drop("alignment")).collect():
         links = expected[r["doc_id"]][1]
         assert r["count_sum"] == sum(n * corpus[pair] for pair, n in links.items())
         assert r["n_best"] == sum(n for pair, n in links.items() if corpus[pair] == most[pair[1]])
