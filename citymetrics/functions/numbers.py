@@ -29,24 +29,56 @@ def parse_measure(text: Column) -> Column:
     )
 
 
+# Values below the first bound are summed as whole millionths.  Larger ones, below the second, are
+# split into whole millions and the rest, so that all sums stay fast 64-bit integers.
+_COMMON, _EXACT = "1e6", "1e20"
+_PARTS = "nkuhs"
+
+
+def _sums(column: str) -> dict[str, str]:
+    """Aggregates that a rounded mean is made of; all of them can be added up across groups."""
+    c = f"`{column}`"
+    large, decimal = f"abs({c}) >= {_COMMON} AND abs({c}) < {_EXACT}", f"try_cast({c} AS DECIMAL(26,6))"
+    micros = (
+        f"CASE WHEN abs({c}) < {_COMMON} THEN CAST(try_cast({c} AS DECIMAL(18,6)) * 1000000 AS BIGINT) "
+        f"WHEN {large} THEN CAST({decimal} % 1000000 * 1000000 AS BIGINT) ELSE 0L END"
+    )
+    return {
+        "n": f"count({c})",
+        "k": f"count(CASE WHEN abs({c}) < {_EXACT} THEN 1 END)",
+        "u": f"try_sum({micros})",
+        "h": f"try_sum(CASE WHEN {large} THEN {decimal} div 1000000 ELSE 0L END)",
+        "s": f"sum({c})",
+    }
+
+
+def _mean(n: str, k: str, u: str, h: str, s: str) -> Column:
+    total = f"(CAST({u} AS DECIMAL(37,0)) + CAST({h} AS DECIMAL(20,0)) * 1000000000000)"
+    doubled = f"CAST(2 * abs({total}) + {n} * 10000 AS DECIMAL(38,0))"
+    step = f"CAST({n} * 20000 AS DECIMAL(20,0))"
+    cents = f"CAST(({doubled} - {doubled} % {step}) / {step} AS DECIMAL(30,0))"
+    return F.expr(
+        f"""CASE
+          WHEN {n} = 0 THEN CAST(NULL AS DOUBLE)
+          WHEN {k} = {n} AND {u} IS NOT NULL AND {h} IS NOT NULL THEN sign({total}) * CAST({cents} * 0.01 AS DOUBLE)
+          ELSE round({s} / {n}, 2)
+        END"""
+    )
+
+
 def mean_parts(column: str, prefix: str | None = None) -> list[Column]:
     """Partial aggregates from which :func:`mean_from_parts` finishes the rounded mean.
 
-    ``<prefix>_n``: non-NULL values; ``<prefix>_k``: values that fit the exact
-    path; ``<prefix>_u``: their sum in millionths (NULL on overflow);
-    ``<prefix>_s``: the plain floating sum.  All four are plain sums or
-    counts, so they merge across tasks, batches and restarts.
+    ``<prefix>_n``: non-NULL values; ``<prefix>_k``: values that fit the exact path;
+    ``<prefix>_u`` and ``<prefix>_h``: their sum in millionths and further whole millions; ``<prefix>_s``: the plain floating sum.  All are plain sums or counts, so
+    they merge across tasks, batches and restarts (see :func:`merged_parts`).
     """
-    prefix = prefix or column
-    c = F.col(column)
-    dec = c.try_cast("decimal(18,6)")
-    micros = (dec * F.lit(1_000_000)).cast("bigint")
-    return [
-        F.count(c).alias(f"{prefix}_n"),
-        F.count(dec).alias(f"{prefix}_k"),
-        F.try_sum(micros).alias(f"{prefix}_u"),
-        F.sum(c).alias(f"{prefix}_s"),
-    ]
+    return [F.expr(sql).alias(f"{prefix or column}_{part}") for part, sql in _sums(column).items()]
+
+
+def merged_parts(prefix: str) -> list[Column]:
+    """Aggregates that add up the :func:`mean_parts` of several groups, under the same names."""
+    return [F.try_sum(f"{prefix}_{part}").alias(f"{prefix}_{part}") for part in _PARTS]
 
 
 def mean_from_parts(prefix: str) -> Column:
@@ -54,40 +86,17 @@ def mean_from_parts(prefix: str) -> Column:
 
     Gives exactly what :func:`rounded_mean` gives over the same values.
     """
-    n, k, u, s = (f"`{prefix}_{x}`" for x in "nkus")
-    return F.expr(
-        f"""CASE
-          WHEN {n} = 0 THEN CAST(NULL AS DOUBLE)
-          WHEN {k} = {n} AND {u} IS NOT NULL THEN
-            sign({u}) * CAST((2 * abs(CAST({u} AS DECIMAL(38,0))) + {n} * 10000) div ({n} * 20000) AS DOUBLE) / 100
-          ELSE round({s} / {n}, 2)
-        END"""
-    )
+    return _mean(*[f"`{prefix}_{part}`" for part in _PARTS])
 
 
 def rounded_mean(column: str) -> Column:
     """Aggregate: mean of a double column rounded half away from zero to 2 decimals.
 
     Every value is first taken to 6 decimals and summed exactly as an integer
-    count of millionths; the rounding is then done in integer arithmetic, so
+    count of millionths; the rounding is then done in whole numbers, so
     ties such as 12.005 round up on every engine and for any partitioning.  A
-    group holding NaN, an infinity or a value too large for the exact path
-    takes the floating mean, rounded; a group without values gives NULL.  All
-    parts are ordinary partial aggregates, so the plan keeps its map-side
-    combine.
+    group holding NaN, an infinity or a value from 10^20 on takes the floating mean,
+    rounded; a group without values gives NULL.  All parts are ordinary partial
+    aggregates, so the plan keeps its map-side combine.
     """
-    c = f"`{column}`"
-    dec = f"try_cast({c} AS DECIMAL(18,6))"
-    micros = f"CAST({dec} * 1000000 AS BIGINT)"
-    total = f"try_sum({micros})"
-    n = f"count({c})"
-    return F.expr(
-        f"""CASE
-          WHEN {n} = 0 THEN CAST(NULL AS DOUBLE)
-          WHEN count({dec}) = {n} AND {total} IS NOT NULL THEN
-            sign({total}) * CAST(
-              (2 * abs(CAST({total} AS DECIMAL(38,0))) + {n} * 10000) div ({n} * 20000)
-              AS DOUBLE) / 100
-          ELSE round(avg({c}), 2)
-        END"""
-    )
+    return _mean(*_sums(column).values())

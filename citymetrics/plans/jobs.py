@@ -261,6 +261,18 @@ def _replace_run_date(layer_path: str, rows: DataFrame, run_date: dt.date) -> No
     rows.drop("run_date").write.mode("overwrite").parquet(f"{layer_path}/run_date={run_date.isoformat()}")
 
 
+def fetched_air(air_payloads: DataFrame, cities: DataFrame, run_date: dt.date, fill: bool = True) -> DataFrame:
+    """What lands for one run date of air payloads, as landed-reading rows."""
+    day = air_payloads.where(F.col("run_date") == F.lit(run_date))
+    return _as_landed_rows(air_landing_rows(day, cities, fill), cleaning.AIR_MEASURES)
+
+
+def fetched_weather(weather_payloads: DataFrame, cities: DataFrame, run_date: dt.date, fill: bool = True) -> DataFrame:
+    """What lands for one run date of weather payloads, as landed-reading rows."""
+    day = weather_payloads.where(F.col("run_date") == F.lit(run_date))
+    return _as_landed_rows(weather_landing_rows(day, cities, fill), cleaning.WEATHER_MEASURES)
+
+
 def reland_air_run_date(
     spark: SparkSession, layer_path: str, air_payloads: DataFrame, cities: DataFrame, run_date: dt.date, fill: bool = True
 ) -> DataFrame:
@@ -270,8 +282,7 @@ def reland_air_run_date(
     repeating the job, or rerunning it after a stop, leaves the same layer.
     Returns the whole layer after the rerun.
     """
-    day = air_payloads.where(F.col("run_date") == F.lit(run_date))
-    _replace_run_date(layer_path, _as_landed_rows(air_landing_rows(day, cities, fill), ["pm25", "pm10", "no2"]), run_date)
+    _replace_run_date(layer_path, fetched_air(air_payloads, cities, run_date, fill), run_date)
     return files.read_partitioned(spark, layer_path, AIR_READINGS_SCHEMA)
 
 
@@ -279,8 +290,7 @@ def reland_weather_run_date(
     spark: SparkSession, layer_path: str, weather_payloads: DataFrame, cities: DataFrame, run_date: dt.date, fill: bool = True
 ) -> DataFrame:
     """Land one run date of weather payloads again into a raw weather layer."""
-    day = weather_payloads.where(F.col("run_date") == F.lit(run_date))
-    _replace_run_date(layer_path, _as_landed_rows(weather_landing_rows(day, cities, fill), ["temperature", "humidity"]), run_date)
+    _replace_run_date(layer_path, fetched_weather(weather_payloads, cities, run_date, fill), run_date)
     return files.read_partitioned(spark, layer_path, WEATHER_READINGS_SCHEMA)
 
 
@@ -338,8 +348,8 @@ def publish_raw_layer(
 
 
 def _seed_metrics(spark: SparkSession, tables_dir: str, path: str | None = None) -> str:
-    """The metrics table to update: ``path`` if it exists, else created there from the stored table."""
-    if path and files.exists(spark, path):
+    """The metrics table to update: ``path`` if it is complete, else created there from the stored table."""
+    if path and files.complete(spark, path):
         return path
     path = path or new_location(spark, "metrics")
     merge.create_table(read_table(spark, tables_dir, "daily_metrics"), path)
@@ -511,9 +521,13 @@ def quality_gate(
     checked_at: dt.datetime | None = None,
     log_path: str | None = None,
     events_path: str | None = None,
-    fail_on_error: bool = False,
+    fail_on_error: bool = True,
 ) -> DataFrame:
-    """Quality task over the stored metrics table; returns the three logged rows."""
+    """Quality task over the stored metrics table; returns the three logged rows.
+
+    A failed check raises :class:`QualityGateFailed` once everything is logged, unless
+    ``fail_on_error`` is off.
+    """
     return run_quality_gate(
         spark,
         read_table(spark, tables_dir, "daily_metrics"),
@@ -525,6 +539,11 @@ def quality_gate(
     )
 
 
+def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality gate's three logged rows, whatever their verdict."""
+    return quality_gate(spark, tables_dir, fail_on_error=False)
+
+
 # --------------------------------------------------------------------------- the whole run
 
 
@@ -563,8 +582,8 @@ def run_daily_job(
             run_date = air_payloads.agg(F.max("run_date")).first()[0]
         air_layer, weather_layer = f"{work_dir}/raw/air_quality", f"{work_dir}/raw/weather"
         for layer, name in ((air_layer, "air_readings"), (weather_layer, "weather_readings")):
-            if not files.exists(spark, layer):
-                files.write_partitioned(read_table(spark, tables_dir, name), layer, "run_date", keyed=False)
+            if not files.complete(spark, layer):
+                files.publish(read_table(spark, tables_dir, name), layer, "run_date")
         reland_air_run_date(spark, air_layer, air_payloads, cities, run_date, fill)
         reland_weather_run_date(spark, weather_layer, weather_payloads, cities, run_date, fill)
 
@@ -582,10 +601,6 @@ def run_daily_job(
             files.publish(files.read_partitioned(spark, air_layer, AIR_READINGS_SCHEMA), f"{publish_target}/air_quality", "run_date")
             files.publish(files.read_partitioned(spark, weather_layer, WEATHER_READINGS_SCHEMA), f"{publish_target}/weather", "run_date")
             files.publish(read_curated(spark, curated_dir), f"{publish_target}/processed", "date")
-    except Exception:
-        ledger.record_event(spark, events_path, run_id=run_id, kind="finish", status="failed", at=_now())
-        raise
-    try:
         run_quality_gate(
             spark,
             merge.read_metrics_table(spark, table_path),
@@ -596,8 +611,10 @@ def run_daily_job(
             fail_on_error=fail_on_quality,
             rows_processed=rows,
         )
-    finally:
-        events = read_table(spark, tables_dir, "run_events").unionByName(
-            spark.read.schema(RUN_EVENTS_SCHEMA).parquet(events_path)
-        )
+    except QualityGateFailed:  # its finish is recorded
+        raise
+    except Exception:
+        ledger.record_event(spark, events_path, run_id=run_id, kind="finish", status="failed", at=_now())
+        raise
+    events = read_table(spark, tables_dir, "run_events").unionByName(spark.read.schema(RUN_EVENTS_SCHEMA).parquet(events_path))
     return ledger.run_ledger(events.where(F.col("run_id") == F.lit(run_id)))

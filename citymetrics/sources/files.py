@@ -165,3 +165,13 @@ def exists(spark: SparkSession, path: str) -> bool:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
         raise
+
+
+def complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table stored by :func:`publish` or :func:`replace_partitioned` was written to its end.
+
+    Spark marks a folder once all its files are in place; a copy that was stopped
+    midway lacks the mark.
+    """
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)

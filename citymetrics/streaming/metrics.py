@@ -15,16 +15,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from citymetrics.functions import categorize_pm25
-from citymetrics.functions.numbers import mean_from_parts, mean_parts
 from citymetrics.operators import merge
-from citymetrics.operators.cleaning import clean_air, clean_weather
-from citymetrics.sources.files import exists, read_partitioned
+from citymetrics.operators.partials import both_feeds, day_parts, finish_days
+from citymetrics.sources.files import complete, exists, read_partitioned
 from citymetrics.tables import (
     AIR_READINGS_SCHEMA,
-    CURATED_COLUMNS,
     CURATED_SCHEMA,
     METRICS_SCHEMA,
     WEATHER_READINGS_SCHEMA,
@@ -33,46 +29,12 @@ from citymetrics.tables import (
 from citymetrics.streaming.sources import table_stream
 from citymetrics.workspace import new_location
 
-MEASURES = ["pm25", "pm10", "no2", "temperature", "humidity"]
-
-
-def reading_stream(air: DataFrame, weather: DataFrame) -> DataFrame:
-    """Clean rows of both feeds as one frame: city, date, five measures, is_air."""
-    none = F.lit(None).cast("double")
-    a = clean_air(air).select(
-        "city", "date", "pm25", "pm10", "no2", none.alias("temperature"), none.alias("humidity"),
-        F.lit(True).alias("is_air"),
-    )
-    w = clean_weather(weather).select(
-        "city", "date", none.alias("pm25"), none.alias("pm10"), none.alias("no2"), "temperature", "humidity",
-        F.lit(False).alias("is_air"),
-    )
-    return a.unionByName(w)
-
-
-def day_partials(readings: DataFrame) -> DataFrame:
-    """Per (city, date): air row count and the mean parts of every measure."""
-    parts = [p for m in MEASURES for p in mean_parts(m)]
-    return readings.groupBy("city", "date").agg(F.count_if(F.col("is_air")).alias("air_rows"), *parts)
-
-
-def finish_days(partials: DataFrame) -> DataFrame:
-    """Curated rows from partial sums; days without air readings give no row."""
-    means = [mean_from_parts(m).alias(f"{m}_avg") for m in MEASURES]
-    return (
-        partials.where(F.col("air_rows") > 0)
-        .select("city", "date", *means)
-        .withColumn("pollution_category", categorize_pm25(F.col("pm25_avg")))
-        .select(*CURATED_COLUMNS)
-    )
-
-
 def _start(spark: SparkSession, landing_dir: str, checkpoint_path: str, apply, available_now: bool, max_files):
     """Run the per-city-day partial aggregation over both feeds, handing each micro-batch to ``apply``."""
     air = table_stream(spark, landing_dir, "air_readings", AIR_READINGS_SCHEMA, max_files)
     weather = table_stream(spark, landing_dir, "weather_readings", WEATHER_READINGS_SCHEMA, max_files)
     writer = (
-        day_partials(reading_stream(air, weather))
+        day_parts(both_feeds(air, weather))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(apply)
@@ -141,7 +103,7 @@ def stream_upsert_metrics(
     """Upsert stream over everything landed in ``tables_dir``, into a copy of the stored metrics table."""
     root = new_location(spark, "stream-upsert")
     table_path = table_path or f"{root}/daily_metrics"
-    if not exists(spark, table_path):
+    if not complete(spark, table_path):
         merge.create_table(read_table(spark, tables_dir, "daily_metrics"), table_path)
     checkpoint_path = checkpoint_path or f"{root}/checkpoint"
     start_upsert_metrics(spark, tables_dir, table_path, checkpoint_path).awaitTermination()

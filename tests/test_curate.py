@@ -1,5 +1,7 @@
 import datetime as dt
 import math
+import random
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -29,6 +31,17 @@ def test_large_values_are_rounded_too(spark):
     assert got["A"]["pm25_avg"] == 1000000000000.13
 
 
+def test_means_are_exact_for_large_values(spark):
+    rng = random.Random(8)
+    groups = {f"c{i}": [round(rng.uniform(-1, 1) * 10 ** rng.uniform(10, 14), 1) for _ in range(rng.randint(1, 7))] for i in range(500)}
+    rows = [(city, D, repr(v), None, None) for city, values in groups.items() for v in values]
+    got = by_key(curate.daily_air_means(air(spark, rows)), "city")
+    for city, values in groups.items():
+        mean = sum(Fraction(repr(v)) for v in values) / len(values)
+        cents = int(abs(mean) * 100 + Fraction(1, 2)) * (1 if mean > 0 else -1)
+        assert got[city]["pm25_avg"] == float(Fraction(cents, 100)), values
+
+
 def test_only_real_times_of_day_follow_a_date(spark):
     a = air(spark, [("A", D + "T23:59:59Z", "1", None, None), ("B", D + "T24:10:00Z", "1", None, None), ("C", D + "\n", "1", None, None)])
     assert set(by_key(curate.daily_air_means(a), "city")) == {"A"}

@@ -156,9 +156,33 @@ def test_stream_upsert_matches_batch_merge(spark, tiny_dir):
 
 
 def test_daily_run_records_its_outcome(spark, tiny_dir, tmp_path):
+    # What a copy that was stopped midway leaves: a file, but no mark that all are there.
+    begun = read_table(spark, tiny_dir, "daily_metrics").limit(1)
+    begun.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(tmp_path / "run" / "daily_metrics" / "date=2025-01-01"))
     row = jobs.run_daily_job(spark, tiny_dir, run_id=R, work_dir=str(tmp_path / "run")).collect()
-    assert len(row) == 1 and row[0]["status"] in ("success", "failed") and row[0]["finished_at"] is not None
-    assert merge.read_metrics_table(spark, str(tmp_path / "run" / "daily_metrics")).count() > 0
+    stored = merge.read_metrics_table(spark, str(tmp_path / "run" / "daily_metrics"))
+    assert read_table(spark, tiny_dir, "daily_metrics").join(stored, ["city", "date"], "left_anti").count() == 0
+    assert stored.where("date = '2025-01-01'").count() == 0
+    passed = [r["passed"] for r in spark.read.parquet(str(tmp_path / "run" / "quality_log")).collect()]
+    assert len(passed) == 3 and [r["status"] for r in row] == ["success" if all(passed) else "failed"]
+    assert row[0]["finished_at"] is not None
+
+
+def test_a_broken_quality_step_ends_the_run_as_failed(spark, tiny_dir, tmp_path, monkeypatch):
+    def broken(metrics):
+        raise OSError("the quality log can not be written")
+
+    monkeypatch.setattr(jobs.quality, "quality_checks", broken)
+    with pytest.raises(OSError):
+        jobs.run_daily_job(spark, tiny_dir, run_id=R, work_dir=str(tmp_path / "run"))
+    events = spark.read.parquet(str(tmp_path / "run" / "run_events")).orderBy("at").collect()
+    assert [(e["kind"], e["status"]) for e in events] == [("start", "running"), ("finish", "failed")]
+
+
+def test_quality_gate_raises_unless_switched_off(spark, tiny_dir):
+    with pytest.raises(jobs.QualityGateFailed):
+        jobs.quality_gate(spark, tiny_dir)
+    assert jobs.quality_report(spark, tiny_dir).count() == 3
 
 
 def test_landing_as_json_lines(spark, tiny_dir, tmp_path):
