@@ -1,4 +1,4 @@
-"""Regional episodes, forecasts and validation over the stored tables."""
+"""Episodes, forecasts, estimates, outages and validation over the stored tables."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymetrics.operators import episodes, forecast, ledger, rules
+from citymetrics.operators import asof, episodes, forecast, ledger, neighbours, outages, rules, trends
+from citymetrics.plans.ingestion import PAYLOAD_REJECTS_SQL
 from citymetrics.plans.operations import RUN_LEDGER_SQL
-from citymetrics.plans.sql_parts import category_sql, day_sql, measure_sql
+from citymetrics.plans.sql_parts import category_sql, clean_air_sql, clean_weather_sql, day_sql, measure_sql
+from citymetrics.sources import payloads
 from citymetrics.tables import read_table
 from citymetrics.workspace import new_location
 
@@ -74,3 +76,50 @@ UNION ALL SELECT 'daily_metrics', unnest(['city_known', 'run_known', 'category_m
   pollution_category IS DISTINCT FROM {category_sql('pm25_avg')}, humidity_avg IS NOT NULL AND NOT (humidity_avg BETWEEN 0 AND 100)]) FROM daily_metrics)
 SELECT t AS table_name, rule, count(*) AS checked, count(*) FILTER (WHERE broken) AS failed, count(*) FILTER (WHERE broken) = 0 AS passed
 FROM broken GROUP BY ALL"""
+
+
+def fill_from_neighbours(spark: SparkSession, tables_dir: str, most: int = 5, within_km: float = 1000.0, out_dir: str | None = None) -> DataFrame:
+    """Estimate missing PM2.5 of tracked city days from the nearest cities that reported that day.
+
+    Writes ``error`` under ``out_dir``: how far such estimates are off on days whose value
+    is known, beside the error of the placeholders they could replace.
+    """
+    metrics, cities = read_table(spark, tables_dir, "daily_metrics"), read_table(spark, tables_dir, "cities")
+    error = neighbours.estimate_error(metrics, cities, most, within_km)
+    error.write.mode("overwrite").parquet(f"{out_dir or new_location(spark, 'neighbours')}/error")
+    return neighbours.estimate_days(neighbours.days_without_value(metrics, cities), metrics, cities, most, within_km)
+
+
+def weather_at_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every air reading with its city's weather as last landed before it."""
+    return asof.weather_at_landing(read_table(spark, tables_dir, "air_readings"), read_table(spark, tables_dir, "weather_readings"))
+
+
+WEATHER_AT_LANDING_SQL = f"""
+WITH a AS (SELECT DISTINCT reading_id, city, landed_at, pm25 FROM ({clean_air_sql()})),
+w AS (SELECT city, landed_at, max(reading_id) AS reading_id FROM ({clean_weather_sql()}) WHERE temperature IS NOT NULL OR humidity IS NOT NULL GROUP BY ALL),
+m AS (SELECT reading_id, any_value(temperature) AS temperature, any_value(humidity) AS humidity FROM ({clean_weather_sql()}) GROUP BY ALL)
+SELECT a.reading_id, a.city, a.landed_at, a.pm25, w.reading_id, w.landed_at, m.temperature, m.humidity
+FROM a ASOF LEFT JOIN w ON a.city = w.city AND a.landed_at >= w.landed_at LEFT JOIN m ON w.reading_id = m.reading_id"""
+
+
+def source_outages(spark: SparkSession, tables_dir: str, gap_minutes: float = 60.0) -> DataFrame:
+    """When each source was failing: spells of failed fetches with their span, extent and affected cities."""
+    feeds = {feed: read_table(spark, tables_dir, f"{feed}_payloads") for feed in ("air", "weather")}
+    fetches = reduce(DataFrame.unionByName, [payloads.fetch_outcomes(table, feed) for feed, table in feeds.items()])
+    return outages.source_outages(fetches, F.col("reason").isNotNull(), gap_minutes)
+
+
+SOURCE_OUTAGES_SQL = f"""
+WITH p AS (SELECT 'air' AS feed, * FROM air_payloads UNION ALL SELECT 'weather', * FROM weather_payloads),
+f AS (SELECT p.* FROM p JOIN ({PAYLOAD_REJECTS_SQL}) r ON p.feed = r.feed AND p.payload_id = r.payload_id),
+g AS (SELECT *, coalesce(fetched_at - lag(fetched_at) OVER (PARTITION BY feed ORDER BY fetched_at) >= INTERVAL 60 MINUTE, true) AS apart FROM f),
+n AS (SELECT *, sum(apart::INT) OVER (PARTITION BY feed ORDER BY fetched_at) AS spell FROM g),
+o AS (SELECT feed, min(fetched_at) AS s, max(fetched_at) AS e, count(*) AS failed,
+        coalesce(list_sort(list(DISTINCT city) FILTER (WHERE city IS NOT NULL)), []) AS cities FROM n GROUP BY feed, spell)
+SELECT feed, s, e, failed, (SELECT count(*) FROM p WHERE p.feed = o.feed AND p.fetched_at BETWEEN o.s AND o.e), cities FROM o"""
+
+
+def weather_adjusted_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly PM2.5 of every city with the effect of temperature and humidity taken out."""
+    return trends.weather_adjusted_trend(read_table(spark, tables_dir, "daily_metrics"))

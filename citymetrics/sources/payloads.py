@@ -136,6 +136,12 @@ def payload_rejects(air_payloads: DataFrame, weather_payloads: DataFrame) -> Dat
     return air_payload_rejects(air_payloads).unionByName(weather_payload_rejects(weather_payloads))
 
 
+def fetch_outcomes(payloads: DataFrame, feed: str) -> DataFrame:
+    """All payloads of one feed (``air`` or ``weather``) with the reason that rules each out, NULL for usable ones."""
+    staged = {"air": _air_stage, "weather": _weather_stage}[feed](payloads)
+    return staged.select(F.lit(feed).alias("feed"), "city", "fetched_at", F.col("_reason").alias("reason"))
+
+
 def payload_status_per_run_date(air_payloads: DataFrame, weather_payloads: DataFrame) -> DataFrame:
     """Per feed, run date, HTTP status and outcome ('ok' or the reject reason): payloads and their share of the day."""
 

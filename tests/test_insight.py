@@ -4,13 +4,14 @@ import datetime as dt
 import math
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citymetrics.operators import episodes, forecast, rules
+from citymetrics.operators import asof, episodes, forecast, outages, rules, trends
 from citymetrics.operators.places import city_cells, neighbouring_cities
 from citymetrics.plans import insight
-from citymetrics.tables import METRICS_SCHEMA, read_table
+from citymetrics.tables import AIR_READINGS_SCHEMA, METRICS_SCHEMA, WEATHER_READINGS_SCHEMA, read_table
 from tests.conftest import data_dir
 from tests.helpers import air, cities, metrics
 from tests.oracle import assert_same, duck
@@ -115,5 +116,73 @@ def test_metrics_rules(spark):
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_rule_counts_match_sql(spark, tables):
-    assert_same(insight.validate_layers(spark, data_dir(tables)), duck(data_dir(tables)), insight.VALIDATE_LAYERS_SQL)
+@pytest.mark.parametrize("job", ["validate_layers", "weather_at_landing", "source_outages"])
+def test_jobs_match_sql(spark, tables, job):
+    assert_same(getattr(insight, job)(spark, data_dir(tables)), duck(data_dir(tables)), getattr(insight, f"{job.upper()}_SQL"))
+
+
+def moment(hours):
+    return dt.datetime(2026, 6, 1) + dt.timedelta(hours=hours)
+
+
+def test_weather_is_the_latest_landed_by_then(spark):
+    landed = {1: ("A", 1.5), 2: ("A", 0.5), 3: ("A", 50.0), 4: ("B", 2.0), 5: ("A", 1.0)}
+    readings = spark.createDataFrame([(i, DAY, city, None, "1", None, None, "openaq", moment(t)) for i, (city, t) in landed.items()], AIR_READINGS_SCHEMA)
+    rows = [(7, "A", "1", 1.0), (8, "A", "2", 1.0), (9, "A", "x", 1.2), (6, "A", "3", 1.6), (10, "b", "4", 0.0)]
+    known = spark.createDataFrame([(i, DAY, city, None, t, None, "open-meteo", moment(at)) for i, city, t, at in rows], WEATHER_READINGS_SCHEMA)
+    got = {r["reading_id"]: (r["weather_reading_id"], r["temperature"]) for r in asof.weather_at_landing(readings.union(readings), known.union(known)).collect()}
+    assert got == {1: (8, 2.0), 2: (None, None), 3: (6, 3.0), 4: (None, None), 5: (8, 2.0)}
+
+
+def test_outages_end_after_a_full_gap_and_may_pass_midnight(spark):
+    failures = [("air", "A", 23.5), ("air", None, 24.4), ("air", "", 25.3), ("air", "A", 26.3), ("weather", "Z", 24.0)]
+    fetches = [(*f, True) for f in failures] + [("air", "B", 24.0, False), ("air", "B", 27.0, False)]
+    table = spark.createDataFrame([(feed, city, moment(t), bad) for feed, city, t, bad in fetches], "feed string, city string, fetched_at timestamp, bad boolean")
+    got = {tuple(r)[:5] + (tuple(r["cities"]),) for r in outages.source_outages(table, F.col("bad")).collect()}
+    assert got == {
+        ("air", moment(23.5), moment(25.3), 3, 4, ("", "A")), ("air", moment(26.3), moment(26.3), 1, 1, ("A",)),
+        ("weather", moment(24), moment(24), 1, 1, ("Z",)),
+    }
+
+
+def test_trend_matches_least_squares(spark, small_dir):
+    stored = read_table(spark, small_dir, "daily_metrics").toPandas()
+    good = stored["pm25_avg"].between(0, 1000) & np.isfinite(stored["temperature_avg"]) & np.isfinite(stored["humidity_avg"])
+    expected = {}
+    for city, days in stored[good].groupby("city"):
+        weather_then = days[["temperature_avg", "humidity_avg"]] - days[["temperature_avg", "humidity_avg"]].mean()
+        slopes, _, rank, _ = np.linalg.lstsq(np.column_stack((np.ones(len(days)), weather_then)), days["pm25_avg"], rcond=None)
+        adjusted = days["pm25_avg"] - weather_then @ slopes[1:]
+        for month, values in adjusted.groupby(days["date"].map(lambda d: d.replace(day=1))):
+            expected[city, month] = values.mean() if len(days) >= 10 and rank == 3 else None
+    got = {(r["city"], r["month"]): r["pm25_adjusted"] for r in insight.weather_adjusted_trend(spark, small_dir).collect()}
+    assert got.keys() == expected.keys() and all(got[k] == (v if v is None else pytest.approx(v)) for k, v in expected.items())
+
+
+def test_constant_weather_has_no_trend(spark):
+    rows = [("A", DAY + dt.timedelta(i), float(i), None, None, 20.0, float(i % 7), "Good", "r", None) for i in range(12)]
+    got = trends.weather_adjusted_trend(spark.createDataFrame(rows, METRICS_SCHEMA)).collect()
+    assert [(r["days"], r["pm25"], r["pm25_adjusted"]) for r in got] == [(12, 5.5, None)]
+
+
+def test_estimates_match_sorting_all_cities(spark, odd_dir, tmp_path):
+    got = insight.fill_from_neighbours(spark, odd_dir, out_dir=str(tmp_path)).collect()
+    stored, known = read_table(spark, odd_dir, "daily_metrics").collect(), read_table(spark, odd_dir, "cities").collect()
+    places = {r["city"]: (r["lat"], r["lon"]) for r in known if r["lat"] is not None and r["lon"] is not None}
+    value = {(r["city"], r["date"]): r["pm25_avg"] for r in stored if r["pm25_avg"] is not None and 0 <= r["pm25_avg"] <= 1000}
+    first, last = min(r["date"] for r in stored), max(r["date"] for r in stored)
+    expected = {}
+    for city in {r["city"] for r in known if r["tracked"]} & places.keys():
+        near = sorted((km(places[city], places[c]), c) for c in places if c != city)
+        for date in (first + dt.timedelta(i) for i in range((last - first).days + 1)):
+            if (city, date) not in value:
+                donors = [(far, value[c, date]) for far, c in near if far <= 1000 and (c, date) in value][:5]
+                expected[city, date] = donors
+    assert {(r["city"], r["date"]) for r in got} == expected.keys() and len(got) == len(expected)
+    for r in got:
+        donors = expected[r["city"], r["date"]]
+        assert r["donors"] == len(donors) and (r["pm25"] is None) == (not donors)
+        if donors:
+            assert r["pm25"] == pytest.approx(sum(v for _, v in donors) / len(donors)) and r["farthest_km"] == pytest.approx(donors[-1][0], abs=1e-3)
+    error = spark.read.parquet(str(tmp_path / "error")).first()
+    assert error["days"] > 0 and error["error"] > 0 and error["placeholder_error"] > 0
