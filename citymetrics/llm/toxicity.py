@@ -41,7 +41,7 @@ def _hashed(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     rolled, found = np.zeros(len(points), np.uint64), []
     for length in range(1, max(NGRAMS) + 1):
         # Bring the hash of the characters from each position one character further.
-        fits = len(points) - length + 1
+        fits = max(0, len(points) - length + 1)
         rolled = (rolled[:fits] ^ points[length - 1 :]) * np.uint64(0x9E3779B97F4A7C15)
         rolled ^= rolled >> np.uint64(29)
         if length in NGRAMS:

@@ -46,3 +46,5 @@ def test_one_kind_of_label_teaches_nothing(spark):
 def test_subwords_stay_within_their_word():
     bucket, counts = toxicity.subwords(["ab", "c", "ab"])
     assert counts.tolist() == [3, 1, 3] and bucket[:3].tolist() == bucket[4:].tolist()
+    # A single short word has fewer characters than the longest n-gram.
+    assert [toxicity.subwords([w])[1].tolist() for w in ("c", "ab", "abc")] == [[1], [3], [6]]
