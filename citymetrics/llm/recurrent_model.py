@@ -20,20 +20,33 @@ FREQUENT = CLASSES * CLASS_WORDS
 ENDINGS = 32
 
 #: Fewest and most streams read side by side in training, and the length from which a run of text is cut into more.
-STREAMS, STREAM_TOKENS = (16, 256), 1024
+STREAMS, STREAM_TOKENS = (16, 512), 1024
 #: Tokens per window of truncated backpropagation, step size.
 WINDOW, LEARNING_RATE = 16, 0.01
 #: Tokens of one document between which the state is carried when scoring.
 SCORE_WINDOW = 16
 
 
+# Both work in place: fresh arrays of this size cost more time than the arithmetic.
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+    x -= x.max(axis=-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=-1, keepdims=True)
+    return x
+
+
+def _linear(x: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    y = x @ weights
+    y += bias
+    return y
 
 
 class RecurrentModel:
@@ -57,8 +70,13 @@ class RecurrentModel:
         seen, kept = self.read[symbols], h @ self.carry
         gates = _sigmoid(seen[:, : 2 * HIDDEN] + kept[:, : 2 * HIDDEN])
         hold, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(seen[:, 2 * HIDDEN :] + reset * kept[:, 2 * HIDDEN :])
-        return new + hold * (h - new), hold, reset, new, kept[:, 2 * HIDDEN :]
+        new = reset * kept[:, 2 * HIDDEN :]
+        new += seen[:, 2 * HIDDEN :]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= hold
+        after += new
+        return after, hold, reset, new, kept[:, 2 * HIDDEN :]
 
     def parts(self) -> list[np.ndarray]:
         """All weights as views: one for each symbol that is read, the shared ones, two for each class of words."""
@@ -103,17 +121,21 @@ class RecurrentModel:
             states.append(steps[-1][0])
         out, goal = np.concatenate(states[1:]), targets.ravel()
         kind = np.where(goal < FREQUENT, goal // CLASS_WORDS, goal - FREQUENT + CLASSES)
-        wrong = _softmax(out @ self.to_class + self.class_bias)
+        wrong = _softmax(_linear(out, self.to_class, self.class_bias))
         wrong[np.arange(len(goal)), kind] -= 1
         slopes = {"to_class": out.T @ wrong, "class_bias": wrong.sum(axis=0)}
         back = wrong @ self.to_class.T
         slopes |= {"to_word": np.zeros_like(self.to_word), "word_bias": np.zeros_like(self.word_bias)}
-        for c in np.unique(kind[kind < CLASSES]):
-            rows = np.flatnonzero(kind == c)
-            wrong = _softmax(out[rows] @ self.to_word[c] + self.word_bias[c])
-            wrong[np.arange(len(rows)), goal[rows] % CLASS_WORDS] -= 1
-            slopes["to_word"][c], slopes["word_bias"][c] = out[rows].T @ wrong, wrong.sum(axis=0)
-            back[rows] += wrong @ self.to_word[c].T
+        order = np.argsort(kind.astype(np.int16), kind="stable")
+        edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
+        by_class, word, added = out[order[: edges[-1]]], goal[order] % CLASS_WORDS, np.empty((edges[-1], HIDDEN), np.float32)
+        for c in np.flatnonzero(np.diff(edges)):
+            rows = slice(edges[c], edges[c + 1])
+            wrong = _softmax(_linear(by_class[rows], self.to_word[c], self.word_bias[c]))
+            wrong[np.arange(len(wrong)), word[rows]] -= 1
+            slopes["to_word"][c], slopes["word_bias"][c] = by_class[rows].T @ wrong, wrong.sum(axis=0)
+            np.matmul(wrong, self.to_word[c].T, out=added[rows])
+        back[order[: edges[-1]]] += added
         back = back.reshape(len(symbols), -1, HIDDEN)
 
         slopes |= {"read": np.zeros_like(self.read), "carry": np.zeros_like(self.carry)}
@@ -124,13 +146,14 @@ class RecurrentModel:
             d_new = d * (1 - hold) * (1 - new**2)
             d_hold = d * (states[t] - new) * hold * (1 - hold)
             d_reset = d_new * kept * reset * (1 - reset)
-            inward[t] = np.concatenate((d_hold, d_reset, d_new), axis=1)
-            through = np.concatenate((d_hold, d_reset, d_new * reset), axis=1)
+            np.concatenate((d_hold, d_reset, d_new), axis=1, out=inward[t])
+            through = inward[t].copy()
+            through[:, 2 * HIDDEN :] *= reset
             slopes["carry"] += states[t].T @ through
             later = d * hold + through @ self.carry.T
-        order = np.argsort(symbols, axis=None, kind="stable")
-        seen, begins = np.unique(symbols.ravel()[order], return_index=True)
-        slopes["read"][seen] = np.add.reduceat(inward.reshape(-1, 3 * HIDDEN)[order], begins)
+        flat = symbols.ravel()
+        for column, slope in zip(np.ascontiguousarray(inward.reshape(-1, 3 * HIDDEN).T), slopes["read"].T):
+            slope[...] = np.bincount(flat, column, len(slope))
         return slopes, states[-1]
 
     def log_probabilities(self, texts: list[np.ndarray], start: int) -> list[float]:
@@ -161,14 +184,14 @@ class RecurrentModel:
 
     def _log_goal(self, out: np.ndarray, goal: np.ndarray) -> np.ndarray:
         kind = np.where(goal < FREQUENT, goal // CLASS_WORDS, goal - FREQUENT + CLASSES)
-        logits = out @ self.to_class + self.class_bias
         # States and weights keep outputs far below the range of exp, so no shift is needed.
-        found = logits[np.arange(len(goal)), kind] - np.log(np.exp(logits).sum(axis=1))
+        logits = _linear(out, self.to_class, self.class_bias)
+        found = logits[np.arange(len(goal)), kind] - np.log(np.exp(logits, out=logits).sum(axis=1))
         order = np.argsort(kind, kind="stable")
         edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
         for c in range(CLASSES):
             rows = order[edges[c] : edges[c + 1]]
             if len(rows):
-                logits = out[rows] @ self.to_word[c] + self.word_bias[c]
-                found[rows] += logits[np.arange(len(rows)), goal[rows] % CLASS_WORDS] - np.log(np.exp(logits).sum(axis=1))
+                logits = _linear(out[rows], self.to_word[c], self.word_bias[c])
+                found[rows] += logits[np.arange(len(rows)), goal[rows] % CLASS_WORDS] - np.log(np.exp(logits, out=logits).sum(axis=1))
         return found

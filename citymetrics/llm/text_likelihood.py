@@ -10,7 +10,9 @@ start to end.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +36,12 @@ BLOCK = (
 )
 
 
-def word_keys(text: str | None) -> np.ndarray:
-    """A 64-bit key for each lower-cased word, then END; the lowest bits tell the word's ending."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+def word_keys(words: list[bytes]) -> np.ndarray:
+    """A 64-bit key for each lower-cased word; the lowest bits tell the word's ending.  The empty word is END."""
     key = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     ending = np.fromiter(map(xxhash.xxh32_intdigest, [w[-3:] for w in words]), np.uint64, len(words))
     key = key // np.uint64(ENDINGS) * np.uint64(ENDINGS) + ending % np.uint64(ENDINGS)
-    return np.append(key, np.uint64(END)).view(np.int64)
+    return np.where(np.fromiter(map(bool, words), bool, len(words)), key, np.uint64(END)).view(np.int64)
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -49,18 +50,21 @@ def _blocks(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_parts(batches, most=BLOCK_CHARS):
             ids, _, learns = part.columns
-            keys = [word_keys(t) for t in texts]
-            sizes = np.array([len(k) for k in keys], np.int32)
-            words, tokens = np.unique(np.concatenate(keys), return_inverse=True)
+            # Words are numbered as they appear, so that only distinct ones need a key.
+            number = defaultdict(count().__next__)
+            read = [[*(t or "").encode("utf-8", "surrogatepass").lower().split(), b""] for t in texts]
+            sizes = np.array([len(r) for r in read], np.int32)
+            tokens = np.fromiter(map(number.__getitem__, chain.from_iterable(read)), np.int32, sizes.sum())
+            words = word_keys(list(number))
             counted = np.repeat(np.array(learns.fill_null(True)), sizes)
             row = {
-                "block": [xxhash.xxh3_64_intdigest(tokens.tobytes() + repr(ids[0].as_py()).encode()) >> 1],
+                "block": [xxhash.xxh3_64_intdigest(tokens.tobytes() + words.tobytes() + repr(ids[0].as_py()).encode()) >> 1],
                 "doc_ids": [ids],
                 "learns": [learns],
                 "sizes": [sizes],
                 "words": [words],
                 "counts": [np.bincount(tokens[counted], minlength=len(words))],
-                "tokens": [tokens.astype(np.int32).tobytes()],
+                "tokens": [tokens.tobytes()],
             }
             types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), *[pa.list_(pa.int64())] * 2, pa.binary()]
             yield pa.RecordBatch.from_pydict({n: pa.array(v, t) for (n, v), t in zip(row.items(), types)})
