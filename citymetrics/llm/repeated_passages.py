@@ -46,13 +46,23 @@ _BYTE = np.random.default_rng(5).integers(0, 1 << 63, 256, np.uint64)
 
 
 def _pack(values: np.ndarray | bytes) -> bytes:
-    return zstandard.compress(values if isinstance(values, bytes) else values.tobytes(), 3)
+    return zstandard.compress(values if isinstance(values, bytes) else values.tobytes(), 7)
 
 
 def _unpack(data: bytes | pa.Buffer, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
+def _pack_sorted(values: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as steps, byte by byte: the upper bytes of small steps compress to nothing."""
+    return _pack(np.diff(values, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T)
+
+
+def _unpack_sorted(data: bytes | pa.Buffer) -> np.ndarray:
+    steps = np.ascontiguousarray(_unpack(data, np.uint8).reshape(4, -1).T)
+    return np.cumsum(steps.view(np.uint32).ravel(), dtype=np.uint32)
+
+
 class _Hashes:
     """Hashes of any parts of a text, equal for equal bytes wherever they stand."""
 
@@ -147,7 +157,7 @@ def _shared_keys(blocks: DataFrame, parts: int) -> DataFrame:
             first = np.flatnonzero(np.concatenate(([True], np.diff(code) != 0))) if len(code) else np.empty(0, int)
             many = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first) if len(first) else np.empty(0, bool)
             code = code[first]
-            out = [(p, code[s].astype(np.uint32).tobytes(), many[s].tobytes()) for p, s in _groups(code >> np.uint64(32))]
+            out = [(p, _pack_sorted(code[s].astype(np.uint32)), many[s].tobytes()) for p, s in _groups(code >> np.uint64(32))]
             columns = list(zip(*out)) or [(), (), ()]
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array(columns[0], pa.int64()),
@@ -157,7 +167,7 @@ def _shared_keys(blocks: DataFrame, parts: int) -> DataFrame:
             })
 
     def shared(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(k, np.uint32) for k in table["keys"].to_pylist()]
+        lists = [_unpack_sorted(k) for k in table["keys"].to_pylist()]
         many = [np.frombuffer(m, bool) for m in table["many"].to_pylist()]
         found, counts = np.unique(np.concatenate([*lists, *[k[m] for k, m in zip(lists, many)]]), return_counts=True)
         found = found[counts > 1]
