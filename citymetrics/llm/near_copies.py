@@ -17,9 +17,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citymetrics.llm.components import connected_components
-from citymetrics.llm.rows import stored, text_parts
+from citymetrics.llm.rows import text_parts
 from citymetrics.llm.set_sketch import REGISTERS, jaccard, registers, shingle_set
+from citymetrics.operators.components import connected_components
+from citymetrics.workspace import stored
 
 #: Words in a shingle, and least overlap of linked documents in percent of the union, unless the caller says otherwise.
 SHINGLE_WORDS, LEAST_OVERLAP = 5, 80

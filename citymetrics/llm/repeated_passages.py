@@ -24,8 +24,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citymetrics.llm.rows import bounded_parts, stored
+from citymetrics.llm.rows import bounded_parts
 from citymetrics.llm.run_index import LONG, RunIndex
+from citymetrics.workspace import stored
 
 #: Bytes of the strings whose hashes file a stretch, and how many start in it.
 SHORT = 28

@@ -9,8 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from citymetrics.workspace import new_location
-
 #: Characters of text (or tokens) handled at once inside a task, whatever the row count.
 SLICE_CHARS = 500_000
 
@@ -55,14 +53,3 @@ def schema_with(df: DataFrame, added: str, without: tuple[str, ...] = ()) -> T.S
 def kept_columns(batch: pa.RecordBatch, schema: T.StructType) -> dict[str, pa.Array]:
     """The columns of a batch that an output schema keeps, by name."""
     return {n: batch.column(i) for i, n in enumerate(batch.schema.names) if n in set(schema.names)}
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table to the shared work folder and return it as read back.
-
-    Later steps then start from files that outlive any executor, and the planner
-    knows the table's true size when it chooses between join strategies.
-    """
-    path = new_location(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

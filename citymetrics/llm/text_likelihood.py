@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citymetrics.llm.recurrent_model import ENDINGS, FREQUENT, RecurrentModel
-from citymetrics.llm.rows import stored, text_parts
+from citymetrics.llm.rows import text_parts
+from citymetrics.workspace import stored
 
 #: The blocks are dealt into this many rounds of training; each block is read in one of them.
 ROUNDS = 4
