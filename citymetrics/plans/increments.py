@@ -1,4 +1,4 @@
-"""Daily curation that never rereads history.
+"""Daily jobs that build on what earlier runs stored instead of rereading history.
 
 For every run date, a store keeps the partial sums of the readings that landed with
 it: one row per city day they are dated on, whatever that day.  A run reads its own
@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citymetrics.operators import partials
+from citymetrics.operators import history, partials, summaries
 from citymetrics.plans import jobs
 from citymetrics.sources.files import exists
 from citymetrics.tables import read_table
@@ -47,9 +47,10 @@ def add_new_landings(spark: SparkSession, store: str, air: DataFrame, weather: D
         add_landings(store, *[feed.where(F.col("run_date").isin(run_dates)) for feed in (air, weather)], missing)
 
 
-def curated_days(spark: SparkSession, store: str) -> DataFrame:
-    """The curated rows of everything in the store."""
-    return partials.finish_days(partials.merge_parts(spark.read.parquet(store).where("city IS NOT NULL")))
+def curated_days(spark: SparkSession, store: str, until: dt.date | None = None) -> DataFrame:
+    """The curated rows of everything in the store, or of the run dates up to one."""
+    parts = spark.read.parquet(store).where("city IS NOT NULL")
+    return partials.finish_days(partials.merge_parts(parts if until is None else parts.where(F.col("run_date") <= F.lit(until))))
 
 
 def incremental_curation(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None, store: str | None = None) -> DataFrame:
@@ -70,3 +71,28 @@ def incremental_curation(spark: SparkSession, tables_dir: str, run_date: dt.date
         weather = jobs.fetched_weather(payloads[1], cities, run_date, fill=False)
         add_landings(store, air, weather, spark.createDataFrame([(run_date,)], "run_date date"))
     return curated_days(spark, store)
+
+
+def metrics_history(spark: SparkSession, tables_dir: str, run_dates: list[dt.date] | None = None, store: str | None = None) -> DataFrame:
+    """Every version of each metrics row over a series of loads.
+
+    Load 0 is the stored metrics table.  Each further load upserts what the readings up
+    to and including a run date give, by default the three latest.  ``history.metrics_as_of``
+    hands back the table after any load.
+    """
+    air, weather = read_table(spark, tables_dir, "air_readings"), read_table(spark, tables_dir, "weather_readings")
+    if run_dates is None:
+        run_dates = sorted(r["run_date"] for r in air.select("run_date").distinct().orderBy(F.desc("run_date")).limit(3).collect())
+    parts, store = new_location(spark, "city-day-parts"), store or new_location(spark, "metrics-history")
+    add_new_landings(spark, parts, air, weather)
+    history.add_load(spark, store, 0, read_table(spark, tables_dir, "daily_metrics"))
+    for load, run_date in enumerate(run_dates, 1):
+        history.add_load(spark, store, load, curated_days(spark, parts, run_date))
+    return history.versions(spark, store)
+
+
+def rolling_30day_percentiles(spark: SparkSession, tables_dir: str, days: int = 30, store: str | None = None) -> DataFrame:
+    """PM2.5 percentiles and reporting cities over the ``days`` days ending on each day, from stored daily summaries."""
+    store = store or new_location(spark, "daily-summaries")
+    summaries.add_summaries(store, read_table(spark, tables_dir, "air_readings"))
+    return summaries.summarise_ranges(spark, store, summaries.trailing_ranges(spark, store, days))

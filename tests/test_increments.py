@@ -1,13 +1,15 @@
 """Incremental curation against curating the whole raw tables again."""
 
 import datetime as dt
+import math
+from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
 
-from citymetrics.operators import curate, partials
+from citymetrics.operators import cleaning, curate, history, partials, summaries
 from citymetrics.plans import increments, jobs
-from citymetrics.tables import read_table
+from citymetrics.tables import CURATED_COLUMNS, read_table
 from tests.conftest import data_dir
 from tests.helpers import air, weather
 from tests.oracle import rows_of_spark
@@ -66,3 +68,56 @@ def test_parts_add_up_over_any_split(spark, tiny_dir):
     readings = partials.both_feeds(*feeds, ["reading_id"])
     parts = partials.day_parts(readings.withColumn("split", F.col("reading_id") % 3), ["split", "city", "date"]).drop("split")
     assert sorted(rows_of_spark(partials.finish_days(partials.merge_parts(parts))), key=repr) == sorted(rows_of_spark(curate.curate_daily_metrics(*feeds)), key=repr)
+
+
+def same(a, b):
+    return a == b or (a != a and b != b)
+
+
+def test_history_gives_back_the_table_after_every_load(spark, odd_dir, tmp_path):
+    store, names = str(tmp_path / "history"), CURATED_COLUMNS
+    got = [r.asDict() for r in increments.metrics_history(spark, odd_dir, store=store).collect()]
+    feeds = [read_table(spark, odd_dir, f"{name}_readings") for name in ("air", "weather")]
+    run_dates = sorted(r[0] for r in feeds[0].select("run_date").distinct().collect())[-3:]
+    table = {(r["city"], r["date"]): tuple(r)[2:8] for r in read_table(spark, odd_dir, "daily_metrics").select(*names).collect()}
+    versions = {(key, 0): values for key, values in table.items()}
+    for load, run_date in enumerate([None, *run_dates]):
+        if load:
+            batch = curate.curate_daily_metrics(*[f.where(F.col("run_date") <= F.lit(run_date)) for f in feeds])
+            for r in batch.collect():
+                key, values = (r["city"], r["date"]), tuple(r)[2:8]
+                if key not in table or not all(map(same, table[key], values)):
+                    table[key] = versions[key, load] = values
+        standing = {(r["city"], r["date"]): r for r in got if r["first_load"] <= load and (r["last_load"] is None or r["last_load"] >= load)}
+        assert standing.keys() == table.keys()
+        assert all(same(standing[k][c], v) for k, values in table.items() for c, v in zip(names[2:], values))
+    assert len(got) == len(versions) and {((r["city"], r["date"]), r["first_load"]) for r in got} == versions.keys()
+    assert history.metrics_as_of(spark, store, 0).count() == read_table(spark, odd_dir, "daily_metrics").count()
+
+
+def test_percentiles_of_any_range_from_daily_summaries(spark, small_dir, tmp_path):
+    store = str(tmp_path / "summaries")
+    got = increments.rolling_30day_percentiles(spark, small_dir, store=store).collect()
+    rows = cleaning.clean_air(read_table(spark, small_dir, "air_readings")).select("date", "city", "pm25").collect()
+    assert {r["last_date"] for r in got} == {r["date"] for r in rows}
+    for r in sorted(got)[::23]:
+        inside = [x for x in rows if r["first_date"] <= x["date"] <= r["last_date"]]
+        values = sorted(x["pm25"] for x in inside if x["pm25"] is not None and abs(x["pm25"]) < float("inf"))
+        assert (r["rows"], r["n"], (r["last_date"] - r["first_date"]).days) == (len(inside), len(values), 29)
+        for name, share in summaries.SHARES.items():
+            wanted, slack = math.ceil(share * len(values)), max(1, 0.01 * len(values))
+            ranks = bisect_left(values, r[name]) + 1, bisect_right(values, r[name])
+            assert r[name] in values and ranks[0] - slack <= wanted <= ranks[1] + slack
+        cities = len({x["city"] for x in inside})
+        assert abs(r["cities"] - cities) <= max(1, 0.1 * cities)
+    # Landing the same readings again counts nothing twice.
+    summaries.add_summaries(store, read_table(spark, small_dir, "air_readings"))
+    again = summaries.summarise_ranges(spark, store, summaries.trailing_ranges(spark, store, 30))
+    assert {tuple(r)[:4] for r in again.collect()} == {tuple(r)[:4] for r in got}
+
+
+def test_days_without_numbers_have_no_percentiles(spark, tmp_path):
+    store = str(tmp_path / "summaries")
+    summaries.add_summaries(store, landing(spark, FIRST, [("A", None, "NaN"), ("B", None, None)]))
+    got = summaries.summarise_ranges(spark, store, summaries.trailing_ranges(spark, store, 3)).collect()
+    assert [tuple(r)[2:] for r in got] == [(2, 0, None, None, None, 2)]
