@@ -556,6 +556,7 @@ def run_daily_job(
     fail_on_quality: bool = False,
     publish_target: str | None = None,
     fill: bool = True,
+    loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
     """One daily run as one Spark application.
 
@@ -596,7 +597,7 @@ def run_daily_job(
         )
         table_path = _seed_metrics(spark, tables_dir, f"{work_dir}/daily_metrics")
         batch = read_curated_csv(spark, curated_dir)
-        rows = merge.upsert(spark, table_path, batch, run_id, _now())
+        rows = merge.upsert(spark, table_path, batch, run_id, loaded_at or _now())
         if publish_target:
             files.publish(files.read_partitioned(spark, air_layer, AIR_READINGS_SCHEMA), f"{publish_target}/air_quality", "run_date")
             files.publish(files.read_partitioned(spark, weather_layer, WEATHER_READINGS_SCHEMA), f"{publish_target}/weather", "run_date")
@@ -618,3 +619,27 @@ def run_daily_job(
         raise
     events = read_table(spark, tables_dir, "run_events").unionByName(spark.read.schema(RUN_EVENTS_SCHEMA).parquet(events_path))
     return ledger.run_ledger(events.where(F.col("run_id") == F.lit(run_id)))
+
+
+def consecutive_daily_runs(
+    spark: SparkSession,
+    tables_dir: str,
+    runs: list[tuple[dt.date, str, dt.datetime]] | None = None,
+    work_dir: str | None = None,
+    publish_target: str | None = None,
+    fill: bool = False,
+) -> DataFrame:
+    """Daily runs in a row on the same lasting tables; returns the metrics table after the last one.
+
+    ``runs`` names each run's date, id and load time; by default the two latest payload
+    run dates are run now.  A run whose quality checks fail is recorded as failed and the next one
+    still starts; a run that breaks raises its error.
+    """
+    work_dir = work_dir or new_location(spark, "daily-runs")
+    if runs is None:
+        dates = [read_table(spark, tables_dir, f"{feed}_payloads").select("run_date") for feed in ("air", "weather")]
+        latest = dates[0].union(dates[1]).distinct().orderBy(F.desc("run_date")).limit(2).collect()
+        runs = [(r["run_date"], _run_id("daily"), _now()) for r in reversed(latest)]
+    for run_date, run_id, loaded_at in runs:
+        run_daily_job(spark, tables_dir, run_id, run_date, work_dir, publish_target=publish_target, fill=fill, loaded_at=loaded_at)
+    return merge.read_metrics_table(spark, _seed_metrics(spark, tables_dir, f"{work_dir}/daily_metrics"))

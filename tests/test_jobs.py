@@ -185,6 +185,22 @@ def test_quality_gate_raises_unless_switched_off(spark, tiny_dir):
     assert jobs.quality_report(spark, tiny_dir).count() == 3
 
 
+def test_consecutive_runs_build_on_each_other(spark, tiny_dir, tmp_path):
+    air_payloads, weather_payloads, cities = (read_table(spark, tiny_dir, n) for n in ("air_payloads", "weather_payloads", "cities"))
+    dates = sorted(r[0] for r in air_payloads.select("run_date").distinct().collect())[-2:]
+    runs = [(d, f"run-{i}", T + dt.timedelta(days=i)) for i, d in enumerate(dates)]
+    got = jobs.consecutive_daily_runs(spark, tiny_dir, runs, str(tmp_path / "work"), str(tmp_path / "published"))
+    air, weather = (read_table(spark, tiny_dir, f"{n}_readings") for n in ("air", "weather"))
+    expected = {(r["city"], r["date"]): tuple(r)[2:9] for r in read_table(spark, tiny_dir, "daily_metrics").collect()}
+    for run_date, run_id, _ in runs:
+        air = air.where(F.col("run_date") != F.lit(run_date)).unionByName(jobs.fetched_air(air_payloads, cities, run_date, fill=False))
+        weather = weather.where(F.col("run_date") != F.lit(run_date)).unionByName(jobs.fetched_weather(weather_payloads, cities, run_date, fill=False))
+        expected |= {(r["city"], r["date"]): (*tuple(r)[2:], run_id) for r in curate.curate_daily_metrics(air, weather).collect()}
+    assert {(r["city"], r["date"]): repr(tuple(r)[2:9]) for r in got.collect()} == {k: repr(v) for k, v in expected.items()}
+    assert spark.read.parquet(str(tmp_path / "work" / "quality_log")).count() == 6
+    assert spark.read.parquet(str(tmp_path / "published" / "processed")).count() > 0
+
+
 def test_landing_as_json_lines(spark, tiny_dir, tmp_path):
     cities = read_table(spark, tiny_dir, "cities")
     ap = read_table(spark, tiny_dir, "air_payloads")
