@@ -36,10 +36,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
+def _exp_sums(x: np.ndarray) -> np.ndarray:
+    """Replace all numbers by their exponentials and return each row's sum.
+
+    States and weights keep outputs far below the range of exp, so no shift is needed.
+    """
+    return np.exp(x, out=x) @ np.ones(x.shape[1], x.dtype)
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
+    sums = _exp_sums(x)
+    x /= sums[:, None]
     return x
 
 
@@ -119,7 +126,8 @@ class RecurrentModel:
         for row in symbols:
             steps.append(self._step(states[-1], row))
             states.append(steps[-1][0])
-        out, goal = np.concatenate(states[1:]), targets.ravel()
+        held, goal = np.concatenate(states), targets.ravel()
+        before, out = held[: len(goal)], held[len(h) :]
         kind = np.where(goal < FREQUENT, goal // CLASS_WORDS, goal - FREQUENT + CLASSES)
         wrong = _softmax(_linear(out, self.to_class, self.class_bias))
         wrong[np.arange(len(goal)), kind] -= 1
@@ -138,19 +146,21 @@ class RecurrentModel:
         back[order[: edges[-1]]] += added
         back = back.reshape(len(symbols), -1, HIDDEN)
 
-        slopes |= {"read": np.zeros_like(self.read), "carry": np.zeros_like(self.carry)}
         later, inward = np.zeros_like(h), np.empty((*symbols.shape, 3 * HIDDEN), np.float32)
+        through = np.empty_like(inward)
         for t in range(len(symbols) - 1, -1, -1):
             _, hold, reset, new, kept = steps[t]
-            d = back[t] + later
-            d_new = d * (1 - hold) * (1 - new**2)
-            d_hold = d * (states[t] - new) * hold * (1 - hold)
-            d_reset = d_new * kept * reset * (1 - reset)
-            np.concatenate((d_hold, d_reset, d_new), axis=1, out=inward[t])
-            through = inward[t].copy()
-            through[:, 2 * HIDDEN :] *= reset
-            slopes["carry"] += states[t].T @ through
-            later = d * hold + through @ self.carry.T
+            d = back[t]
+            d += later
+            d_hold, d_reset, d_new = (inward[t][:, i * HIDDEN : (i + 1) * HIDDEN] for i in range(3))
+            np.multiply(d * (1 - hold), 1 - new**2, out=d_new)
+            np.multiply(d * (states[t] - new), hold * (1 - hold), out=d_hold)
+            np.multiply(d_new * kept, reset * (1 - reset), out=d_reset)
+            through[t] = inward[t]
+            through[t][:, 2 * HIDDEN :] *= reset
+            later = through[t] @ self.carry.T
+            later += d * hold
+        slopes |= {"read": np.zeros_like(self.read), "carry": before.T @ through.reshape(-1, 3 * HIDDEN)}
         flat = symbols.ravel()
         for column, slope in zip(np.ascontiguousarray(inward.reshape(-1, 3 * HIDDEN).T), slopes["read"].T):
             slope[...] = np.bincount(flat, column, len(slope))
@@ -184,14 +194,13 @@ class RecurrentModel:
 
     def _log_goal(self, out: np.ndarray, goal: np.ndarray) -> np.ndarray:
         kind = np.where(goal < FREQUENT, goal // CLASS_WORDS, goal - FREQUENT + CLASSES)
-        # States and weights keep outputs far below the range of exp, so no shift is needed.
         logits = _linear(out, self.to_class, self.class_bias)
-        found = logits[np.arange(len(goal)), kind] - np.log(np.exp(logits, out=logits).sum(axis=1))
+        found = logits[np.arange(len(goal)), kind] - np.log(_exp_sums(logits))
         order = np.argsort(kind, kind="stable")
         edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
         for c in range(CLASSES):
             rows = order[edges[c] : edges[c + 1]]
             if len(rows):
                 logits = _linear(out[rows], self.to_word[c], self.word_bias[c])
-                found[rows] += logits[np.arange(len(rows)), goal[rows] % CLASS_WORDS] - np.log(np.exp(logits, out=logits).sum(axis=1))
+                found[rows] += logits[np.arange(len(rows)), goal[rows] % CLASS_WORDS] - np.log(_exp_sums(logits))
         return found
