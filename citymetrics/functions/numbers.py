@@ -31,7 +31,7 @@ def parse_measure(text: Column) -> Column:
 
 # Values below the first bound are summed as whole millionths.  Larger ones, below the second, are
 # split into whole millions and the rest, so that all sums stay fast 64-bit integers.
-_COMMON, _EXACT = "1e6", "1e20"
+_COMMON, _EXACT = "1e6D", "1e20D"
 _PARTS = "nkuhs"
 
 
@@ -39,8 +39,10 @@ def _sums(column: str) -> dict[str, str]:
     """Aggregates that a rounded mean is made of; all of them can be added up across groups."""
     c = f"`{column}`"
     large, decimal = f"abs({c}) >= {_COMMON} AND abs({c}) < {_EXACT}", f"try_cast({c} AS DECIMAL(26,6))"
+    # Exact for values with up to six decimals, and much faster than a decimal.
+    common = f"CAST({c} * 1e6D + CASE WHEN {c} < 0 THEN -0.5D ELSE 0.5D END AS BIGINT)"
     micros = (
-        f"CASE WHEN abs({c}) < {_COMMON} THEN CAST(try_cast({c} AS DECIMAL(18,6)) * 1000000 AS BIGINT) "
+        f"CASE WHEN abs({c}) < {_COMMON} THEN {common} "
         f"WHEN {large} THEN CAST({decimal} % 1000000 * 1000000 AS BIGINT) ELSE 0L END"
     )
     return {
