@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -32,12 +33,17 @@ from citymetrics.workspace import stored
 SHORT = 28
 PLACES = LONG - SHORT + 1
 #: Bytes of text in a block, and about how many text bytes share a part of the keys, then of the strings.
-BLOCK_BYTES, KEY_PART_BYTES, STRING_PART_BYTES = 3_000_000, 6_000_000, 2_000_000
+#: Every block has a row for every part, so both are as large as a task can hold.
+BLOCK_BYTES, KEY_PART_BYTES, STRING_PART_BYTES = 16_000_000, 48_000_000, 12_000_000
+#: Small tables are cut into up to so many parts, so that many tasks share the work.
+FEW_PARTS = 128
+#: Bytes of text that are hashed, and of strings that are indexed, at once: few enough for a processor's cache.
+HASH_BYTES, INDEX_BYTES = 300_000, 300_000
 #: Owner of a document without an id: after all others.
 NOBODY = np.iinfo(np.int64).max - 1
 
 
-@lru_cache(2)
+@lru_cache(4)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     base = 0x9E3779B97F4A7C15
     return tuple(np.cumprod(np.full(1 << bits, b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
@@ -68,24 +74,44 @@ class _Hashes:
     """Hashes of any parts of a text, equal for equal bytes wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        # At least a block's powers, so that texts of all usual sizes share them.
-        up, self.down = _powers(max(BLOCK_BYTES, len(data)).bit_length())
+        # At least the powers for the usual size, so that all smaller texts share them.
+        up, self.down = _powers(max(HASH_BYTES, len(data)).bit_length())
         self.sums = np.concatenate(([np.uint64(0)], np.cumsum(_BYTE[data] * up[: len(data)])))
 
     def of(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         return (self.sums[start + size] - self.sums[start]) * self.down[start]
 
 
+def _spans(edges: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Neighbouring items joined up to a size of ``most``; a larger item stays alone.
+
+    ``edges`` holds the sizes summed up, from 0 on.
+    """
+    a = 0
+    while a < len(edges) - 1:
+        b = max(a + 1, int(np.searchsorted(edges, edges[a] + most, side="right")) - 1)
+        yield a, b
+        a = b
+
+
 class _Runs:
-    """Runs of neighbouring stretches with one key: ``key``, ``start`` and ``size`` (stretches, at most PLACES)."""
+    """Runs of neighbouring stretches with one key in a block.
+
+    ``key``, ``start``, ``size`` (stretches, at most PLACES), and the ``digest`` of all bytes of the run.
+    """
 
     def __init__(self, data: np.ndarray, sizes: np.ndarray):
+        edges = np.concatenate(([0], np.cumsum(sizes)))
+        found = [self._find(data[edges[a] : edges[b]], sizes[a:b], edges[a]) for a, b in _spans(edges, HASH_BYTES)]
+        self.key, self.start, self.size, self.digest = (np.concatenate(c) for c in zip(*found))
+
+    @staticmethod
+    def _find(data: np.ndarray, sizes: np.ndarray, offset: int) -> tuple[np.ndarray, ...]:
         n = len(data)
-        self.hashes = _Hashes(data)
-        self.key = self.start = self.size = np.empty(0, np.int64)
         if n < LONG:
-            return
-        least = self.hashes.of(np.arange(n - SHORT + 1), SHORT)
+            return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+        hashes = _Hashes(data)
+        least = hashes.of(np.arange(n - SHORT + 1), SHORT)
         least = (least ^ (least >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         reach = 1
         while reach * 2 <= PLACES:
@@ -102,9 +128,9 @@ class _Runs:
         pieces = -(-size // PLACES)
         which = np.repeat(np.arange(len(start)), pieces)
         part = np.arange(len(which)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        self.start = start[which] + part * PLACES
-        self.size = np.minimum(size[which] - part * PLACES, PLACES)
-        self.key = least[self.start]
+        start = start[which] + part * PLACES
+        size = np.minimum(size[which] - part * PLACES, PLACES)
+        return least[start], start + offset, size, hashes.of(start, size + LONG - 1)
 
 
 def _groups(values: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -114,21 +140,34 @@ def _groups(values: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(values[a]), slice(a, b)
 
 
+def _block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    doc_ids = pa.concat_arrays([p.column(0) for p in parts])
+    texts = [x or b"" for p in parts for x in p.column(1).to_pylist()]
+    data = b"".join(texts)
+    name = xxhash.xxh3_64_intdigest(data + repr(doc_ids.to_pylist()).encode()) >> 1
+    return pa.RecordBatch.from_pydict({
+        "block": pa.array([name], pa.int64()),
+        "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+        "sizes": pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
+        "length": pa.array([len(data)], pa.int64()),
+        "data": pa.array([_pack(data)], pa.binary()),
+    })
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, length = [], 0
         for batch in batches:
-            sizes = [len(x.as_buffer()) if x.is_valid else 0 for x in batch.column(1)]
+            sizes = pc.binary_length(batch.column(1)).fill_null(0).to_pylist()
             for part in bounded_parts(batch, sizes, BLOCK_BYTES):
-                texts = [x or b"" for x in part.column(1).to_pylist()]
-                data = b"".join(texts)
-                name = xxhash.xxh3_64_intdigest(data + repr(part.column(0).to_pylist()).encode()) >> 1
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([name], pa.int64()),
-                    "doc_ids": pa.array([part.column(0)], pa.list_(pa.int64())),
-                    "sizes": pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
-                    "length": pa.array([len(data)], pa.int64()),
-                    "data": pa.array([_pack(data)], pa.binary()),
-                })
+                size = pc.sum(pc.binary_length(part.column(1))).as_py() or 0
+                if held and length + size > BLOCK_BYTES:
+                    yield _block(held)
+                    held, length = [], 0
+                held.append(part)
+                length += size
+        if held:
+            yield _block(held)
 
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return rows.mapInArrow(run, "block long, doc_ids array<long>, sizes array<long>, length long, data binary")
@@ -197,7 +236,7 @@ def _strings(blocks: DataFrame, shared: DataFrame, parts: int, string_parts: int
             chosen = chosen[np.argsort(part, kind="stable")]
             part = np.sort(part)
             start, length, owner = runs.start[chosen], runs.size[chosen] + LONG - 1, np.repeat(owners, sizes)[runs.start[chosen]]
-            digest = runs.hashes.of(start, length)
+            digest = runs.digest[chosen]
             for p, s in _groups(part):
                 _, first, which = np.unique(digest[s], return_index=True, return_inverse=True)
                 a, size = start[s][first], length[s][first]
@@ -215,6 +254,16 @@ def _strings(blocks: DataFrame, shared: DataFrame, parts: int, string_parts: int
     return blocks.join(found, "block").mapInArrow(cut, schema)
 
 
+def _first_owners(texts: np.ndarray, start: np.ndarray, size: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For strings given by their places in ``texts``: the first owner of each of their stretches."""
+    ends = np.cumsum(size + 1) - 1
+    text = np.zeros(ends[-1] + 1, np.int16)
+    inside = np.ones(len(text), bool)
+    inside[ends] = False
+    text[inside] = texts[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())].astype(np.int16) + 1
+    return RunIndex(text, ends, owners).first_owners()
+
+
 def _judge(table: pa.Table) -> pa.Table:
     """Per block, the places of strings and a bit for each stretch in them that an earlier document has."""
     read = lambda name, kind: [_unpack(b, kind) for b in table[name].to_pylist()]
@@ -233,21 +282,40 @@ def _judge(table: pa.Table) -> pa.Table:
     # A key with one string only needs no index: all its stretches have the string's first owner.
     _, key, strings = np.unique(np.concatenate(read("keys", np.uint32))[first], return_inverse=True, return_counts=True)
     varied = np.flatnonzero(strings[key] > 1)
-    if len(varied):
-        size = lengths[first[varied]]
-        start = (np.cumsum(lengths) - lengths)[first[varied]]
-        ends = np.cumsum(size + 1) - 1
-        text = np.zeros(ends[-1] + 1, np.int16)
-        inside = np.ones(len(text), bool)
-        inside[ends] = False
-        text[inside] = texts[np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())].astype(np.int16) + 1
-        owner = RunIndex(text, ends, least[varied]).first_owners()
-        found[varied, : owner.shape[1]] = owner
+    varied = varied[np.argsort(key[varied], kind="stable")]
+    # Equal stretches have equal keys, so strings are indexed a few keys at a time.
+    edges = np.concatenate(([0], np.flatnonzero(np.diff(key[varied], append=-1)) + 1))
+    held = np.concatenate(([0], np.cumsum(lengths[first[varied]])))
+    for a, b in _spans(held[edges], INDEX_BYTES):
+        some = varied[edges[a] : edges[b]]
+        owner = _first_owners(texts, (np.cumsum(lengths) - lengths)[first[some]], lengths[first[some]], least[some])
+        found[some, : owner.shape[1]] = owner
     bit = np.int64(1) << np.arange(PLACES)
     masks = [((found[n] < o[:, None]) @ bit) for n, o in zip(numbers, owners)]
     return pa.table({"block": table["block"], "places": table["places"], "masks": pa.array([_pack(m) for m in masks], pa.binary())})
 
 
+def _without_repeats(doc_ids: pa.Array, sizes: np.ndarray, data: np.ndarray, opens: np.ndarray) -> pa.RecordBatch:
+    """What is left of documents when the stretches that start at ``opens`` are removed."""
+    passed = np.cumsum(opens)
+    passed[LONG:] -= passed[:-LONG].copy()
+    gone = passed > 0
+    edges = np.concatenate(([0], np.cumsum(sizes)))
+    begins = gone & np.concatenate(([True], ~gone[:-1]))[: len(gone)]
+    begins[edges[:-1][sizes > 0]] = gone[edges[:-1][sizes > 0]]
+    count = lambda flags: np.diff(np.concatenate(([0], np.cumsum(flags)))[edges])
+    kept = data[~gone].tobytes()
+    removed = count(gone)
+    cuts = np.concatenate(([0], np.cumsum(sizes - removed))).tolist()
+    return pa.RecordBatch.from_pydict({
+        "doc_id": doc_ids,
+        "n_bytes": pa.array(sizes, pa.int64()),
+        "n_removed": pa.array(removed, pa.int64()),
+        "n_spans": pa.array(count(begins), pa.int64()),
+        "kept": pa.array([kept[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()),
+    })
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and the ``kept`` bytes of every document.
 
@@ -257,34 +325,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     blocks = stored(_blocks(docs), "passage-blocks")
     total = blocks.agg(F.sum("length")).first()[0] or 0
-    parts, string_parts = total // KEY_PART_BYTES + 1, total // STRING_PART_BYTES + 1
+    few = min(FEW_PARTS, total // 2_000_000)
+    parts, string_parts = (max(few, total // size) + 1 for size in (KEY_PART_BYTES, STRING_PART_BYTES))
     strings = _strings(blocks, _shared_keys(blocks, parts), parts, string_parts)
     verdicts = strings.groupBy("part").applyInArrow(_judge, "block long, places binary, masks binary")
     verdicts = verdicts.groupBy("block").agg(F.collect_list(F.struct("places", "masks")).alias("verdicts"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, data, sizes, _ in _opened(batches):
-            repeated = np.zeros(len(data) + LONG, np.int64)
-            for v in row["verdicts"].as_py() or ():
-                places, masks = np.cumsum(_unpack(v["places"], np.int32)), _unpack(v["masks"], np.int64)
+            opens = np.zeros(len(data), bool)
+            verdicts = row["verdicts"].as_py() or ()
+            if verdicts:
+                places = np.concatenate([np.cumsum(_unpack(v["places"], np.int32)) for v in verdicts])
+                masks = np.concatenate([_unpack(v["masks"], np.int64) for v in verdicts])
                 for i in range(PLACES):
-                    repeated[places[masks >> i & 1 == 1] + i] = 1
-            passed = np.cumsum(repeated)
-            passed[LONG:] -= passed[:-LONG].copy()
-            gone = passed[: len(data)] > 0
+                    opens[places[masks >> i & 1 == 1] + i] = True
             edges = np.concatenate(([0], np.cumsum(sizes)))
-            begins = gone & np.concatenate(([True], ~gone[:-1]))
-            begins[edges[:-1][sizes > 0]] = gone[edges[:-1][sizes > 0]]
-            count = lambda flags: np.diff(np.concatenate(([0], np.cumsum(flags)))[edges])
-            kept = data[~gone].tobytes()
-            removed = count(gone)
-            cuts = np.concatenate(([0], np.cumsum(sizes - removed))).tolist()
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": row["doc_ids"].values,
-                "n_bytes": pa.array(sizes, pa.int64()),
-                "n_removed": pa.array(removed, pa.int64()),
-                "n_spans": pa.array(count(begins), pa.int64()),
-                "kept": pa.array([kept[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary()),
-            })
+            for a, b in _spans(edges, HASH_BYTES):
+                yield _without_repeats(row["doc_ids"].values[a:b], sizes[a:b], data[edges[a] : edges[b]], opens[edges[a] : edges[b]])
 
     return blocks.join(verdicts, "block", "left").mapInArrow(finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

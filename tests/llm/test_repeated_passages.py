@@ -35,3 +35,17 @@ def test_removal_matches_a_full_lookup(spark):
         assert bytes(got[doc_id]["kept"]) == data[~gone].tobytes()
         assert (got[doc_id]["n_removed"], got[doc_id]["n_spans"]) == (gone.sum(), (np.diff(gone.astype(int), prepend=0) == 1).sum())
     assert got[200]["n_bytes"] == 0 and repeated_passages.remove_repeats(table.limit(0)).count() == 0
+
+
+def test_short_documents_share_a_block_and_long_ones_are_read_in_steps(spark):
+    # Every part of the keys has a row for every block, so blocks must not stay small when record batches are.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        short = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text")).coalesce(1)
+        assert repeated_passages._blocks(short).count() == 1
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    text = np.random.default_rng(3).choice(np.frombuffer(b"abcdefgh", np.uint8), 4_000_000).tobytes().decode()
+    rows = [(1, text), (2, f"-{text[500_000:3_900_000]}-"), (3, "short"), (4, f"{text[:60]}-{text[-49:]}")]
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert {r["doc_id"]: (r["n_removed"], r["n_spans"]) for r in got} == {1: (0, 0), 2: (3_400_000, 1), 3: (0, 0), 4: (60, 1)}
