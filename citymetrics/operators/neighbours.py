@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citymetrics.operators.forecast import usable
 from citymetrics.operators.gaps import impute_air
 from citymetrics.operators.places import city_cells, neighbouring_cities
+from citymetrics.workspace import stored
 
 
 def known_days(metrics: DataFrame) -> DataFrame:
@@ -29,13 +32,31 @@ def estimate_days(days: DataFrame, metrics: DataFrame, cities: DataFrame, most:
     At most ``most`` cities count, none farther than ``within_km``; equally near ones go
     by name.  ``donors`` is their number and ``farthest_km`` the distance of the last
     one.  A day without donors stays, without an estimate.
+
+    Most days find enough donors among the first few neighbours.  Only the others look
+    at more, four times as many in each step, so that the work hardly depends on how
+    many cities lie within the distance.
     """
+    days, known = stored(days, "days"), known_days(metrics).withColumnRenamed("city", "neighbour")
+    of_city = Window.partitionBy("city")
     near = neighbouring_cities(city_cells(cities, within_km), within_km)
-    offers = days.join(near, "city").join(known_days(metrics).withColumnRenamed("city", "neighbour"), ["neighbour", "date"])
-    place = F.row_number().over(Window.partitionBy("city", "date").orderBy("km", "neighbour"))
-    taken = offers.withColumn("place", place).where(F.col("place") <= most)
-    found = taken.groupBy("city", "date").agg(F.avg("value").alias("pm25"), F.count("*").cast("int").alias("donors"), F.max("km").alias("farthest_km"))
-    return days.join(found, ["city", "date"], "left").select("city", "date", "pm25", F.coalesce("donors", F.lit(0)).alias("donors"), "farthest_km")
+    near = near.withColumn("place", F.row_number().over(of_city.orderBy("km", "neighbour"))).withColumn("others", F.count("*").over(of_city))
+    near = stored(near, "neighbours")
+    all_places = near.agg(F.max("place")).first()[0] or 0
+    seen, reach, found, pending = 0, 2 * most, [], days
+    while not found or seen < all_places:
+        options = near.where((F.col("place") <= reach) & (F.col("others") > seen))
+        offers = pending.join(options, "city").join(known, ["neighbour", "date"]).select("city", "date", "place", "km", "value", "others")
+        rank = F.row_number().over(Window.partitionBy("city", "date").orderBy("place"))
+        best = offers.withColumn("rank", rank).where(F.col("rank") <= most).groupBy("city", "date").agg(
+            F.avg("value").alias("pm25"), F.count("*").cast("int").alias("donors"), F.max("km").alias("farthest_km"), F.max("others").alias("others")
+        )
+        settled = best.where((F.col("donors") >= most) | (F.col("others") <= reach)).drop("others")
+        found.append(stored(settled, "estimates"))
+        pending = pending.join(found[-1], ["city", "date"], "left_anti")
+        seen, reach = reach, 4 * reach
+    estimates = days.join(reduce(DataFrame.union, found), ["city", "date"], "left")
+    return estimates.select("city", "date", "pm25", F.coalesce("donors", F.lit(0)).alias("donors"), "farthest_km")
 
 
 def estimate_error(metrics: DataFrame, cities: DataFrame, most: int = 5, within_km: float = 1000.0) -> DataFrame:

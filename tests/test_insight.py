@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citymetrics.operators import asof, episodes, forecast, outages, rules, trends
+from citymetrics.operators import asof, episodes, forecast, neighbours, outages, rules, trends
 from citymetrics.operators.places import city_cells, neighbouring_cities
 from citymetrics.plans import insight
 from citymetrics.tables import AIR_READINGS_SCHEMA, METRICS_SCHEMA, WEATHER_READINGS_SCHEMA, read_table
@@ -186,3 +186,15 @@ def test_estimates_match_sorting_all_cities(spark, odd_dir, tmp_path):
             assert r["pm25"] == pytest.approx(sum(v for _, v in donors) / len(donors)) and r["farthest_km"] == pytest.approx(donors[-1][0], abs=1e-3)
     error = spark.read.parquet(str(tmp_path / "error")).first()
     assert error["days"] > 0 and error["error"] > 0 and error["placeholder_error"] > 0
+
+
+def test_far_neighbours_are_only_looked_at_when_near_ones_are_silent(spark, monkeypatch):
+    steps, store = [], neighbours.stored
+    monkeypatch.setattr(neighbours, "stored", lambda df, label: steps.append((label, store(df, label))) or steps[-1][1])
+    places = [(f"C{i:02}", 0.0, i / 10, True, 15.0) for i in range(60)]
+    silent = DAY + dt.timedelta(1)  # only the farthest cities report on this day
+    stored = metrics(spark, [(f"C{i:02}", day, float(i), "Good") for i in range(1, 60) for day in (DAY, silent) if day == DAY or i > 56])
+    days = spark.createDataFrame([("C00", DAY), ("C00", silent), ("C00", silent + dt.timedelta(1))], "city string, date date")
+    got = {r["date"]: (r["pm25"], r["donors"]) for r in neighbours.estimate_days(days, stored, cities(spark, places), 3).collect()}
+    assert got == {DAY: (2.0, 3), silent: (58.0, 3), silent + dt.timedelta(1): (None, 0)}
+    assert [t.count() for label, t in steps if label == "estimates"] == [1, 0, 1]
