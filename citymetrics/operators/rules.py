@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 
 from citymetrics.functions import categorize_pm25, parse_measure, parse_reading_day
 from citymetrics.operators.cleaning import AIR_MEASURES, WEATHER_MEASURES
+from citymetrics.workspace import stored
 
 #: Added to every checked row: the names of the rules it breaks.
 BROKEN = "broken_rules"
+#: Up to so many known values are sent to all tasks, so that the checked rows stay where they are.
+FEW_VALUES = 100_000
+#: Size of the bitmap that tells most single values from repeated ones: 16 MB at most.
+MOST_BITS = 1 << 27
 
 
 @dataclass(frozen=True)
@@ -57,22 +62,51 @@ def layer_rules() -> dict[str, list[Rule]]:
     }
 
 
+def _perhaps_among(values: DataFrame, column: str, count: int) -> tuple[DataFrame, Column, Column]:
+    """A bitmap of hashed values: the table of its pieces, a row's condition to join its piece, and whether its bit is set.
+
+    All values among ``values`` have their bit set, and few others do.
+    """
+    bits = min(MOST_BITS, max(1 << 15, 32 * count))
+    place = F.pmod(F.xxhash64(column), F.lit(bits))
+    pieces = values.groupBy(F.bitmap_bucket_number(place).alias("_piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return pieces, F.col("_piece") == F.bitmap_bucket_number(place), F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+
+
+def _flag_repeated(table: DataFrame, given: DataFrame, column: str, flag: str) -> DataFrame:
+    """The table with ``flag`` set where another row of the ``given`` one has the same ``column``.
+
+    Only the values travel to be counted, then the rows that may have a repeated one.
+    """
+    counted = given.where(F.col(column).isNotNull()).groupBy(column).count()
+    repeated = stored(counted.where("count > 1").select(column), "repeated")
+    pieces, same_piece, perhaps = _perhaps_among(repeated, column, repeated.count())
+    tested = table.join(F.broadcast(pieces), same_piece, "left").withColumn("_perhaps", perhaps).drop("_piece", "_bits")
+    single = tested.where(~F.col("_perhaps")).withColumn(flag, F.lit(None).cast("boolean"))
+    others = tested.where("_perhaps").join(repeated.withColumn(flag, F.lit(True)), column, "left")
+    return single.unionByName(others).drop("_perhaps")
+
+
 def check_rows(table: DataFrame, rules: list[Rule], known: dict[str, DataFrame]) -> DataFrame:
     """All rows of the table with the names of the rules they break, in the order of the rules.
 
     ``known`` holds the tables that rules refer to.  Names and ids are looked up by joins
     on their distinct values, so that a value with very many rows is checked in parallel.
+    Ids that must not repeat are counted at once.
     """
-    tests = []
+    tests, given = [], table
     for rule in rules:
         flag = f"_{rule.name}"
         if rule.once:
-            repeated = table.where(F.col(rule.column).isNotNull()).groupBy(rule.column).count().where("count > 1")
-            table = table.join(repeated.select(rule.column, F.lit(True).alias(flag)), rule.column, "left")
+            table = _flag_repeated(table, given, rule.column, flag)
             broken = F.col(flag)
         elif rule.known_in:
             values = known[rule.known_in].select(rule.column).where(F.col(rule.column).isNotNull()).distinct()
-            table = table.join(values.withColumn(flag, F.lit(True)), rule.column, "left")
+            values = values.withColumn(flag, F.lit(True))
+            few = values.limit(FEW_VALUES + 1).count() <= FEW_VALUES
+            table = table.join(F.broadcast(values) if few else values, rule.column, "left")
             broken = F.col(flag).isNull()
         else:
             broken = rule.broken

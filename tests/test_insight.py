@@ -107,6 +107,20 @@ def test_failing_rows_are_set_aside_with_every_broken_rule(spark):
     assert [(r["checked"], r["failed"], r["passed"]) for r in counts] == [(0, 0, True)] * 4
 
 
+def test_checked_rows_stay_where_they_are_unless_an_id_may_repeat(spark):
+    rows = [("A", None, "1", None, "1", "openaq", i // 2 if i < 20 else i) for i in range(3000)]
+    known = {"cities": cities(spark, [("A", 0.0, 0.0, True, 15.0)])}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        got = rules.check_rows(air(spark, rows), rules.layer_rules()["air_readings"], known)
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 1 and "_perhaps" not in got.columns
+        assert sorted(r["reading_id"] for r in got.where(F.array_contains(rules.BROKEN, "id_once")).collect()) == [i // 2 for i in range(20)]
+        assert got.count() == 3000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_metrics_rules(spark):
     rows = [("A", DAY, 12.0, "Good", 100.0, "r"), ("A", DAY, 12.0, None, float("nan"), "r"), ("A", DAY, None, "Unknown", None, None), ("A", DAY, -1.0, "Good", -0.1, "s")]
     table = spark.createDataFrame([(c, d, p, None, None, None, h, cat, run, None) for c, d, p, cat, h, run in rows], METRICS_SCHEMA)
